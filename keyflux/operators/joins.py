@@ -1,0 +1,21 @@
+"""Join helpers that keep the broadcast side's size checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A broadcast side above this many rows is joined by shuffle instead.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark `df` for broadcast only after counting it.
+
+    Used for metadata-sized sides (one row per consumer group and partition,
+    per reset, per serving key). The count is one small job; when the side is
+    larger than `max_rows`, the plain join stays, and adaptive execution picks a
+    sort-merge or shuffled hash join with skew splitting.
+    """
+    limited = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if limited <= max_rows else df
