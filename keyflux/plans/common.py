@@ -80,3 +80,13 @@ messages AS (
          {integer_field_sql("json_extract(e, '$.Quantity')")} AS quantity
   FROM elements
 )"""
+
+
+def ts_from_ms_sql(ms: str) -> str:
+    """DuckDB expression: epoch milliseconds as a UTC timestamp."""
+    return f"(to_timestamp(0) + to_milliseconds({ms}))"
+
+
+def day_sql(ts: str) -> str:
+    """DuckDB expression: the UTC date of a timestamp."""
+    return f"(DATE '1970-01-01' + CAST(floor(epoch_ms({ts}) / 86400000.0) AS INTEGER))"

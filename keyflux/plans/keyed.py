@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keyflux.operators import sessions as S
 from keyflux.operators import totals as T
 from keyflux.operators import windows as W
-from keyflux.plans.common import messages
+from keyflux.plans.common import DECODED_RECORDS_SQL, messages, ts_from_ms_sql
 
 POSITIONED = ["topic", "src_partition", "src_offset", "pos", "id", "ts", "quantity"]
 
@@ -68,3 +68,110 @@ def session_updates(spark: SparkSession, root: str, gap_ms: int = 5, lateness_ms
 def emit_on_change(spark: SparkSession, root: str, initial: int = 0) -> DataFrame:
     """The session job's update and final values, passed on only when they change."""
     return S.emit_on_change(S.session_updates(messages(spark, root)), initial=initial)
+
+
+# Reference SQL (DuckDB) for the reports above, checked against them by the tests.
+_W = "WITH " + DECODED_RECORDS_SQL
+_ORDER = "ts, topic, src_partition, src_offset, pos"
+
+
+def _window_sql(size_ms: int) -> str:
+    return f"""
+, windowed AS (
+  SELECT id, quantity, CAST(floor(epoch_ms(ts) / {size_ms}.0) AS BIGINT) * {size_ms} AS start_ms FROM messages
+), sums AS (
+  SELECT id, start_ms, CAST(sum(quantity) AS BIGINT) AS total FROM windowed GROUP BY id, start_ms
+)"""
+
+
+RUNNING_TOTAL_SQL = _W + f"""
+SELECT topic, src_partition, src_offset, pos, id, ts, quantity,
+       CAST(sum(quantity) OVER (PARTITION BY id ORDER BY {_ORDER} ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total
+FROM messages"""
+
+TUMBLING_SUM_SQL = _W + _window_sql(60_000) + f"""
+SELECT id, {ts_from_ms_sql('start_ms')} AS window_start, {ts_from_ms_sql('start_ms + 60000')} AS window_end, total
+FROM sums"""
+
+CUMULATIVE_WINDOW_SUM_SQL = _W + _window_sql(60_000) + f"""
+SELECT id, {ts_from_ms_sql('start_ms')} AS window_start, {ts_from_ms_sql('start_ms + 60000')} AS window_end,
+       CAST(sum(total) OVER (PARTITION BY id ORDER BY start_ms ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total
+FROM sums"""
+
+CLOSED_WINDOW_SUMS_SQL = _W + _window_sql(30_000) + f"""
+SELECT id, {ts_from_ms_sql('start_ms')} AS window_start, {ts_from_ms_sql('start_ms + 30000')} AS window_end, total
+FROM sums WHERE start_ms + 30000 <= (SELECT max(epoch_ms(ts)) FROM messages)"""
+
+
+def _idle_sql(gap_ms: int, amount: str, out: str) -> str:
+    return _W + f"""
+, scanned AS (
+  SELECT id, ts, lead(ts) OVER w AS nxt,
+         CAST(sum({amount}) OVER (w ROWS UNBOUNDED PRECEDING) AS BIGINT) AS {out}
+  FROM messages WINDOW w AS (PARTITION BY id ORDER BY {_ORDER})
+)
+SELECT id, {ts_from_ms_sql(f'epoch_ms(ts) + {gap_ms}')} AS fired_at, {out}
+FROM scanned WHERE nxt IS NULL OR epoch_ms(nxt) > epoch_ms(ts) + {gap_ms}"""
+
+
+SUM_ON_IDLE_SQL = _idle_sql(10_000, "quantity", "total")
+COUNT_ON_IDLE_SQL = _idle_sql(30_000, "1", "messages")
+
+# The capped total as a plain sequential fold per id (recursive CTE).
+CAPPED_RUNNING_TOTAL_SQL = "WITH RECURSIVE " + DECODED_RECORDS_SQL + f"""
+, numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_ORDER}) AS n,
+         epoch_ms(ts) - epoch_ms(lag(ts) OVER (PARTITION BY id ORDER BY {_ORDER})) AS step
+  FROM messages
+), fold AS (
+  SELECT id, n, CAST(quantity AS BIGINT) AS s FROM numbered WHERE n = 1
+  UNION ALL
+  SELECT m.id, m.n,
+         CASE WHEN m.step > 10000 THEN least(f.s, 10) ELSE f.s END + m.quantity
+  FROM fold f JOIN numbered m ON m.id = f.id AND m.n = f.n + 1
+)
+SELECT topic, src_partition, src_offset, pos, m.id, ts, quantity, f.s AS total
+FROM numbered m JOIN fold f ON f.id = m.id AND f.n = m.n"""
+
+_SESSIONS_SQL = _W + f"""
+, stepped AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch_ms(ts) - epoch_ms(lag(ts) OVER w) > 5 THEN 1 ELSE 0 END AS starts
+  FROM messages WINDOW w AS (PARTITION BY id ORDER BY {_ORDER})
+), sessioned AS (
+  SELECT *, sum(starts) OVER (PARTITION BY id ORDER BY {_ORDER} ROWS UNBOUNDED PRECEDING) AS session
+  FROM stepped
+), sessions AS (
+  SELECT id, session, min(ts) AS session_start, max(ts) AS last_ts, count(*) AS messages,
+         CAST(sum(quantity) AS BIGINT) AS total, last(quantity ORDER BY {_ORDER}) AS last_quantity
+  FROM sessioned GROUP BY id, session
+)"""
+
+SESSION_WINDOWS_SQL = _SESSIONS_SQL + f"""
+SELECT id, session_start, {ts_from_ms_sql('epoch_ms(last_ts) + 5')} AS session_end, messages, total, last_quantity
+FROM sessions"""
+
+SESSION_UPDATES_SQL = _SESSIONS_SQL + f"""
+, emitted AS (
+  SELECT m.id, s.session_start, 'update' AS kind, m.ts AS emitted_at, m.quantity AS value,
+         m.topic, m.src_partition, m.src_offset, m.pos
+  FROM sessioned m JOIN sessions s ON s.id = m.id AND s.session = m.session
+  UNION ALL
+  SELECT id, session_start, 'final', {ts_from_ms_sql('epoch_ms(last_ts) + 4')}, last_quantity,
+         NULL, NULL, NULL, NULL FROM sessions
+  UNION ALL
+  SELECT id, session_start, 'closed', {ts_from_ms_sql('epoch_ms(last_ts) + 9')}, NULL,
+         NULL, NULL, NULL, NULL FROM sessions
+)
+SELECT id, session_start, kind, emitted_at, CAST(value AS INTEGER) AS value, topic,
+       CAST(src_partition AS INTEGER) AS src_partition, CAST(src_offset AS BIGINT) AS src_offset,
+       CAST(pos AS INTEGER) AS pos
+FROM emitted"""
+
+EMIT_ON_CHANGE_SQL = "WITH updates AS (" + SESSION_UPDATES_SQL + """
+), ordered AS (
+  SELECT *, lag(value) OVER (PARTITION BY id ORDER BY emitted_at, CASE kind WHEN 'update' THEN 0 ELSE 1 END,
+                                                      topic, src_partition, src_offset, pos) AS prev
+  FROM updates WHERE kind IN ('update', 'final')
+)
+SELECT id, emitted_at, kind, value, topic, src_partition, src_offset, pos
+FROM ordered WHERE value IS DISTINCT FROM coalesce(prev, 0)"""
