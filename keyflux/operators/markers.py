@@ -9,6 +9,8 @@ a pending START is ignored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +24,15 @@ def _pairable(df: DataFrame, key: str, marker: str):
     return F.col(key).isNotNull() & F.coalesce(F.col(marker).isin(START, END), F.lit(False))
 
 
-def _scan_pairs(df: DataFrame, key: str, marker: str, ts: str, seq: str, bucket_ms: int, with_next: bool) -> DataFrame:
+def _scan_pairs(
+    df: DataFrame, key: str, marker: str, ts: str, order: Sequence[str], bucket_ms: int, with_next: bool
+) -> DataFrame:
     rows = df.where(_pairable(df, key, marker))
     nxt = {"_next_marker": F.col(marker), "_next_ts": F.col(ts)} if with_next else None
     return keyed_scan(
         rows,
         [key],
-        [ts, seq],
+        list(order),
         time_bucket(ts, bucket_ms),
         prev={"_prev_marker": F.col(marker), "_prev_ts": F.col(ts)},
         nxt=nxt,
@@ -47,9 +51,13 @@ def start_end_durations(
     seq: str = "seq",
     timeout_ms: int = FOUR_HOURS_MS,
     bucket_ms: int = HOUR_MS,
+    order: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per emitting END: key, start_ts, end_ts, duration_ms."""
-    scanned = _scan_pairs(df, key, marker, ts, seq, bucket_ms, with_next=False)
+    """One row per emitting END: key, start_ts, end_ts, duration_ms.
+
+    `order` defaults to (ts, seq); it must start with the time column.
+    """
+    scanned = _scan_pairs(df, key, marker, ts, order or [ts, seq], bucket_ms, with_next=False)
     emits = (
         (F.col(marker) == END)
         & (F.col("_prev_marker") == START)
@@ -71,6 +79,7 @@ def marker_pairing_audit(
     seq: str = "seq",
     timeout_ms: int = FOUR_HOURS_MS,
     bucket_ms: int = HOUR_MS,
+    order: Sequence[str] | None = None,
 ) -> DataFrame:
     """Label every row: matched, replaced, expired, unmatched or ignored.
 
@@ -79,7 +88,7 @@ def marker_pairing_audit(
     An END is matched when it emits a duration, else unmatched. Every other row
     is ignored.
     """
-    scanned = _scan_pairs(df, key, marker, ts, seq, bucket_ms, with_next=True)
+    scanned = _scan_pairs(df, key, marker, ts, order or [ts, seq], bucket_ms, with_next=True)
     within_next = _elapsed(ts, "_next_ts") <= F.lit(timeout_ms)
     within_prev = _elapsed("_prev_ts", ts) <= F.lit(timeout_ms)
     status = (
