@@ -25,6 +25,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflux.session import materialize as write_once
+
 BUCKET = "_bucket"
 HOUR_MS = 3_600_000
 
@@ -56,6 +58,7 @@ def keyed_scan(
     prev: Mapping[str, Column] | None = None,
     nxt: Mapping[str, Column] | None = None,
     keep_bucket: bool = False,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add per-key ordered scan columns to `df`.
 
@@ -68,6 +71,11 @@ def keyed_scan(
     `order` must order each key's rows totally. With `bucket=None` the frame's
     existing bucket column (left by an earlier scan with `keep_bucket=True`) is
     reused, so chained scans share one shuffle.
+
+    With `materialize` (the default) the input is checkpointed once, so its own
+    lineage (decoding, deduplication) runs once rather than once per branch;
+    the input is then shuffled once, for the local scan, while the bucket
+    summary moves only partial aggregates.
     """
     sums, maxes, prev, nxt = dict(sums or {}), dict(maxes or {}), dict(prev or {}), dict(nxt or {})
     before_maxes = dict(maxes_before or {})
@@ -82,6 +90,8 @@ def keyed_scan(
         for name, expr in specs.items():
             inputs[f"_in_{kind}_{name}"] = expr
     d = d.select(*base_cols, BUCKET, *[e.alias(n) for n, e in inputs.items()])
+    if materialize:
+        d = write_once(d)
 
     w = Window.partitionBy(*part).orderBy(*_cols(order))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -25,9 +25,10 @@ MESSAGE_COLUMNS = ["topic", "src_partition", "src_offset", "pos", "ts", "id", "q
 def dedupe_records(records: DataFrame) -> DataFrame:
     """One row per (topic, src_partition, src_offset).
 
-    Replayed ranges deliver the same record twice; the copies are identical, so
-    any one is kept. The map-side partial aggregate drops copies that share a
-    task before the shuffle. Producer retries carry new offsets and are kept.
+    Replayed ranges deliver the same record twice; rows equal in those three
+    columns are equal in every column, so any copy is kept. The map-side
+    partial aggregate drops copies that share a task before the shuffle.
+    Producer retries carry new offsets and are kept.
     """
     return records.dropDuplicates(RECORD_KEY)
 

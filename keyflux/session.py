@@ -54,3 +54,40 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a shared folder (for example an object-store path)"
         )
     return root.rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure `DataFrame.checkpoint` has a folder, and return it.
+
+    The cluster's `spark.checkpoint.dir` is used when set. Only a local-mode
+    session without one gets a fresh folder of its own; on a cluster the
+    setting is required, because a machine-local folder would not survive the
+    loss of an executor.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return configured
+    if sc.master.startswith("local"):
+        import tempfile
+
+        folder = tempfile.mkdtemp(prefix="keyflux-checkpoints-")
+        sc.setCheckpointDir(folder)
+        return folder
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+
+
+def materialize(df):
+    """Write `df` once to the checkpoint folder and continue from the written copy.
+
+    An intermediate that two branches of a plan read (the rows of a keyed scan
+    and their bucket summary) is then computed once instead of once per
+    branch, and a lost executor re-reads it instead of re-running the lineage.
+    The written copy keeps the frame's partitioning.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
