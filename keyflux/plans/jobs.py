@@ -117,3 +117,42 @@ def stream_window_sums_to_map(spark: SparkSession, root: str) -> DataFrame:
 def stream_dropped_late_rows(spark: SparkSession, root: str) -> DataFrame:
     """The messages a 3-hour watermark drops as late, with the watermark and micro-batch."""
     return J.dropped_late_messages(spark, root, new_run(spark, "stream_dropped_late_rows"), glob=TOPIC_FILES)
+
+
+def stream_running_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming per-message running totals per id."""
+    return J.stream_running_totals(spark, root, new_run(spark, "stream_running_totals"), glob=TOPIC_FILES)
+
+
+def checkpointed_running_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Stateful job publishing per-message running totals as payload strings."""
+    return J.checkpointed_running_totals(spark, root, new_run(spark, "checkpointed_running_totals"), glob=TOPIC_FILES)
+
+
+def stream_capped_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming running totals capped at 10 after more than 10 seconds of silence."""
+    return J.stream_capped_totals(spark, root, new_run(spark, "stream_capped_totals"), glob=TOPIC_FILES)
+
+
+def stream_idle_sums(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming idle report: lifetime quantity sum after 10 seconds of silence."""
+    return J.stream_idle_reports(spark, root, new_run(spark, "stream_idle_sums"), 10_000, count=False, glob=TOPIC_FILES)
+
+
+def stream_idle_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming idle report: lifetime message count after 30 seconds of silence."""
+    return J.stream_idle_reports(spark, root, new_run(spark, "stream_idle_counts"), 30_000, count=True, glob=TOPIC_FILES)
+
+
+def stream_start_end_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming START/END matching with a four-hour expiry."""
+    return J.stream_start_end_durations(
+        spark, root, new_run(spark, "stream_start_end_durations"), glob="marker_events.parquet"
+    )
+
+
+def stream_terminated_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming playback sessions closed by end events or 5 seconds of inactivity."""
+    return J.stream_terminated_sessions(
+        spark, root, new_run(spark, "stream_terminated_sessions"), glob="playback_events.parquet"
+    )

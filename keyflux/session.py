@@ -91,3 +91,35 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the library importable in Python workers when it runs from a source checkout.
+
+    Stateful stream processors run in Python workers, which import this
+    package by name. An installed package is already on every executor; a
+    checkout is zipped once per application and distributed with `addPyFile`.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    import keyflux
+
+    sc = spark.sparkContext
+    package_dir = os.path.dirname(os.path.abspath(keyflux.__file__))
+    if "site-packages" in package_dir or sc.applicationId in _SHIPPED:
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="keyflux-package-"), "keyflux.zip")
+    parent = os.path.dirname(package_dir)
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -95,7 +95,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_table_stream(
-    spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None, glob: str | None = None
 ) -> DataFrame:
     """Read a folder of landed Parquet files of one table as a stream, oldest file first.
 
@@ -103,6 +103,8 @@ def read_table_stream(
     bounds a micro-batch so state and shuffle sizes stay predictable.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

@@ -18,7 +18,9 @@ from keyflux.functions import payload as P
 from keyflux.operators import messages as M
 from keyflux.operators import serving as SV
 from keyflux.sources.topics import read_published, read_topic_stream, write_topic
-from keyflux.streaming.messages import from_event_time, stream_messages
+from keyflux.operators.sessions import PLAYBACK_END_EVENTS
+from keyflux.streaming import stateful as ST
+from keyflux.streaming.messages import EVENT_TIME_SHIFT_MS, from_event_time, stream_messages, to_event_time
 from keyflux.streaming.runner import (
     StreamRun,
     drain,
@@ -27,6 +29,7 @@ from keyflux.streaming.runner import (
     prepare_streaming,
     records_with_control,
     run_available,
+    table_with_control,
 )
 
 log = logging.getLogger(__name__)
@@ -269,3 +272,152 @@ DROPPED_SCHEMA = (
 def publish_payloads(df: DataFrame, key: str, value: str) -> DataFrame:
     """Add the one-element payload string for (key, value)."""
     return df.withColumn("value", P.format_payload(F.col(key), F.col(value)))
+
+
+# Keyed stateful stream jobs (transformWithStateInPandas).
+
+_MESSAGE_INPUT = ["topic", "src_partition", "src_offset", "pos", "id", "quantity"]
+_POSITIONED = "topic string, src_partition int, src_offset long, pos int, id int, quantity int, ts_ms long"
+
+
+def _stateful_messages(spark: SparkSession, source: str, run: StreamRun, glob: str | None, delay: str | None) -> DataFrame:
+    records = records_with_control(spark, source, run, glob=glob) if delay else read_topic_stream(spark, source, glob=glob)
+    msgs = stream_messages(records, delay)
+    cols = [*_MESSAGE_INPUT, F.unix_millis("ts").alias("ts_ms")]
+    if delay:
+        cols.append("event_time")
+    return msgs.select(*cols)
+
+
+def _apply(df: DataFrame, key: str, processor, schema: str, time_mode: str) -> DataFrame:
+    return df.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=processor, outputStructType=schema, outputMode="Append", timeMode=time_mode
+    )
+
+
+def _positioned_totals(out: DataFrame) -> DataFrame:
+    return out.select(
+        "topic", "src_partition", "src_offset", "pos", "id", F.timestamp_millis("ts_ms").alias("ts"), "quantity", "total"
+    )
+
+
+def stream_running_totals(spark: SparkSession, source: str, run: StreamRun, glob: str | None = None) -> DataFrame:
+    """Per-message running totals per id, state carried across micro-batches and restarts."""
+    prepare_streaming(spark)
+    msgs = _stateful_messages(spark, source, run, glob, delay=None)
+    out = _apply(msgs, "id", ST.RunningTotals(), f"{_POSITIONED}, total long", "None")
+    path = run.output("totals")
+    run_available(_start(out, run, "running_totals", path=path))
+    return _positioned_totals(spark.read.parquet(path))
+
+
+def checkpointed_running_totals(
+    spark: SparkSession, source: str, run: StreamRun, glob: str | None = None, console_rows: int = 20
+) -> DataFrame:
+    """Running totals published as payload strings to a topic (and previewed on the console).
+
+    The totals live in the checkpointed state store, so a restart continues
+    them without counting a message twice; a redelivered micro-batch publishes
+    the same records again under its batch id.
+    """
+    prepare_streaming(spark)
+    msgs = _stateful_messages(spark, source, run, glob, delay=None)
+    out = _apply(msgs, "id", ST.RunningTotals(), f"{_POSITIONED}, total long", "None")
+    published = out.select(*M.MESSAGE_KEY, P.format_payload(F.col("id"), F.col("total")).alias("value"))
+    target = run.output("published")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_topic(batch, target, batch_id=batch_id)
+        batch.show(console_rows, truncate=False)
+
+    run_available(_start(published, run, "published_totals", foreach_batch=publish))
+    return read_published(spark, target).select(*M.MESSAGE_KEY, "value")
+
+
+def stream_capped_totals(
+    spark: SparkSession, source: str, run: StreamRun, gap_ms: int = 10_000, cap: int = 10, glob: str | None = None
+) -> DataFrame:
+    """Running totals per id whose carried sum is capped after a silence, applied when the next message arrives."""
+    prepare_streaming(spark)
+    msgs = _stateful_messages(spark, source, run, glob, delay=None)
+    out = _apply(msgs, "id", ST.CappedTotals(gap_ms, cap), f"{_POSITIONED}, total long", "None")
+    path = run.output("totals")
+    run_available(_start(out, run, "capped_totals", path=path))
+    return _positioned_totals(spark.read.parquet(path))
+
+
+def stream_idle_reports(
+    spark: SparkSession,
+    source: str,
+    run: StreamRun,
+    gap_ms: int,
+    count: bool,
+    delay: str = "3 hours",
+    glob: str | None = None,
+) -> DataFrame:
+    """Each id's lifetime sum (or message count) whenever it falls silent for more than `gap_ms`."""
+    prepare_streaming(spark)
+    msgs = _stateful_messages(spark, source, run, glob, delay=delay)
+    processor = ST.IdleReports(gap_ms, EVENT_TIME_SHIFT_MS, None if count else "quantity")
+    out = _apply(msgs, "id", processor, "id int, fired_ms long, amount long", "EventTime")
+    path = run.output("firings")
+    drain(spark, run, _start(out, run, "idle_reports", path=path))
+    name = "messages" if count else "total"
+    return spark.read.parquet(path).select("id", F.timestamp_millis("fired_ms").alias("fired_at"), F.col("amount").alias(name))
+
+
+def _event_rows(spark: SparkSession, source: str, run: StreamRun, table: str, key: str, delay: str, glob: str | None):
+    rows = table_with_control(spark, source, run, table, glob=glob)
+    rows = rows.withColumn("event_time", to_event_time("ts")).withWatermark("event_time", delay)
+    rows = rows.dropDuplicatesWithinWatermark(["seq"]).where(F.col(key).isNotNull())
+    return rows.withColumn("ts_ms", F.unix_millis("ts"))
+
+
+def stream_start_end_durations(
+    spark: SparkSession,
+    source: str,
+    run: StreamRun,
+    timeout_ms: int = 4 * 3_600_000,
+    delay: str = "3 hours",
+    glob: str | None = None,
+) -> DataFrame:
+    """START/END matching per key with an event-time expiry of pending STARTs."""
+    prepare_streaming(spark)
+    rows = _event_rows(spark, source, run, "marker_events", "key", delay, glob)
+    pairs = rows.where(F.col("marker").isin("START", "END")).select("key", "marker", "seq", "ts_ms", "event_time")
+    out = _apply(pairs, "key", ST.MarkerPairing(timeout_ms, EVENT_TIME_SHIFT_MS), "key string, start_ms long, end_ms long", "EventTime")
+    path = run.output("durations")
+    run_available(_start(out, run, "marker_pairs", path=path))
+    return spark.read.parquet(path).select(
+        "key",
+        F.timestamp_millis("start_ms").alias("start_ts"),
+        F.timestamp_millis("end_ms").alias("end_ts"),
+        (F.col("end_ms") - F.col("start_ms")).alias("duration_ms"),
+    )
+
+
+def stream_terminated_sessions(
+    spark: SparkSession,
+    source: str,
+    run: StreamRun,
+    timeout_ms: int = 5_000,
+    end_events: tuple[str, ...] = PLAYBACK_END_EVENTS,
+    delay: str = "3 hours",
+    glob: str | None = None,
+) -> DataFrame:
+    """Playback sessions per device: closed by an end event at once, or by event-time inactivity."""
+    prepare_streaming(spark)
+    rows = _event_rows(spark, source, run, "playback_events", "device_id", delay, glob)
+    events = rows.select("device_id", "event", "seq", "ts_ms", "event_time")
+    processor = ST.TerminatedSessions(timeout_ms, EVENT_TIME_SHIFT_MS, end_events)
+    schema = "device_id int, start_ms long, end_ms long, events long, reason string"
+    out = _apply(events, "device_id", processor, schema, "EventTime")
+    path = run.output("sessions")
+    drain(spark, run, _start(out, run, "playback_sessions", path=path), table="playback_events")
+    return spark.read.parquet(path).select(
+        "device_id",
+        F.timestamp_millis("start_ms").alias("session_start"),
+        F.timestamp_millis("end_ms").alias("session_end"),
+        "events",
+        "reason",
+    )

@@ -30,8 +30,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from keyflux.session import ROCKSDB_PROVIDER, ensure_checkpoint_dir, prepare_session
-from keyflux.sources.tables import TOPIC_RECORDS
+from keyflux.session import ROCKSDB_PROVIDER, ensure_checkpoint_dir, prepare_session, ship_package
+from keyflux.sources.tables import SCHEMAS, read_table_stream
 from keyflux.sources.topics import read_topic_stream
 
 END_OF_INPUT_TOPIC = "__end_of_input__"
@@ -75,9 +75,10 @@ def _ensure_folder(spark: SparkSession, path: str) -> None:
 
 
 def prepare_streaming(spark: SparkSession) -> None:
-    """Settings stateful jobs need: UTC and the RocksDB state store."""
+    """Settings stateful jobs need: UTC, the RocksDB state store, and the package on the workers."""
     prepare_session(spark)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    ship_package(spark)
 
 
 def records_with_control(
@@ -89,10 +90,30 @@ def records_with_control(
     return data.unionByName(control)
 
 
-def write_end_of_input(spark: SparkSession, run: StreamRun) -> None:
+def table_with_control(
+    spark: SparkSession, path: str, run: StreamRun, name: str, glob: str | None = None
+) -> DataFrame:
+    """A landed event table (marker or player events) as a stream, with the run's end-of-input markers.
+
+    The marker row has a null key, so it moves the watermark and is then
+    ignored by the keyed operators.
+    """
+    data = read_table_stream(spark, path, name, glob=glob)
+    control = read_table_stream(spark, run.control, name)
+    return data.unionByName(control)
+
+
+# End-of-input rows per input table: a far-future time and no key or payload.
+END_OF_INPUT_ROWS = {
+    "topic_records": (END_OF_INPUT_TOPIC, -1, -1, END_OF_INPUT_TIME, 0, None, None),
+    "marker_events": (-1, None, None, END_OF_INPUT_TIME),
+    "playback_events": (-1, None, None, END_OF_INPUT_TIME, None),
+}
+
+
+def write_end_of_input(spark: SparkSession, run: StreamRun, name: str = "topic_records") -> None:
     """Write the end-of-input record into the run's control folder."""
-    row = [(END_OF_INPUT_TOPIC, -1, -1, END_OF_INPUT_TIME, 0, None, None)]
-    marker = spark.createDataFrame(row, TOPIC_RECORDS).coalesce(1)
+    marker = spark.createDataFrame([END_OF_INPUT_ROWS[name]], SCHEMAS[name]).coalesce(1)
     marker.write.mode("append").parquet(run.control)
 
 
@@ -131,7 +152,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def drain(
-    spark: SparkSession, run: StreamRun, start: Callable[[], StreamingQuery], timeout_s: int = DEFAULT_TIMEOUT_S
+    spark: SparkSession,
+    run: StreamRun,
+    start: Callable[[], StreamingQuery],
+    timeout_s: int = DEFAULT_TIMEOUT_S,
+    table: str = "topic_records",
 ) -> list[StreamingQuery]:
     """Consume the available input, then flush all pending state.
 
@@ -140,5 +165,5 @@ def drain(
     the checkpoint, after the end-of-input record has been written.
     """
     first = run_available(start, timeout_s)
-    write_end_of_input(spark, run)
+    write_end_of_input(spark, run, table)
     return [first, run_available(start, timeout_s)]
