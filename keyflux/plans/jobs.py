@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from keyflux.operators import messages as M
 from keyflux.operators import serving as SV
 from keyflux.operators import windows as W
-from keyflux.plans.common import messages, records, table
+from keyflux.plans import feed, keyed, markers
+from keyflux.plans.common import DECODED_RECORDS_SQL, messages, records, table, ts_from_ms_sql
 from keyflux.sources.topics import read_published, to_console, write_topic
 from keyflux.streaming import jobs as J
 from keyflux.streaming.runner import new_run
@@ -156,3 +157,56 @@ def stream_terminated_sessions(spark: SparkSession, root: str) -> DataFrame:
     return J.stream_terminated_sessions(
         spark, root, new_run(spark, "stream_terminated_sessions"), glob="playback_events.parquet"
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, checked against them by the tests.
+# A stream that reads the whole table as one micro-batch drops nothing, so its
+# result equals the batch report's.
+_W = "WITH " + DECODED_RECORDS_SQL
+
+INGEST_VALIDATED_MESSAGES_SQL = feed.PARSE_MESSAGES_SQL
+FILTER_RELAY_SQL = _W + """
+SELECT topic, src_partition, src_offset, pos,
+       '[{"Id": "' || id || '","Quantity": "' || quantity || '"}]' AS value
+FROM messages WHERE quantity > 500"""
+STREAM_FILTER_RELAY_SQL = FILTER_RELAY_SQL
+
+WINDOWED_SUM_RELAY_SQL = _W + keyed._window_sql(60_000) + f"""
+SELECT id, {ts_from_ms_sql('start_ms')} AS window_start, {ts_from_ms_sql('start_ms + 60000')} AS window_end,
+       '[{{"Id": "' || id || '","Quantity": "' || total || '"}}]' AS value
+FROM sums"""
+
+TOTALS_TO_MAP_SQL = _W + """
+SELECT id, CAST(sum(quantity) AS BIGINT) AS total FROM messages GROUP BY id"""
+
+WINDOW_SUMS_TO_MAP_SQL = _W + keyed._window_sql(60_000) + f"""
+SELECT id, {ts_from_ms_sql('start_ms')} AS window_start, total FROM sums
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY start_ms DESC) = 1"""
+STREAM_WINDOW_SUMS_TO_MAP_SQL = WINDOW_SUMS_TO_MAP_SQL
+
+MAP_LOOKUP_SQL = """
+SELECT entry_key, entry_value, written_at FROM kv_snapshot WHERE map_name = 'totals'"""
+
+MERGE_TOTALS_INTO_MAP_SQL = _W + """
+, totals AS (SELECT id, CAST(sum(quantity) AS BIGINT) AS total FROM messages GROUP BY id),
+entries AS (SELECT entry_key, entry_value FROM kv_snapshot WHERE map_name = 'totals')
+SELECT coalesce(e.entry_key, t.id) AS entry_key, coalesce(t.total, e.entry_value) AS entry_value,
+       CASE WHEN t.total IS NOT NULL THEN 'feed' ELSE 'snapshot' END AS source
+FROM entries e FULL OUTER JOIN totals t ON t.id = e.entry_key"""
+
+CHECKPOINTED_RUNNING_TOTALS_SQL = "WITH totals AS (" + keyed.RUNNING_TOTAL_SQL + """)
+SELECT topic, src_partition, src_offset, pos,
+       '[{"Id": "' || id || '","Quantity": "' || total || '"}]' AS value
+FROM totals"""
+
+STREAM_RUNNING_TOTALS_SQL = keyed.RUNNING_TOTAL_SQL
+STREAM_CAPPED_TOTALS_SQL = keyed.CAPPED_RUNNING_TOTAL_SQL
+STREAM_IDLE_SUMS_SQL = keyed.SUM_ON_IDLE_SQL
+STREAM_IDLE_COUNTS_SQL = keyed.COUNT_ON_IDLE_SQL
+STREAM_TUMBLING_SUMS_SQL = keyed.TUMBLING_SUM_SQL
+STREAM_SESSION_WINDOWS_SQL = keyed.SESSION_WINDOWS_SQL
+STREAM_CLOSED_WINDOW_SUMS_SQL = keyed.CLOSED_WINDOW_SUMS_SQL.replace(
+    "<= (SELECT max(epoch_ms(ts)) FROM messages)", "<= (SELECT max(epoch_ms(ts)) FROM messages) - 10800000"
+)
+STREAM_START_END_DURATIONS_SQL = markers.START_END_DURATIONS_SQL
+STREAM_TERMINATED_SESSIONS_SQL = markers.TERMINATED_SESSIONS_SQL

@@ -7,7 +7,7 @@ import pytest
 
 from .oracle import compare, duckdb_over
 
-MODULES = ["feed", "keyed", "markers", "commits", "events"]
+MODULES = ["feed", "keyed", "markers", "commits", "events", "jobs"]
 
 
 def _pairs():
