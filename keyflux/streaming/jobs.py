@@ -131,6 +131,7 @@ def stream_tumbling_sums(
     delay: str = "3 hours",
     glob: str | None = None,
     flush: bool = True,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Tumbling sums per id, each window appended once the watermark passes its end.
 
@@ -139,7 +140,8 @@ def stream_tumbling_sums(
     in state.
     """
     prepare_streaming(spark)
-    msgs = stream_messages(records_with_control(spark, source, run, glob=glob), delay)
+    records = records_with_control(spark, source, run, glob=glob, max_files_per_trigger=max_files)
+    msgs = stream_messages(records, delay)
     sums = _window_sums(msgs, size_ms)
     out = run.output("windows")
     start = _start(sums, run, "windows", path=out)
@@ -202,14 +204,16 @@ def read_window_map(spark: SparkSession, table: str) -> DataFrame:
     return rows.groupBy("id").agg(latest).select("id", "_l.window_start", "_l.total")
 
 
-def totals_to_map(spark: SparkSession, source: str, run: StreamRun, glob: str | None = None) -> DataFrame:
+def totals_to_map(
+    spark: SparkSession, source: str, run: StreamRun, glob: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Serving table of each id's running total, one row per id, last write wins.
 
     The streaming aggregate keeps each id's total in the state store and emits
     the ids updated by each micro-batch; they are written under the batch id.
     """
     prepare_streaming(spark)
-    msgs = M.parse_messages(read_topic_stream(spark, source, glob=glob))
+    msgs = M.parse_messages(read_topic_stream(spark, source, glob=glob, max_files_per_trigger=max_files))
     totals = msgs.groupBy("id").agg(F.sum(F.col("quantity").cast("long")).alias("total"))
     table = run.output("table")
     run_available(
@@ -225,7 +229,12 @@ def totals_to_map(spark: SparkSession, source: str, run: StreamRun, glob: str |
 
 
 def dropped_late_messages(
-    spark: SparkSession, source: str, run: StreamRun, delay_ms: int = 3 * 3_600_000, glob: str | None = None
+    spark: SparkSession,
+    source: str,
+    run: StreamRun,
+    delay_ms: int = 3 * 3_600_000,
+    glob: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Audit of a watermarked job's late drops: every message below the watermark of its micro-batch.
 
@@ -235,7 +244,7 @@ def dropped_late_messages(
     small table of the run, so a restart continues with the same watermark.
     """
     prepare_streaming(spark)
-    msgs = M.parse_messages(read_topic_stream(spark, source, glob=glob))
+    msgs = M.parse_messages(read_topic_stream(spark, source, glob=glob, max_files_per_trigger=max_files))
     marks_path, dropped_path = run.output("batch_max"), run.output("dropped")
 
     def audit(batch: DataFrame, batch_id: int) -> None:
@@ -280,8 +289,14 @@ _MESSAGE_INPUT = ["topic", "src_partition", "src_offset", "pos", "id", "quantity
 _POSITIONED = "topic string, src_partition int, src_offset long, pos int, id int, quantity int, ts_ms long"
 
 
-def _stateful_messages(spark: SparkSession, source: str, run: StreamRun, glob: str | None, delay: str | None) -> DataFrame:
-    records = records_with_control(spark, source, run, glob=glob) if delay else read_topic_stream(spark, source, glob=glob)
+def _stateful_messages(
+    spark: SparkSession, source: str, run: StreamRun, glob: str | None, delay: str | None, max_files: int | None = None
+) -> DataFrame:
+    records = (
+        records_with_control(spark, source, run, glob=glob, max_files_per_trigger=max_files)
+        if delay
+        else read_topic_stream(spark, source, glob=glob, max_files_per_trigger=max_files)
+    )
     msgs = stream_messages(records, delay)
     cols = [*_MESSAGE_INPUT, F.unix_millis("ts").alias("ts_ms")]
     if delay:
@@ -301,10 +316,12 @@ def _positioned_totals(out: DataFrame) -> DataFrame:
     )
 
 
-def stream_running_totals(spark: SparkSession, source: str, run: StreamRun, glob: str | None = None) -> DataFrame:
+def stream_running_totals(
+    spark: SparkSession, source: str, run: StreamRun, glob: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Per-message running totals per id, state carried across micro-batches and restarts."""
     prepare_streaming(spark)
-    msgs = _stateful_messages(spark, source, run, glob, delay=None)
+    msgs = _stateful_messages(spark, source, run, glob, delay=None, max_files=max_files)
     out = _apply(msgs, "id", ST.RunningTotals(), f"{_POSITIONED}, total long", "None")
     path = run.output("totals")
     run_available(_start(out, run, "running_totals", path=path))
@@ -354,10 +371,11 @@ def stream_idle_reports(
     count: bool,
     delay: str = "3 hours",
     glob: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Each id's lifetime sum (or message count) whenever it falls silent for more than `gap_ms`."""
     prepare_streaming(spark)
-    msgs = _stateful_messages(spark, source, run, glob, delay=delay)
+    msgs = _stateful_messages(spark, source, run, glob, delay=delay, max_files=max_files)
     processor = ST.IdleReports(gap_ms, EVENT_TIME_SHIFT_MS, None if count else "quantity")
     out = _apply(msgs, "id", processor, "id int, fired_ms long, amount long", "EventTime")
     path = run.output("firings")
