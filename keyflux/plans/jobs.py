@@ -210,3 +210,17 @@ STREAM_CLOSED_WINDOW_SUMS_SQL = keyed.CLOSED_WINDOW_SUMS_SQL.replace(
 )
 STREAM_START_END_DURATIONS_SQL = markers.START_END_DURATIONS_SQL
 STREAM_TERMINATED_SESSIONS_SQL = markers.TERMINATED_SESSIONS_SQL
+
+
+def stream_session_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming session job: updates at once, final and closed rows as event time passes."""
+    return J.stream_session_updates(spark, root, new_run(spark, "stream_session_updates"), glob=TOPIC_FILES)
+
+
+def stream_emit_on_change(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming emit-on-change over the session job's update and final values."""
+    return J.stream_emit_on_change(spark, root, new_run(spark, "stream_emit_on_change"), glob=TOPIC_FILES)
+
+
+STREAM_SESSION_UPDATES_SQL = keyed.SESSION_UPDATES_SQL
+STREAM_EMIT_ON_CHANGE_SQL = keyed.EMIT_ON_CHANGE_SQL

@@ -439,3 +439,61 @@ def stream_terminated_sessions(
         "events",
         "reason",
     )
+
+
+_UPDATE_COLUMNS = "topic string, src_partition int, src_offset long, pos int"
+
+
+def stream_session_updates(
+    spark: SparkSession,
+    source: str,
+    run: StreamRun,
+    gap_ms: int = 5,
+    lateness_ms: int = 5,
+    delay: str = "3 hours",
+    glob: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Session job: each message's value at once, then final and closed rows per session as event time passes."""
+    prepare_streaming(spark)
+    msgs = _stateful_messages(spark, source, run, glob, delay=delay, max_files=max_files)
+    processor = ST.SessionUpdates(gap_ms, lateness_ms, EVENT_TIME_SHIFT_MS)
+    schema = f"id int, session_start_ms long, kind string, emitted_ms long, value int, {_UPDATE_COLUMNS}"
+    out = _apply(msgs, "id", processor, schema, "EventTime")
+    path = run.output("updates")
+    drain(spark, run, _start(out, run, "session_updates", path=path))
+    return spark.read.parquet(path).select(
+        "id",
+        F.timestamp_millis("session_start_ms").alias("session_start"),
+        "kind",
+        F.timestamp_millis("emitted_ms").alias("emitted_at"),
+        "value",
+        "topic",
+        "src_partition",
+        "src_offset",
+        "pos",
+    )
+
+
+def stream_emit_on_change(
+    spark: SparkSession,
+    source: str,
+    run: StreamRun,
+    initial: int = 0,
+    gap_ms: int = 5,
+    lateness_ms: int = 5,
+    delay: str = "3 hours",
+    glob: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """The session job's update and final values, passed on only when they differ from the id's last emitted one."""
+    prepare_streaming(spark)
+    msgs = _stateful_messages(spark, source, run, glob, delay=delay, max_files=max_files)
+    processor = ST.SessionUpdates(gap_ms, lateness_ms, EVENT_TIME_SHIFT_MS, initial=initial, change_only=True)
+    schema = f"id int, emitted_ms long, kind string, value int, {_UPDATE_COLUMNS}"
+    out = _apply(msgs, "id", processor, schema, "EventTime")
+    path = run.output("changes")
+    drain(spark, run, _start(out, run, "emit_on_change", path=path))
+    return spark.read.parquet(path).select(
+        "id", F.timestamp_millis("emitted_ms").alias("emitted_at"), "kind", "value", "topic", "src_partition", "src_offset", "pos"
+    )
