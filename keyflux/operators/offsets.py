@@ -72,16 +72,18 @@ def latest_commits(offsets: DataFrame) -> DataFrame:
     )
 
 
-def partition_lag(offsets: DataFrame, records: DataFrame) -> DataFrame:
+def partition_lag(offsets: DataFrame, records: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """Per group and partition: latest commit, log end and records not yet read.
 
-    `records` must hold one row per distinct record. The commits side is
+    `records` must hold one row per distinct record; the log end is taken from
+    `landed` (the raw records, copies included, when given), since a repeated
+    offset cannot change a maximum and needs no deduplication. The commits side is
     metadata-sized and broadcast after a size check, so the records are never
     shuffled by partition (a hot partition stays spread over tasks); each task
     counts its pending records and the counts merge in a small aggregate.
     """
     latest = latest_commits(offsets)
-    ends = records.groupBy(*PARTITION).agg((F.max("src_offset") + 1).alias("log_end"))
+    ends = (records if landed is None else landed).groupBy(*PARTITION).agg((F.max("src_offset") + 1).alias("log_end"))
     small = broadcast_if_small(latest.select(*COMMIT_KEY, "committed_offset"))
     behind = (
         records.select(*PARTITION, "src_offset")

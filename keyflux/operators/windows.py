@@ -101,6 +101,7 @@ def top_keys_by_volume(
     Counting is a partial aggregate per (day, key). The ranking runs in two
     steps: the top `k` of each hash slice of a day's keys, then the top `k` of
     those candidates, so no task ranks all keys of a day. The ranking is exact.
+    The day's total travels with the candidates, so the counts are computed once.
     """
     per_key = (
         df.withColumn("day", F.to_date(F.col(ts)))
@@ -112,14 +113,20 @@ def top_keys_by_volume(
     )
     rank_order = [F.col("messages").desc(), F.col(key).asc()]
     sliced = per_key.withColumn("_slice", F.pmod(F.xxhash64(F.col(key)), F.lit(salt_buckets)))
-    candidates = sliced.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("day", "_slice").orderBy(*rank_order))
-    ).where(F.col("_r") <= k)
-    day_totals = per_key.groupBy("day").agg(F.sum("messages").alias("_day_messages"))
-    ranked = candidates.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("day").orderBy(*rank_order))
-    ).where(F.col("rank") <= k)
-    return ranked.join(day_totals, "day").select(
+    by_slice = Window.partitionBy("day", "_slice")
+    candidates = (
+        sliced.withColumn("_r", F.row_number().over(by_slice.orderBy(*rank_order)))
+        .withColumn("_slice_messages", F.sum("messages").over(by_slice))
+        .where(F.col("_r") <= k)
+    )
+    # Each slice's total rides on its candidates; counted once per slice it gives the day's total.
+    by_day = Window.partitionBy("day")
+    ranked = (
+        candidates.withColumn("_day_messages", F.sum(F.when(F.col("_r") == 1, F.col("_slice_messages"))).over(by_day))
+        .withColumn("rank", F.row_number().over(by_day.orderBy(*rank_order)))
+        .where(F.col("rank") <= k)
+    )
+    return ranked.select(
         "day",
         F.col("rank").cast("int").alias("rank"),
         key,

@@ -29,7 +29,9 @@ def reprocessed_after_reset(spark: SparkSession, root: str) -> DataFrame:
 
 def partition_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per group and partition: latest commit, log end, and records still to read."""
-    return O.partition_lag(table(spark, root, "consumer_offsets"), records(spark, root))
+    offsets = table(spark, root, "consumer_offsets")
+    distinct = records(spark, root).select(*O.PARTITION, "src_offset")
+    return O.partition_lag(offsets, distinct, landed=table(spark, root, "topic_records"))
 
 
 def resume_from_committed_offsets(spark: SparkSession, root: str, group: str = "totals-writer") -> DataFrame:
