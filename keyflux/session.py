@@ -97,22 +97,29 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make the library importable in Python workers when it runs from a source checkout.
-
-    Stateful stream processors run in Python workers, which import this
-    package by name. An installed package is already on every executor; a
-    checkout is zipped once per application and distributed with `addPyFile`.
+    """Make the stateful processors loadable by Python workers when the library runs from a source checkout.
+
+    Stateful stream processors are pickled on the driver and loaded by Python
+    processes that Spark starts (workers, and a driver-side runner that checks
+    the processor). An installed package is importable everywhere. For a
+    checkout, the processor module is pickled by value, so no process has to
+    import it by name, and the package is also zipped once per application
+    and distributed with `addPyFile` for anything else the workers import.
     """
     import os
     import tempfile
     import zipfile
 
+    from pyspark import cloudpickle
+
     import keyflux
+    from keyflux.streaming import stateful
 
     sc = spark.sparkContext
     package_dir = os.path.dirname(os.path.abspath(keyflux.__file__))
     if "site-packages" in package_dir or sc.applicationId in _SHIPPED:
         return
+    cloudpickle.register_pickle_by_value(stateful)
     archive = os.path.join(tempfile.mkdtemp(prefix="keyflux-package-"), "keyflux.zip")
     parent = os.path.dirname(package_dir)
     with zipfile.ZipFile(archive, "w") as zf:
