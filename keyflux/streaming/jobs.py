@@ -25,6 +25,7 @@ from keyflux.streaming.runner import (
     StreamRun,
     drain,
     dropped_by_watermark,
+    fan_out,
     path_exists,
     prepare_streaming,
     records_with_control,
@@ -343,10 +344,10 @@ def checkpointed_running_totals(
     published = out.select(*M.MESSAGE_KEY, P.format_payload(F.col("id"), F.col("total")).alias("value"))
     target = run.output("published")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_topic(batch, target, batch_id=batch_id)
-        batch.show(console_rows, truncate=False)
-
+    publish = fan_out(
+        lambda batch, batch_id: write_topic(batch, target, batch_id=batch_id),
+        lambda batch, batch_id: batch.show(console_rows, truncate=False),
+    )
     run_available(_start(published, run, "published_totals", foreach_batch=publish))
     return read_published(spark, target).select(*M.MESSAGE_KEY, "value")
 

@@ -35,6 +35,11 @@ def from_event_time(col):
     return F.timestamp_millis(F.unix_millis(c) - F.lit(EVENT_TIME_SHIFT_MS))
 
 
+def with_event_time(df: DataFrame, ts: str = "ts", delay: str = "3 hours") -> DataFrame:
+    """Add the shifted `event_time` of `ts` and declare a watermark `delay` behind its maximum."""
+    return df.withColumn("event_time", to_event_time(ts)).withWatermark("event_time", delay)
+
+
 def stream_messages(records: DataFrame, delay: str | None = "3 hours") -> DataFrame:
     """Decode a stream of topic records into the message frame.
 

@@ -167,3 +167,21 @@ def drain(
     first = run_available(start, timeout_s)
     write_end_of_input(spark, run, table)
     return [first, run_available(start, timeout_s)]
+
+
+def fan_out(*sinks: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A `foreachBatch` function that writes each micro-batch to several sinks.
+
+    The micro-batch is persisted once and every sink reads the persisted rows,
+    so the batch's upstream work runs once however many sinks there are.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for sink in sinks:
+                sink(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return write
