@@ -33,6 +33,20 @@ def _reset_timer(handle: StatefulProcessorHandle, at_ms: int) -> None:
     handle.registerTimer(int(at_ms))
 
 
+def _on_time(pdf: pd.DataFrame, timerValues, shift_ms: int) -> pd.DataFrame:
+    """Drop rows below the current micro-batch's watermark.
+
+    Spark itself drops rows below the previous micro-batch's watermark, one
+    batch behind; the processors apply the current one, so a row is late
+    exactly when its time is below the greatest time of all earlier
+    micro-batches minus the delay.
+    """
+    watermark = timerValues.getCurrentWatermarkInMs()
+    if watermark <= 0:
+        return pdf
+    return pdf[pdf["ts_ms"].to_numpy(dtype="int64") + shift_ms >= watermark]
+
+
 def _native_rows(df: pd.DataFrame) -> list[tuple]:
     """Rows of `df` as tuples of plain Python values (None for missing), as the state store expects."""
     columns = [df[c].astype(object).where(df[c].notna(), None).tolist() for c in df.columns]
@@ -129,7 +143,9 @@ class IdleReports(StatefulProcessor):
         )
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _rows(rows, self.order)
+        pdf = _on_time(_rows(rows, self.order), timerValues, self.shift_ms)
+        if pdf.empty:
+            return
         ts = pdf["ts_ms"].to_numpy(dtype="int64")
         q = pdf[self.amount].to_numpy(dtype="int64") if self.amount else np.ones(len(ts), dtype="int64")
         if self.state.exists():
@@ -174,7 +190,9 @@ class MarkerPairing(StatefulProcessor):
         self.pending = handle.getValueState("pending", "start_ms long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _rows(rows, self.order)
+        pdf = _on_time(_rows(rows, self.order), timerValues, self.shift_ms)
+        if pdf.empty:
+            return
         marker = pdf["marker"].to_numpy(dtype=object)
         ts = pdf["ts_ms"].to_numpy(dtype="int64")
         has_pending = self.pending.exists()
@@ -227,7 +245,9 @@ class TerminatedSessions(StatefulProcessor):
         )
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _rows(rows, self.order)
+        pdf = _on_time(_rows(rows, self.order), timerValues, self.shift_ms)
+        if pdf.empty:
+            return
         ts = pdf["ts_ms"].to_numpy(dtype="int64")
         is_end = pdf["event"].isin(self.end_events).to_numpy()
         has_open = self.open.exists()
@@ -420,7 +440,9 @@ class SessionUpdates(StatefulProcessor):
                              "src_partition": "Int32", "src_offset": "Int64", "pos": "Int32"})
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _rows(rows, MESSAGE_BATCH_ORDER)
+        pdf = _on_time(_rows(rows, MESSAGE_BATCH_ORDER), timerValues, self.shift_ms)
+        if pdf.empty:
+            return
         sessions, owner = self._merge(self._open(), pdf)
         self.sessions.clear()
         self.sessions.put(sessions)

@@ -97,3 +97,17 @@ def test_totals_map_is_idempotent_across_restarts(spark, scratch_dir):
     got = J.totals_to_map(spark, source, run, max_files=1)
     expected = batch_messages(spark, BATCHES).groupBy("id").sum("quantity").collect()
     assert sorted((r.id, r.total) for r in got.collect()) == sorted((r[0], r[1]) for r in expected)
+
+
+def test_idle_reports_drop_rows_below_the_current_watermark(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "in")
+    first = [record(1, 100, [(1, 5)])]
+    # Arrives in the next micro-batch, 50 s behind a watermark of 100 s - 5 s: late.
+    second = [record(2, 50, [(1, 7)]), record(3, 120, [(1, 1)])]
+    land(source, 0, first)
+    land(source, 1, second)
+    got = J.stream_idle_reports(
+        spark, source, new_run(spark, "test_idle_late"), 10_000, count=False, delay="5 seconds", max_files=1
+    )
+    expected = TT.sum_on_idle(batch_messages(spark, [first, [second[1]]]), gap_ms=10_000)
+    assert sorted(got.collect()) == sorted(expected.select("id", "fired_at", "total").collect())
