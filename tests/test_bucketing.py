@@ -1,0 +1,49 @@
+"""Splitting keys into time buckets never changes results: tiny buckets equal one bucket per key."""
+
+import random
+
+from keyflux.operators import markers as MK
+from keyflux.operators import sessions as S
+from keyflux.operators import totals as TT
+from keyflux.sources.tables import MARKER_EVENTS, PLAYBACK_EVENTS
+
+from .fixtures import at_ms, messages_df
+
+ONE_BUCKET = 10**15
+
+
+def _rows(seed, n=500, keys=3):
+    rnd = random.Random(seed)
+    out, t = [], 0
+    for off in range(n):
+        t += rnd.choice([0, 1, 3, 5, 6, 40, 400])
+        out.append((off, t, rnd.randrange(keys), rnd.randint(-20, 900)))
+    return out
+
+
+def _same(a, b):
+    assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_sessions_and_idle_reports_ignore_bucket_width(spark):
+    df = messages_df(spark, _rows(1))
+    _same(S.session_windows(df, gap_ms=5, bucket_ms=7), S.session_windows(df, gap_ms=5, bucket_ms=ONE_BUCKET))
+    _same(S.session_updates(df, gap_ms=5, bucket_ms=7), S.session_updates(df, gap_ms=5, bucket_ms=ONE_BUCKET))
+    updates = S.session_updates(df, gap_ms=5)
+    _same(S.emit_on_change(updates, bucket_ms=3), S.emit_on_change(updates, bucket_ms=ONE_BUCKET))
+    _same(TT.sum_on_idle(df, gap_ms=5, bucket_ms=7), TT.sum_on_idle(df, gap_ms=5, bucket_ms=ONE_BUCKET))
+
+
+def test_terminated_sessions_and_markers_ignore_bucket_width(spark):
+    rnd = random.Random(2)
+    events = ["Play", "Pause", "Playback.Completed", None, "playback.error"]
+    playback, markers, t = [], [], 0
+    for seq in range(400):
+        t += rnd.choice([0, 2, 50, 3000, 9000])
+        playback.append((seq, rnd.randrange(2), rnd.choice(events), at_ms(t), None))
+        markers.append((seq, rnd.choice(["a", "b", None]), rnd.choice(["START", "END", "PING", "end"]), at_ms(t)))
+    p = spark.createDataFrame(playback, PLAYBACK_EVENTS)
+    m = spark.createDataFrame(markers, MARKER_EVENTS)
+    _same(S.terminated_sessions(p, timeout_ms=5000, bucket_ms=4000), S.terminated_sessions(p, timeout_ms=5000, bucket_ms=ONE_BUCKET))
+    _same(MK.start_end_durations(m, timeout_ms=6000, bucket_ms=4000), MK.start_end_durations(m, timeout_ms=6000, bucket_ms=ONE_BUCKET))
+    _same(MK.marker_pairing_audit(m, timeout_ms=6000, bucket_ms=4000), MK.marker_pairing_audit(m, timeout_ms=6000, bucket_ms=ONE_BUCKET))
