@@ -22,19 +22,29 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflux.session import materialize as write_once
 
 BUCKET = "_bucket"
 HOUR_MS = 3_600_000
+# Session setting for the default bucket width, in milliseconds. Size it so one
+# hot key's rows in one bucket fit a task (for example minutes on a feed where
+# a key carries billions of rows per hour); results do not depend on it.
+BUCKET_MS_CONF = "keyflux.keyedScan.bucketMs"
 
 
-def time_bucket(ts: str | Column, bucket_ms: int = HOUR_MS) -> Column:
-    """Epoch-aligned time bucket of a timestamp column."""
+def default_bucket_ms() -> int:
+    spark = SparkSession.getActiveSession()
+    value = spark.conf.get(BUCKET_MS_CONF, None) if spark is not None else None
+    return int(value) if value else HOUR_MS
+
+
+def time_bucket(ts: str | Column, bucket_ms: int | None = None) -> Column:
+    """Epoch-aligned time bucket of a timestamp column (width from the session by default)."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_millis(c) / F.lit(bucket_ms))
+    return F.floor(F.unix_millis(c) / F.lit(bucket_ms or default_bucket_ms()))
 
 
 def range_bucket(value: str | Column, width: int) -> Column:
@@ -70,7 +80,7 @@ def keyed_scan(
 
     `order` must order each key's rows totally. With `bucket=None` the frame's
     existing bucket column (left by an earlier scan with `keep_bucket=True`) is
-    reused, so chained scans share one shuffle.
+    reused, so chained scans split keys the same way.
 
     With `materialize` (the default) the input is checkpointed once, so its own
     lineage (decoding, deduplication) runs once rather than once per branch;

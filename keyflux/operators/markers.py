@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflux.operators.keyed_scan import HOUR_MS, keyed_scan, time_bucket
+from keyflux.operators.keyed_scan import keyed_scan, time_bucket
 
 START, END = "START", "END"
 FOUR_HOURS_MS = 4 * 3_600_000
@@ -50,7 +50,7 @@ def start_end_durations(
     ts: str = "ts",
     seq: str = "seq",
     timeout_ms: int = FOUR_HOURS_MS,
-    bucket_ms: int = HOUR_MS,
+    bucket_ms: int | None = None,
     order: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per emitting END: key, start_ts, end_ts, duration_ms.
@@ -78,7 +78,7 @@ def marker_pairing_audit(
     ts: str = "ts",
     seq: str = "seq",
     timeout_ms: int = FOUR_HOURS_MS,
-    bucket_ms: int = HOUR_MS,
+    bucket_ms: int | None = None,
     order: Sequence[str] | None = None,
 ) -> DataFrame:
     """Label every row: matched, replaced, expired, unmatched or ignored.

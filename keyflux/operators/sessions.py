@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflux.operators.keyed_scan import HOUR_MS, keyed_scan, time_bucket
+from keyflux.operators.keyed_scan import keyed_scan, time_bucket
 from keyflux.operators.messages import MESSAGE_ORDER
 
 # Events that end a playback session, matched exactly.
@@ -38,7 +38,7 @@ def number_gap_sessions(
     key: str,
     gap_ms: int,
     order: Sequence[str],
-    bucket_ms: int = HOUR_MS,
+    bucket_ms: int | None = None,
     ends_session: Column | None = None,
 ) -> DataFrame:
     """Add `_session`, the row's session number within its key, and `_session_start`.
@@ -74,7 +74,7 @@ def session_windows(
     value: str = "quantity",
     gap_ms: int = 5,
     order: Sequence[str] = tuple(MESSAGE_ORDER),
-    bucket_ms: int = HOUR_MS,
+    bucket_ms: int | None = None,
 ) -> DataFrame:
     """Event-time sessions per key: rows join while each step is at most `gap_ms`.
 
@@ -108,7 +108,7 @@ def session_updates(
     gap_ms: int = 5,
     lateness_ms: int = 5,
     order: Sequence[str] = tuple(MESSAGE_ORDER),
-    bucket_ms: int = HOUR_MS,
+    bucket_ms: int | None = None,
 ) -> DataFrame:
     """The emissions of a session job.
 
@@ -154,7 +154,7 @@ def session_updates(
 
 
 def emit_on_change(
-    updates: DataFrame, key: str = "id", initial: int | None = 0, bucket_ms: int = HOUR_MS
+    updates: DataFrame, key: str = "id", initial: int | None = 0, bucket_ms: int | None = None
 ) -> DataFrame:
     """Pass on an update or final value only when it differs from the key's last emitted one.
 
@@ -182,7 +182,7 @@ def terminated_sessions(
     timeout_ms: int = 5_000,
     end_events: Sequence[str] = PLAYBACK_END_EVENTS,
     order: Sequence[str] = ("ts", "seq"),
-    bucket_ms: int = HOUR_MS,
+    bucket_ms: int | None = None,
 ) -> DataFrame:
     """Sessions ended by an end event (which belongs to the session it closes) or by inactivity.
 
