@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpointed scan inputs are removed once no plan references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
