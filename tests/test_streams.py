@@ -111,3 +111,19 @@ def test_idle_reports_drop_rows_below_the_current_watermark(spark, scratch_dir):
     )
     expected = TT.sum_on_idle(batch_messages(spark, [first, [second[1]]]), gap_ms=10_000)
     assert sorted(got.collect()) == sorted(expected.select("id", "fired_at", "total").collect())
+
+
+def test_ingest_splits_records_into_messages_and_quarantine(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "in")
+    for i, b in enumerate(BATCHES):
+        land(source, i, b)
+    run = new_run(spark, "test_ingest")
+    msgs = J.ingest_validated_messages(spark, source, run)
+    again = J.ingest_validated_messages(spark, source, run)
+    records = spark.createDataFrame([r for b in BATCHES for r in b], TOPIC_RECORDS)
+    assert sorted(msgs.collect()) == sorted(M.parse_messages(records).collect())
+    assert sorted(again.collect()) == sorted(msgs.collect())
+    quarantine = J.read_ingested(spark, run, "quarantine")
+    assert sorted(quarantine.collect()) == sorted(M.rejected_payloads(records).collect())
+    folders = sorted(os.listdir(run.output("messages").removeprefix("file:")))
+    assert [f for f in folders if not f.startswith(("_", "."))] == ["date=2025-06-02"]
