@@ -20,6 +20,7 @@ COMMITS = [
 
 
 def _records(spark):
+    # Made-up records; the even offsets carry a deliberately broken payload.
     payload = '[{"Id": "1","Quantity": "2"},{"Id": "1","Quantity": "3"}]'
     rows = [("t", 0, off, T0, 0, None, payload if off % 2 else "oops") for off in range(8, 22) if off != 13]
     rows.append(("t", 0, 14, T0, 0, None, payload))  # a replayed copy of offset 14

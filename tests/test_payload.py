@@ -10,7 +10,8 @@ from keyflux.sources.tables import TOPIC_RECORDS
 
 T0 = dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc)
 
-# (value, expected messages as (id, quantity) or a rejection reason)
+# (value, expected messages as (id, quantity) or a rejection reason). All payloads are made up
+# for the test; the broken ones are corrupted on purpose.
 CASES = [
     ('[{"Id": "1","Quantity": "600"}]', [(1, 600)]),
     ('[{"Id":2,"Quantity":500},{"Id":3,"Quantity":-4}]', [(2, 500), (3, -4)]),

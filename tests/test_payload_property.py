@@ -58,7 +58,8 @@ def expected(value):
     return out
 
 
-# Generated payload pieces, rendered as text with varied spacing and quoting.
+# Generated payload pieces (made up for the test, many deliberately malformed), rendered as text
+# with varied spacing and quoting.
 numbers = st.one_of(
     st.integers(-(2**31), 2**31 - 1).map(str),
     st.integers(-(2**40), 2**40).map(str),

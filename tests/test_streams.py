@@ -37,7 +37,7 @@ def land(folder, index, rows):
     os.utime(path, (stamp, stamp))
 
 
-# Three micro-batches. Ids 1 and 2 have bursts split across batches; offset 4
+# Three micro-batches of records made up for the test. Ids 1 and 2 have bursts split across batches; offset 4
 # is replayed in the second batch; the last batch holds an invalid payload.
 BATCHES = [
     [record(1, 0, [(1, 5), (2, 7)]), record(2, 3, [(1, 6)]), record(3, 30, [(1, 1)]), record(4, 31, [(2, 2)])],
