@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflux.llm import quality_rules
+from keyflux.llm import line_dedup, quality_rules
 from keyflux.llm.text import words
 
 
@@ -23,3 +23,11 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("base_failed", known["too_short"].rejects | known["repetitive"].rejects)
         .withColumn("kept", F.col("rejected_by").isNull())
     )
+
+
+def shared_line_removal(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines each document loses to lines that ten or more documents share, and a digest of the rest."""
+    documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    counted = documents.withColumn("n_lines", F.size(F.split("text", "\n", -1)).cast("long"))
+    kept = line_dedup.drop_frequent_lines(counted, dropped="n_dropped")
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
