@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflux.llm import line_dedup, quality_rules
+from keyflux.llm import line_dedup, quality_rules, simhash_dedup
 from keyflux.llm.text import words
 
 
@@ -31,3 +31,9 @@ def shared_line_removal(spark: SparkSession, root: str) -> DataFrame:
     counted = documents.withColumn("n_lines", F.size(F.split("text", "\n", -1)).cast("long"))
     kept = line_dedup.drop_frequent_lines(counted, dropped="n_dropped")
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's fingerprint over runs of three words, and its group at two differing bits or fewer."""
+    found = simhash_dedup.near_duplicates(spark.read.parquet(f"{root}/documents.parquet"), shingle=3, max_bits=2)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
