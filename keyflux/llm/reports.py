@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflux.llm import line_dedup, quality_rules, simhash_dedup
+from keyflux.llm import decontamination, line_dedup, quality_rules, simhash_dedup
 from keyflux.llm.text import words
 
 
@@ -37,3 +37,9 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each document's fingerprint over runs of three words, and its group at two differing bits or fewer."""
     found = simhash_dedup.near_duplicates(spark.read.parquet(f"{root}/documents.parquet"), shingle=3, max_bits=2)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that hold a benchmark item, with the share of the item's words that they hold."""
+    documents, items = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "benchmark"))
+    return decontamination.contaminated(documents, items)
