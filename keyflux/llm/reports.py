@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflux.llm import decontamination, line_dedup, quality_rules, simhash_dedup
+from keyflux.llm import decontamination, line_dedup, packing, quality_rules, simhash_dedup
 from keyflux.llm.text import words
 
 
@@ -43,3 +43,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """The documents that hold a benchmark item, with the share of the item's words that they hold."""
     documents, items = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "benchmark"))
     return decontamination.contaminated(documents, items)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = packing.pack(spark.read.parquet(f"{root}/documents.parquet"), length=2048)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
