@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflux.llm import decontamination, line_dedup, packing, quality_rules, simhash_dedup
+from keyflux.llm import decontamination, line_dedup, packing, quality_rules, secrets, simhash_dedup
 from keyflux.llm.text import words
 
 
@@ -49,3 +49,26 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
     pieces = packing.pack(spark.read.parquet(f"{root}/documents.parquet"), length=2048)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def secret_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document: counts by kind, a digest of the sure ones, and where all of them are.
+
+    Each document stands for a repository and its source for the owner.
+    """
+    found = secrets.find_secrets(spark.read.parquet(f"{root}/documents.parquet"))
+    sure = [kind.name for kind in secrets.KINDS if kind.sure]
+
+    def of(kinds: list[str]) -> Column:
+        return F.filter("findings", lambda x: x["kind"].isin(kinds))
+
+    def joined(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of([kind])).cast("long").alias(f"n_{kind}") for kind in sure),
+        F.sha2(joined(of(sure)), 256).alias("base_sha256"),
+        joined(F.col("findings")).alias("spans"),
+        F.size(F.filter("findings", lambda x: x["live"])).cast("long").alias("n_live"),
+    )
