@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflux.llm import decontamination, line_dedup, packing, quality_rules, secrets, simhash_dedup
+from keyflux.llm import (
+    decontamination,
+    html_text,
+    line_dedup,
+    packing,
+    quality_rules,
+    secrets,
+    simhash_dedup,
+    warc,
+)
 from keyflux.llm.text import words
+from keyflux.session import ensure_checkpoint_dir
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -72,3 +84,16 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
         joined(F.col("findings")).alias("spans"),
         F.size(F.filter("findings", lambda x: x["live"])).cast("long").alias("n_live"),
     )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    found = html_text.extract(spark.read.parquet(f"{root}/pages.parquet"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every web page written to WARC files, copies as revisits, and read back from them."""
+    folder = f"{ensure_checkpoint_dir(spark)}/warc-{uuid4()}"
+    files = warc.write(spark.read.parquet(f"{root}/pages.parquet"), folder)
+    return warc.read(files).drop("url", "payload")
