@@ -15,6 +15,7 @@ from keyflux.llm import (
     quality_rules,
     secrets,
     simhash_dedup,
+    url_filter,
     warc,
 )
 from keyflux.llm.text import words
@@ -97,3 +98,15 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     folder = f"{ensure_checkpoint_dir(spark)}/warc-{uuid4()}"
     files = warc.write(spark.read.parquet(f"{root}/pages.parquet"), folder)
     return warc.read(files).drop("url", "payload")
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each web page's address is allowed, by four site rules or by the words in it."""
+    pages = spark.read.parquet(f"{root}/pages.parquet")
+    rules = [
+        url_filter.Rule("net", "/", block=True),
+        url_filter.Rule("example.net", "/en/", block=False),
+        url_filter.Rule("example.com", "/de/", block=True),
+        url_filter.Rule("org", "/fr/", block=False),
+    ]
+    return url_filter.judge(pages, url_filter.count_words(pages, "html"), rules)
