@@ -4,7 +4,8 @@ import corpus_pipeline as pipeline
 def test_stages_keep_clean_documents_and_drop_the_others(spark, scratch_dir):
     # Made-up documents of made-up words.
     def prose(seed, n=300):
-        return " ".join(f"w{seed}x{i * i % 977}" for i in range(n)) + "."
+        spell = str.maketrans("0123456789", "abcdefghij")
+        return " ".join(f"{seed}x{i * i % 977}".translate(spell) for i in range(n)) + "."
 
     item = prose(99, 30)
     texts = {
