@@ -105,8 +105,10 @@ def drop_frequent_lines(
     runs = LineRuns(min_documents)
     for batch in range(batches):
         runs.add(lines.where(F.col("first") & (F.pmod(F.xxhash64("key"), F.lit(batches)) == batch)).select("hash"))
+    # Written out, the frequent hashes leave Spark free to split the join at a very common line.
+    frequent = materialize(runs.frequent())
     places = (
-        lines.join(runs.frequent(), "hash")
+        lines.join(frequent, "hash")
         .groupBy("key", "text_hash")
         .agg(F.collect_set("at").alias("places"))
         .select(F.struct("key", "text_hash").alias("__row"), F.col("places").alias("__places"))
