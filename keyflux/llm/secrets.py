@@ -113,9 +113,10 @@ def find_secrets(
         )
     )
     seen = found.select("row", "repository", "owner", F.inline("spans"))
-    owners = seen.groupBy("value").agg(
+    counts = seen.groupBy("value").agg(
         F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners")
     )
+    owners = materialize(counts)  # written out, it leaves Spark free to split the join at a common value
     live = F.col("owners") <= max_owners
     finding = F.struct("start", "rank", "end", "kind", "value", "repositories", "owners", live.alias("live"))
     sure = [k.name for k in KINDS if k.sure]

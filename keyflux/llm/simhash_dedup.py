@@ -121,4 +121,5 @@ def near_duplicates(
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     found = connected_components(links(distinct.where("node IS NOT NULL"), max_bits))
     roots = distinct.join(found, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    return prints.join(roots, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    # Written out, the roots leave Spark free to split the join at a fingerprint with many copies.
+    return prints.join(materialize(roots), "fingerprint").select("doc_id", "fingerprint", "component_id")

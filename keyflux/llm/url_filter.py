@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflux.llm.text import ascii_lower
+from keyflux.session import materialize
 
 LONGEST_WORD = 20
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -156,7 +157,7 @@ def judge(
         tokens = ([*(() if w is None else w), *LETTERS.findall(p.lower())] for w, p in zip(words, path))
         return pd.Series([sum(weights.get(t, 0.0) for t in found) for found in tokens], dtype=np.float64)
 
-    split = host_words(rows, counts, [*blocked, *allowed])
+    split = materialize(host_words(rows, counts, [*blocked, *allowed]))  # each host is split once
     judged = rows.join(split, "host", "left").select(
         "page_id", "host", "path", fitting_rule(F.col("host"), F.col("path"), rules).alias("found"), "words", score("words", "path").alias("score")
     )

@@ -81,7 +81,8 @@ def write(
         F.coalesce(pages[html], F.lit("")).cast("binary").alias("payload"),
     ).withColumn("digest", F.sha1("payload"))
     large = F.octet_length("payload") >= min_bytes
-    first = rows.where(large).groupBy("digest").agg(F.max("page").alias("response"))
+    # Written out, the digests leave Spark free to split the join at a payload with many copies.
+    first = materialize(rows.where(large).groupBy("digest").agg(F.max("page").alias("response")))
     revisits = F.when(large & ~F.col("page").eqNullSafe(F.col("response")), F.col("response"))
     records = rows.join(first, "digest", "left").select("page", "url", "payload", revisits.alias("response"))
 
