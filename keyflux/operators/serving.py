@@ -18,6 +18,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from keyflux.sources.tables import read_written
 
 BATCH_COLUMN = "batch_id"
 
@@ -39,9 +42,15 @@ def latest_per_key(df: DataFrame, key: str, order: str, values: Sequence[str]) -
     return df.groupBy(key).agg(latest).select(key, *[F.col(f"_latest.{v}").alias(v) for v in values])
 
 
-def read_serving_table(spark: SparkSession, path: str, key: str, values: Sequence[str]) -> DataFrame:
-    """The current table: each key's most recently written values."""
-    return latest_per_key(spark.read.parquet(path), key, BATCH_COLUMN, values)
+def read_serving_table(
+    spark: SparkSession, path: str, key: str, values: Sequence[str], schema: StructType | None = None
+) -> DataFrame:
+    """The current table: each key's most recently written values.
+
+    With the `schema` of the written rows, a table that never got any has no rows.
+    """
+    rows = read_written(spark, path, StructType([*schema, StructField(BATCH_COLUMN, LongType())])) if schema else spark.read.parquet(path)
+    return latest_per_key(rows, key, BATCH_COLUMN, values)
 
 
 def compact_serving_table(spark: SparkSession, path: str, target: str, key: str, values: Sequence[str]) -> None:

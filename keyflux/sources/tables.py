@@ -94,14 +94,32 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder in the store it names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place)
+    return bool(found) and found[0].isDirectory()
+
+
+def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows that a job wrote to a folder. A job that wrote none may have left no folder or no file."""
+    if not is_folder(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_table_stream(
     spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None, glob: str | None = None
 ) -> DataFrame:
     """Read a folder of landed Parquet files of one table as a stream, oldest file first.
 
     Each new file becomes part of the next micro-batch; `max_files_per_trigger`
-    bounds a micro-batch so state and shuffle sizes stay predictable.
+    bounds a micro-batch so state and shuffle sizes stay predictable. `glob`
+    picks the files by name; if it is the name of a folder, such as a table in
+    part files, the files in that folder are read.
     """
+    if glob and is_folder(spark, f"{path.rstrip('/')}/{glob}"):
+        path, glob = f"{path.rstrip('/')}/{glob}", None
     reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
     if glob:
         reader = reader.option("pathGlobFilter", glob)

@@ -12,8 +12,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from keyflux.sources.tables import SCHEMAS
+from keyflux.sources.tables import SCHEMAS, read_table_stream, read_written
 
 
 def _kafka_records(raw: DataFrame) -> DataFrame:
@@ -45,12 +46,7 @@ def read_topic_stream(
     """
     if kafka:
         return _kafka_records(spark.readStream.format("kafka").options(**kafka).load())
-    reader = spark.readStream.schema(SCHEMAS["topic_records"]).option("latestFirst", "false")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return read_table_stream(spark, path, "topic_records", max_files_per_trigger, glob)
 
 
 def read_topic(spark: SparkSession, path: str | None = None, *, kafka: Mapping[str, str] | None = None) -> DataFrame:
@@ -80,9 +76,12 @@ def write_topic(df: DataFrame, target: str, *, kafka: Mapping[str, str] | None =
         ).partitionBy("batch_id").parquet(target)
 
 
-def read_published(spark: SparkSession, target: str) -> DataFrame:
-    """Records published to a topic folder, without the batch bookkeeping column."""
-    df = spark.read.parquet(target)
+def read_published(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame:
+    """Records published to a topic folder, without the batch bookkeeping column.
+
+    With a `schema`, a folder in which nothing was published gives no rows.
+    """
+    df = read_written(spark, target, schema) if schema else spark.read.parquet(target)
     return df.drop("batch_id") if "batch_id" in df.columns else df
 
 

@@ -13,10 +13,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from keyflux.functions import payload as P
 from keyflux.operators import messages as M
 from keyflux.operators import serving as SV
+from keyflux.sources.tables import read_written
 from keyflux.sources.topics import read_published, read_topic_stream, write_topic
 from keyflux.operators.sessions import PLAYBACK_END_EVENTS
 from keyflux.streaming import stateful as ST
@@ -26,7 +29,6 @@ from keyflux.streaming.runner import (
     drain,
     dropped_by_watermark,
     fan_out,
-    path_exists,
     prepare_streaming,
     records_with_control,
     run_available,
@@ -34,6 +36,7 @@ from keyflux.streaming.runner import (
 )
 
 log = logging.getLogger(__name__)
+ALLOW_MULTIPLE = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 def _interval(ms: int) -> str:
@@ -51,7 +54,18 @@ def _start(df: DataFrame, run: StreamRun, name: str, **options):
         writer = writer.foreachBatch(batch)
     else:
         writer = writer.format("parquet").option("path", options.pop("path"))
-    return lambda: writer.trigger(availableNow=True).start()
+    exact = options.pop("exact_lateness", False)
+
+    def start() -> StreamingQuery:
+        # With several stateful operators allowed, Spark judges late rows one micro-batch behind.
+        conf, before = df.sparkSession.conf, df.sparkSession.conf.get(ALLOW_MULTIPLE)
+        conf.set(ALLOW_MULTIPLE, "false" if exact else before)
+        try:
+            return writer.trigger(availableNow=True).start()
+        finally:
+            conf.set(ALLOW_MULTIPLE, before)
+
+    return start
 
 
 def ingest_validated_messages(spark: SparkSession, source: str, run: StreamRun, glob: str | None = None) -> DataFrame:
@@ -89,7 +103,9 @@ def ingest_validated_messages(spark: SparkSession, source: str, run: StreamRun,
 
 def read_ingested(spark: SparkSession, run: StreamRun, table: str = "messages") -> DataFrame:
     """The messages (or `quarantine`) table of an ingest run, without bookkeeping columns."""
-    df = spark.read.parquet(run.output(table))
+    schema = "topic string, src_partition int, src_offset bigint, ts timestamp, "
+    schema += "pos int, id int, quantity int" if table == "messages" else "key string, value string, reason string"
+    df = read_written(spark, run.output(table), StructType.fromDDL(schema))
     cols = M.MESSAGE_COLUMNS if table == "messages" else [*M.RECORD_KEY, "ts", "key", "value", "reason"]
     return df.select(*cols)
 
@@ -109,7 +125,7 @@ def stream_filter_relay(
     run_available(
         _start(relayed, run, "relay", foreach_batch=lambda b, i: write_topic(b, target, batch_id=i))
     )
-    return read_published(spark, target).select(*M.MESSAGE_KEY, "value")
+    return read_published(spark, target, relayed.schema).select(*M.MESSAGE_KEY, "value")
 
 
 def _window_sums(messages: DataFrame, size_ms: int) -> DataFrame:
@@ -145,14 +161,20 @@ def stream_tumbling_sums(
     msgs = stream_messages(records, delay)
     sums = _window_sums(msgs, size_ms)
     out = run.output("windows")
-    start = _start(sums, run, "windows", path=out)
-    queries = drain(spark, run, start) if flush else [run_available(start)]
+    start = _start(sums, run, "windows", path=out, exact_lateness=True)
+    queries = drain(spark, run, start, flush=flush)
     log.info("messages dropped as late: %d", sum(dropped_by_watermark(q) for q in queries))
-    return spark.read.parquet(out)
+    return read_written(spark, out, sums.schema)
 
 
 def stream_session_windows(
-    spark: SparkSession, source: str, run: StreamRun, gap_ms: int = 5, delay: str = "3 hours", glob: str | None = None
+    spark: SparkSession,
+    source: str,
+    run: StreamRun,
+    gap_ms: int = 5,
+    delay: str = "3 hours",
+    glob: str | None = None,
+    flush: bool = True,
 ) -> DataFrame:
     """Event-time sessions per id, each appended once the watermark passes its end."""
     prepare_streaming(spark)
@@ -172,8 +194,8 @@ def stream_session_windows(
         "last_quantity",
     )
     out = run.output("sessions")
-    drain(spark, run, _start(rows, run, "sessions", path=out))
-    return spark.read.parquet(out)
+    drain(spark, run, _start(rows, run, "sessions", path=out, exact_lateness=True), flush=flush)
+    return read_written(spark, out, rows.schema)
 
 
 def stream_window_sums_to_map(
@@ -195,12 +217,13 @@ def stream_window_sums_to_map(
         latest = SV.latest_per_key(batch, "id", "window_start", ["window_start", "total"])
         SV.write_serving_batch(latest, table, batch_id)
 
-    run_available(_start(sums, run, "window_map", output_mode="update", foreach_batch=write))
+    run_available(_start(sums, run, "window_map", output_mode="update", foreach_batch=write, exact_lateness=True))
     return read_window_map(spark, table)
 
 
 def read_window_map(spark: SparkSession, table: str) -> DataFrame:
-    rows = spark.read.parquet(table)
+    schema = "id int, window_start timestamp, total bigint, batch_id bigint"
+    rows = read_written(spark, table, StructType.fromDDL(schema))
     latest = F.max_by(F.struct("window_start", "total"), F.struct("window_start", SV.BATCH_COLUMN)).alias("_l")
     return rows.groupBy("id").agg(latest).select("id", "_l.window_start", "_l.total")
 
@@ -226,7 +249,7 @@ def totals_to_map(
             foreach_batch=lambda b, i: SV.write_serving_batch(b, table, i),
         )
     )
-    return SV.read_serving_table(spark, table, "id", ["total"])
+    return SV.read_serving_table(spark, table, "id", ["total"], totals.schema)
 
 
 def dropped_late_messages(
@@ -252,7 +275,7 @@ def dropped_late_messages(
         batch = batch.persist()
         watermark = None
         if batch_id > 0:
-            earlier = spark.read.parquet(marks_path).where(F.col("batch_id") < batch_id)
+            earlier = read_written(spark, marks_path, StructType.fromDDL("max_ms bigint, batch_id bigint")).where(F.col("batch_id") < batch_id)
             watermark = earlier.agg(F.max("max_ms")).first()[0]
         if watermark is not None:
             cut = watermark - delay_ms
@@ -267,9 +290,7 @@ def dropped_late_messages(
         batch.unpersist()
 
     run_available(_start(msgs, run, "late_audit", foreach_batch=audit))
-    if not path_exists(spark, dropped_path):
-        return spark.createDataFrame([], DROPPED_SCHEMA)
-    dropped = spark.read.parquet(dropped_path)
+    dropped = read_written(spark, dropped_path, StructType.fromDDL(DROPPED_SCHEMA))
     return dropped.select(*M.MESSAGE_COLUMNS, "watermark", F.col("batch_id").cast("long").alias("batch_id"))
 
 
@@ -326,7 +347,7 @@ def stream_running_totals(
     out = _apply(msgs, "id", ST.RunningTotals(), f"{_POSITIONED}, total long", "None")
     path = run.output("totals")
     run_available(_start(out, run, "running_totals", path=path))
-    return _positioned_totals(spark.read.parquet(path))
+    return _positioned_totals(read_written(spark, path, out.schema))
 
 
 def checkpointed_running_totals(
@@ -349,7 +370,7 @@ def checkpointed_running_totals(
         lambda batch, batch_id: batch.show(console_rows, truncate=False),
     )
     run_available(_start(published, run, "published_totals", foreach_batch=publish))
-    return read_published(spark, target).select(*M.MESSAGE_KEY, "value")
+    return read_published(spark, target, published.schema).select(*M.MESSAGE_KEY, "value")
 
 
 def stream_capped_totals(
@@ -361,7 +382,7 @@ def stream_capped_totals(
     out = _apply(msgs, "id", ST.CappedTotals(gap_ms, cap), f"{_POSITIONED}, total long", "None")
     path = run.output("totals")
     run_available(_start(out, run, "capped_totals", path=path))
-    return _positioned_totals(spark.read.parquet(path))
+    return _positioned_totals(read_written(spark, path, out.schema))
 
 
 def stream_idle_reports(
@@ -373,6 +394,7 @@ def stream_idle_reports(
     delay: str = "3 hours",
     glob: str | None = None,
     max_files: int | None = None,
+    flush: bool = True,
 ) -> DataFrame:
     """Each id's lifetime sum (or message count) whenever it falls silent for more than `gap_ms`."""
     prepare_streaming(spark)
@@ -380,9 +402,9 @@ def stream_idle_reports(
     processor = ST.IdleReports(gap_ms, EVENT_TIME_SHIFT_MS, None if count else "quantity")
     out = _apply(msgs, "id", processor, "id int, fired_ms long, amount long", "EventTime")
     path = run.output("firings")
-    drain(spark, run, _start(out, run, "idle_reports", path=path))
+    drain(spark, run, _start(out, run, "idle_reports", path=path), flush=flush)
     name = "messages" if count else "total"
-    return spark.read.parquet(path).select("id", F.timestamp_millis("fired_ms").alias("fired_at"), F.col("amount").alias(name))
+    return read_written(spark, path, out.schema).select("id", F.timestamp_millis("fired_ms").alias("fired_at"), F.col("amount").alias(name))
 
 
 def _event_rows(spark: SparkSession, source: str, run: StreamRun, table: str, key: str, delay: str, glob: str | None):
@@ -407,7 +429,7 @@ def stream_start_end_durations(
     out = _apply(pairs, "key", ST.MarkerPairing(timeout_ms, EVENT_TIME_SHIFT_MS), "key string, start_ms long, end_ms long", "EventTime")
     path = run.output("durations")
     run_available(_start(out, run, "marker_pairs", path=path))
-    return spark.read.parquet(path).select(
+    return read_written(spark, path, out.schema).select(
         "key",
         F.timestamp_millis("start_ms").alias("start_ts"),
         F.timestamp_millis("end_ms").alias("end_ts"),
@@ -423,6 +445,7 @@ def stream_terminated_sessions(
     end_events: tuple[str, ...] = PLAYBACK_END_EVENTS,
     delay: str = "3 hours",
     glob: str | None = None,
+    flush: bool = True,
 ) -> DataFrame:
     """Playback sessions per device: closed by an end event at once, or by event-time inactivity."""
     prepare_streaming(spark)
@@ -432,8 +455,8 @@ def stream_terminated_sessions(
     schema = "device_id int, start_ms long, end_ms long, events long, reason string"
     out = _apply(events, "device_id", processor, schema, "EventTime")
     path = run.output("sessions")
-    drain(spark, run, _start(out, run, "playback_sessions", path=path), table="playback_events")
-    return spark.read.parquet(path).select(
+    drain(spark, run, _start(out, run, "playback_sessions", path=path), table="playback_events", flush=flush)
+    return read_written(spark, path, out.schema).select(
         "device_id",
         F.timestamp_millis("start_ms").alias("session_start"),
         F.timestamp_millis("end_ms").alias("session_end"),
@@ -454,6 +477,7 @@ def stream_session_updates(
     delay: str = "3 hours",
     glob: str | None = None,
     max_files: int | None = None,
+    flush: bool = True,
 ) -> DataFrame:
     """Session job: each message's value at once, then final and closed rows per session as event time passes."""
     prepare_streaming(spark)
@@ -462,8 +486,8 @@ def stream_session_updates(
     schema = f"id int, session_start_ms long, kind string, emitted_ms long, value int, {_UPDATE_COLUMNS}"
     out = _apply(msgs, "id", processor, schema, "EventTime")
     path = run.output("updates")
-    drain(spark, run, _start(out, run, "session_updates", path=path))
-    return spark.read.parquet(path).select(
+    drain(spark, run, _start(out, run, "session_updates", path=path), flush=flush)
+    return read_written(spark, path, out.schema).select(
         "id",
         F.timestamp_millis("session_start_ms").alias("session_start"),
         "kind",
@@ -486,6 +510,7 @@ def stream_emit_on_change(
     delay: str = "3 hours",
     glob: str | None = None,
     max_files: int | None = None,
+    flush: bool = True,
 ) -> DataFrame:
     """The session job's update and final values, passed on only when they differ from the id's last emitted one."""
     prepare_streaming(spark)
@@ -494,7 +519,7 @@ def stream_emit_on_change(
     schema = f"id int, emitted_ms long, kind string, value int, {_UPDATE_COLUMNS}"
     out = _apply(msgs, "id", processor, schema, "EventTime")
     path = run.output("changes")
-    drain(spark, run, _start(out, run, "emit_on_change", path=path))
-    return spark.read.parquet(path).select(
+    drain(spark, run, _start(out, run, "emit_on_change", path=path), flush=flush)
+    return read_written(spark, path, out.schema).select(
         "id", F.timestamp_millis("emitted_ms").alias("emitted_at"), "kind", "value", "topic", "src_partition", "src_offset", "pos"
     )

@@ -36,7 +36,6 @@ from keyflux.sources.topics import read_topic_stream
 
 END_OF_INPUT_TOPIC = "__end_of_input__"
 END_OF_INPUT_TIME = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
-DEFAULT_TIMEOUT_S = 900
 
 
 @dataclass(frozen=True)
@@ -81,10 +80,17 @@ def prepare_streaming(spark: SparkSession) -> None:
     ship_package(spark)
 
 
+def _refuse_finished(spark: SparkSession, run: StreamRun) -> None:
+    """A drained run has passed every event time, so it would drop whatever came later as late."""
+    if path_exists(spark, run.output("finished")):
+        raise RuntimeError(f"the run in {run.root} has been drained; start a new run for new input")
+
+
 def records_with_control(
     spark: SparkSession, path: str, run: StreamRun, glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Landed topic records as a stream, together with the run's end-of-input markers."""
+    _refuse_finished(spark, run)
     data = read_topic_stream(spark, path, glob=glob, max_files_per_trigger=max_files_per_trigger)
     control = read_topic_stream(spark, run.control)
     return data.unionByName(control)
@@ -98,6 +104,7 @@ def table_with_control(
     The marker row has a null key, so it moves the watermark and is then
     ignored by the keyed operators.
     """
+    _refuse_finished(spark, run)
     data = read_table_stream(spark, path, name, glob=glob)
     control = read_table_stream(spark, run.control, name)
     return data.unionByName(control)
@@ -117,10 +124,10 @@ def write_end_of_input(spark: SparkSession, run: StreamRun, name: str = "topic_r
     marker.write.mode("append").parquet(run.control)
 
 
-def await_query(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
-    """Wait for an `availableNow` query to finish; fail loudly on error or timeout."""
+def await_query(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an `availableNow` query to finish, without a limit unless one is given."""
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if finished is False:
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish within {timeout_s}s")
     error = query.exception()
@@ -128,7 +135,7 @@ def await_query(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> No
         raise RuntimeError(f"stream {query.name or query.id} failed: {error}")
 
 
-def run_available(start: Callable[[], StreamingQuery], timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
+def run_available(start: Callable[[], StreamingQuery], timeout_s: float | None = None) -> StreamingQuery:
     """Start a query with `trigger(availableNow=True)` and wait for it to consume its input."""
     query = start()
     await_query(query, timeout_s)
@@ -155,18 +162,26 @@ def drain(
     spark: SparkSession,
     run: StreamRun,
     start: Callable[[], StreamingQuery],
-    timeout_s: int = DEFAULT_TIMEOUT_S,
+    timeout_s: float | None = None,
     table: str = "topic_records",
+    flush: bool = True,
 ) -> list[StreamingQuery]:
-    """Consume the available input, then flush all pending state.
+    """Consume the available input and, with `flush`, emit all pending state and end the run.
+
+    Without `flush`, pending windows, sessions and timers stay in the state, and a later
+    start of the same run goes on with new input. A run that has ended cannot be started again.
 
     `start` must start the job from `run.checkpoint` with an `availableNow`
     trigger. It is called twice: once for the input, and once, resuming from
     the checkpoint, after the end-of-input record has been written.
     """
     first = run_available(start, timeout_s)
+    if not flush:
+        return [first]
     write_end_of_input(spark, run, table)
-    return [first, run_available(start, timeout_s)]
+    last = run_available(start, timeout_s)
+    _ensure_folder(spark, run.output("finished"))
+    return [first, last]
 
 
 def fan_out(*sinks: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:

@@ -5,10 +5,12 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from keyflux.operators import messages as M
 from keyflux.operators import totals as TT
 from keyflux.operators import windows as W
+from keyflux.plans import jobs
 from keyflux.sources.tables import TOPIC_RECORDS
 from keyflux.streaming import jobs as J
 from keyflux.streaming.runner import new_run
@@ -127,3 +129,43 @@ def test_ingest_splits_records_into_messages_and_quarantine(spark, scratch_dir):
     assert sorted(quarantine.collect()) == sorted(M.rejected_payloads(records).collect())
     folders = sorted(os.listdir(run.output("messages").removeprefix("file:")))
     assert [f for f in folders if not f.startswith(("_", "."))] == ["date=2025-06-02"]
+
+
+@pytest.mark.parametrize("job", [J.stream_tumbling_sums, J.stream_session_windows])
+def test_late_rows_of_the_second_batch_are_dropped(spark, scratch_dir, job):
+    source = os.path.join(scratch_dir, "in")
+    land(source, 0, [record(1, 0, [(1, 5)]), record(2, 100, [(1, 6)])])
+    expected = job(spark, source, new_run(spark, "test_on_time"), delay="5 seconds").collect()
+    run = new_run(spark, "test_late")
+    job(spark, source, run, delay="5 seconds", flush=False)
+    land(source, 1, [record(3, 50, [(1, 1000)])])  # below the watermark of 95 s
+    assert sorted(job(spark, source, run, delay="5 seconds").collect()) == sorted(expected)
+
+
+def test_a_run_goes_on_with_new_input_until_it_is_drained(spark, scratch_dir):
+    source, run = os.path.join(scratch_dir, "in"), new_run(spark, "test_resume")
+    for index, batch in enumerate(BATCHES):
+        land(source, index, batch)
+        got = J.stream_tumbling_sums(spark, source, run, size_ms=10_000, flush=index == 2)
+    expected = W.tumbling_sum(batch_messages(spark, BATCHES), size_ms=10_000)
+    assert sorted(got.collect()) == sorted(expected.select("id", "window_start", "window_end", "total").collect())
+    land(source, 3, [record(30, 150, [(1, 1)])])
+    with pytest.raises(RuntimeError, match="drained"):
+        J.stream_tumbling_sums(spark, source, run, size_ms=10_000)
+
+
+def test_a_table_in_part_files_is_read_like_one_file(spark, scratch_dir):
+    for index, batch in enumerate(BATCHES):
+        land(os.path.join(scratch_dir, "topic_records.parquet"), index, batch)
+    got = jobs.totals_to_map(spark, scratch_dir)
+    expected = batch_messages(spark, BATCHES).groupBy("id").sum("quantity")
+    assert sorted(got.collect()) == sorted(expected.collect())
+    assert jobs.stream_filter_relay(spark, scratch_dir).count() == 0  # nothing is above 500
+    assert jobs.stream_dropped_late_rows(spark, scratch_dir).count() == 0
+
+
+def test_jobs_without_any_message_give_no_rows(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "in")
+    land(source, 0, [("t", 0, 1, T0, 0, None, "not json")])  # made up for the test
+    for job in (J.ingest_validated_messages, J.totals_to_map, J.stream_window_sums_to_map, J.stream_running_totals):
+        assert job(spark, source, new_run(spark, "test_empty")).count() == 0
