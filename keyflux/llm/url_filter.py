@@ -109,7 +109,7 @@ def count_words(texts: DataFrame, text: str) -> DataFrame:
 def host_words(hosts: DataFrame, counts: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Columns `host` and `words` for each distinct host. Words of `extra` are counted once more each."""
     more = hosts.sparkSession.createDataFrame([(w, 1) for name in extra for w in name.split()], "word string, n long")
-    counts = counts.union(more).groupBy("word").agg(F.sum("n").alias("n"))
+    counts = materialize(counts.union(more).groupBy("word").agg(F.sum("n").alias("n")))
     total = counts.agg(F.sum("n")).first()[0] or 1
     distinct = hosts.select("host").distinct()
     starts = F.sequence(F.lit(1), F.length("host"))
