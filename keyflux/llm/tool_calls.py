@@ -117,4 +117,5 @@ def link(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
         found.alias("problem"),
         F.to_json(message).alias("message"),
     )
-    return rows.orderBy("conversation", F.asc_nulls_last("step"), "turn", "place", "call_id")
+    # Sorting reads its input twice, first for a sample of the keys.
+    return materialize(rows).orderBy("conversation", F.asc_nulls_last("step"), "turn", "place", "call_id")
