@@ -6,12 +6,17 @@ the report as a DataFrame; defaults are the feed jobs' intervals.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyflux.operators import sessions as S
 from keyflux.operators import totals as T
 from keyflux.operators import windows as W
-from keyflux.plans.common import DECODED_RECORDS_SQL, messages, ts_from_ms_sql
+from keyflux.plans.common import DECODED_RECORDS_SQL, day_sql, messages, ts_from_ms_sql
+from keyflux.session import materialize
 
 POSITIONED = ["topic", "src_partition", "src_offset", "pos", "id", "ts", "quantity"]
 
@@ -60,6 +65,30 @@ def session_windows(spark: SparkSession, root: str, gap_ms: int = 5) -> DataFram
     return S.session_windows(messages(spark, root), gap_ms=gap_ms)
 
 
+def session_length_distribution(
+    spark: SparkSession, root: str, gaps: Sequence[int] = (5, 10_000, 30_000)
+) -> DataFrame:
+    """Per session gap and day, quantiles of session length and of messages per session.
+
+    Shows how long state is held for each gap, to size the gap and the state retention of
+    session jobs. A quantile is a value that occurs; a session counts on the day it starts.
+    """
+    decoded = materialize(messages(spark, root))
+    sessions = reduce(
+        DataFrame.union, (S.session_windows(decoded, gap_ms=gap).withColumn("gap_ms", F.lit(gap).cast("long")) for gap in gaps)
+    )
+    length = F.unix_millis("session_end") - F.unix_millis("session_start")
+    rows = sessions.select("gap_ms", F.to_date("session_start").alias("day"), length.alias("length_ms"), "messages")
+    quantiles = [
+        F.expr(f"CAST(percentile_disc({p / 100}) WITHIN GROUP (ORDER BY {name}) AS BIGINT)").alias(f"{name}_p{p}")
+        for name in ("length_ms", "messages")
+        for p in (50, 90, 99)
+    ]
+    tops = [F.max(name).cast("long").alias(f"{name}_max") for name in ("length_ms", "messages")]
+    columns = [*quantiles[:3], tops[0], *quantiles[3:], tops[1]]
+    return rows.groupBy("gap_ms", "day").agg(F.count("*").alias("sessions"), *columns)
+
+
 def session_updates(spark: SparkSession, root: str, gap_ms: int = 5, lateness_ms: int = 5) -> DataFrame:
     """Update, final and closed emissions of the session job."""
     return S.session_updates(messages(spark, root), gap_ms=gap_ms, lateness_ms=lateness_ms)
@@ -150,6 +179,30 @@ SESSION_WINDOWS_SQL = _SESSIONS_SQL + f"""
 SELECT id, session_start, {ts_from_ms_sql('epoch_ms(last_ts) + 5')} AS session_end, messages, total, last_quantity
 FROM sessions"""
 
+SESSION_LENGTH_DISTRIBUTION_SQL = "WITH " + DECODED_RECORDS_SQL + f"""
+, spaced AS (
+  SELECT gap_ms, id, epoch_ms(ts) AS ms,
+         epoch_ms(ts) - lag(epoch_ms(ts)) OVER (PARTITION BY gap_ms, id ORDER BY ts) AS silence
+  FROM messages, (SELECT unnest([5, 10000, 30000]) AS gap_ms)
+), numbered AS (
+  SELECT *, sum(CASE WHEN silence <= gap_ms THEN 0 ELSE 1 END)
+            OVER (PARTITION BY gap_ms, id ORDER BY ms, silence DESC NULLS FIRST ROWS UNBOUNDED PRECEDING) AS session
+  FROM spaced
+), sessions AS (
+  SELECT gap_ms, {day_sql(ts_from_ms_sql('min(ms)'))} AS day, max(ms) + gap_ms - min(ms) AS length_ms, count(*) AS messages
+  FROM numbered GROUP BY gap_ms, id, session
+), ranked AS (
+  SELECT *, cume_dist() OVER (PARTITION BY gap_ms, day ORDER BY length_ms) AS l,
+         cume_dist() OVER (PARTITION BY gap_ms, day ORDER BY messages) AS m
+  FROM sessions
+)
+SELECT CAST(gap_ms AS BIGINT) AS gap_ms, day, count(*) AS sessions,
+       min(length_ms) FILTER (l >= 0.5) AS length_ms_p50, min(length_ms) FILTER (l >= 0.9) AS length_ms_p90,
+       min(length_ms) FILTER (l >= 0.99) AS length_ms_p99, max(length_ms) AS length_ms_max,
+       min(messages) FILTER (m >= 0.5) AS messages_p50, min(messages) FILTER (m >= 0.9) AS messages_p90,
+       min(messages) FILTER (m >= 0.99) AS messages_p99, max(messages) AS messages_max
+FROM ranked GROUP BY gap_ms, day"""
+
 SESSION_UPDATES_SQL = _SESSIONS_SQL + f"""
 , emitted AS (
   SELECT m.id, s.session_start, 'update' AS kind, m.ts AS emitted_at, m.quantity AS value,
