@@ -1,76 +1,82 @@
-"""Skew-safe ordered scans per key: running sums and maxima, previous and next values.
+"""Ordered scans per key that no hot key can overload: running sums and maxima, previous and next values.
 
 A plain `Window.partitionBy(key)` puts every row of a key into one task; on a
 feed where one key holds a third of the rows that task holds a third of the
-data. Here each key is split into buckets that follow its order (time buckets,
-or offset ranges), and the scan runs in two levels:
+data. Here the keys with more rows than a task should hold are cut into pieces
+along their order, at places taken from a small sample, so a piece has about
+`PIECE_ROWS` rows however the rows lie in time. The scan then runs in two levels:
 
-1. Inside each (key, bucket): a windowed running aggregate, sorted locally.
-2. Per key, over the small per-bucket summary: what all earlier buckets
-   contribute (their sum, their maximum, the last value before the bucket and
-   the first value after it).
+1. Inside each (key, piece): a windowed running aggregate, sorted locally.
+2. Per key with pieces, over one summary row for each piece: what all earlier
+   pieces contribute (their sum, their maximum, the last value before the piece
+   and the first value after it).
 
-The summary is joined back on (key, bucket). The scanned rows are already hash
-partitioned on those columns, so only the summary moves (or is broadcast by
-adaptive execution once its measured size is small). The big input is shuffled
-once, and no task holds more than one bucket of one key.
-
-The bucket expression must be non-decreasing along `order` within a key.
+The input is written once and shuffled once. What is broadcast is one row for
+each `PIECE_ROWS` rows of input at most: 500,000 rows for 10^12.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflux.session import materialize as write_once
-
-BUCKET = "_bucket"
-HOUR_MS = 3_600_000
-# Session setting for the default bucket width, in milliseconds. Size it so one
-# hot key's rows in one bucket fit a task (for example minutes on a feed where
-# a key carries billions of rows per hour); results do not depend on it.
-BUCKET_MS_CONF = "keyflux.keyedScan.bucketMs"
-
-
-def default_bucket_ms() -> int:
-    spark = SparkSession.getActiveSession()
-    value = spark.conf.get(BUCKET_MS_CONF, None) if spark is not None else None
-    return int(value) if value else HOUR_MS
+from keyflux.session import materialize
 
+# The piece of its key that a row lies in; null for keys that fit a task whole.
+PIECE = "_piece"
+PIECE_ROWS = 2_000_000
+# Session setting for the rows of a piece. Results do not depend on it.
+PIECE_ROWS_CONF = "keyflux.keyedScan.pieceRows"
+SAMPLES = 20  # sampled rows for each cut
 
-def time_bucket(ts: str | Column, bucket_ms: int | None = None) -> Column:
-    """Epoch-aligned time bucket of a timestamp column (width from the session by default)."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_millis(c) / F.lit(bucket_ms or default_bucket_ms()))
 
-
-def range_bucket(value: str | Column, width: int) -> Column:
-    """Fixed-width range bucket of an integer column, such as an offset."""
-    c = F.col(value) if isinstance(value, str) else value
-    return F.floor(c / F.lit(width))
+def _columns(names: Sequence[str | Column]) -> list[Column]:
+    return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
-def _cols(names: Sequence[str | Column]) -> list[Column]:
-    return [F.col(n) if isinstance(n, str) else n for n in names]
+def _with_small(df: DataFrame, small: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join with a small table in which null keys match null keys."""
+    renamed = small.withColumnsRenamed({c: f"_on_{c}" for c in on})
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_on_{c}")) for c in on])
+    return df.join(F.broadcast(renamed), same, "left").drop(*[f"_on_{c}" for c in on])
+
+
+def cut_hot_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Write `df` once and add `PIECE`, which never falls along a key's order."""
+    df = materialize(df)
+    rows = int(df.sparkSession.conf.get(PIECE_ROWS_CONF, str(PIECE_ROWS)))
+    if df.count() <= rows:
+        return df.withColumn(PIECE, F.lit(None).cast("int"))
+    rate = min(1.0, SAMPLES / rows)
+    place = F.struct(*_columns(order))
+    along = Window.partitionBy(*keys).orderBy("_at")
+    sample = df.sample(rate, seed=1).select(*keys, place.alias("_at")).withColumn("_n", F.row_number().over(along))
+    cuts = sample.where(F.col("_n") % round(rate * rows) == 0).groupBy(*keys)
+    marked = _with_small(df, materialize(cuts.agg(F.sort_array(F.collect_list("_at")).alias("_cuts"))), keys)
+    # The number of cuts at or before the row, by binary search.
+    steps = F.array(*[F.lit(1 << bit) for bit in range(24, -1, -1)])
+    passed = F.aggregate(
+        steps, F.lit(0), lambda n, more: F.when(F.get("_cuts", n + more - 1) <= place, n + more).otherwise(n)
+    )
+    return marked.withColumn(PIECE, F.when(F.col("_cuts").isNotNull(), passed)).drop("_cuts")
 
 
 def keyed_scan(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
-    bucket: Column | None,
     sums: Mapping[str, Column] | None = None,
     maxes: Mapping[str, Column] | None = None,
     maxes_before: Mapping[str, Column] | None = None,
     prev: Mapping[str, Column] | None = None,
     nxt: Mapping[str, Column] | None = None,
-    keep_bucket: bool = False,
-    materialize: bool = True,
+    keep_pieces: bool = False,
 ) -> DataFrame:
-    """Add per-key ordered scan columns to `df`.
+    """Add per-key ordered scan columns to `df`. Rows with null keys form a key of their own.
 
     sums:  name -> expression; inclusive running sum in `order`.
     maxes: name -> expression; inclusive running maximum in `order`.
@@ -78,103 +84,56 @@ def keyed_scan(
     prev:  name -> expression; its value on the key's previous row (null on the first).
     nxt:   name -> expression; its value on the key's next row (null on the last).
 
-    `order` must order each key's rows totally. With `bucket=None` the frame's
-    existing bucket column (left by an earlier scan with `keep_bucket=True`) is
-    reused, so chained scans split keys the same way.
-
-    With `materialize` (the default) the input is checkpointed once, so its own
-    lineage (decoding, deduplication) runs once rather than once per branch;
-    the input is then shuffled once, for the local scan, while the bucket
-    summary moves only partial aggregates.
+    `order` must order each key's rows totally, ascending with nulls first. A frame that
+    has its `PIECE` column from an earlier scan with `keep_pieces` is neither written nor
+    shuffled again; the new order must then agree with the earlier one.
     """
     sums, maxes, prev, nxt = dict(sums or {}), dict(maxes or {}), dict(prev or {}), dict(nxt or {})
-    before_maxes = dict(maxes_before or {})
-    keys = list(keys)
-    part = [*keys, BUCKET]
-    base_cols = [c for c in df.columns if c != BUCKET]
-    d = df if bucket is None else df.withColumn(BUCKET, bucket)
-
-    # Inputs of each scan, evaluated once per row.
-    inputs = {}
-    for kind, specs in (("s", sums), ("m", maxes), ("x", before_maxes), ("p", prev), ("n", nxt)):
-        for name, expr in specs.items():
-            inputs[f"_in_{kind}_{name}"] = expr
-    d = d.select(*base_cols, BUCKET, *[e.alias(n) for n, e in inputs.items()])
-    if materialize:
-        d = write_once(d)
-
-    w = Window.partitionBy(*part).orderBy(*_cols(order))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    local = [F.col(c) for c in [*base_cols, BUCKET]]
-    for name in sums:
-        local.append(F.sum(F.col(f"_in_s_{name}")).over(running).alias(f"_loc_s_{name}"))
-    for name in maxes:
-        local.append(F.max(F.col(f"_in_m_{name}")).over(running).alias(f"_loc_m_{name}"))
-    for name in before_maxes:
-        local.append(F.max(F.col(f"_in_x_{name}")).over(earlier).alias(f"_loc_x_{name}"))
-    for name in prev:
-        local.append(F.lag(F.col(f"_in_p_{name}")).over(w).alias(f"_loc_p_{name}"))
-    for name in nxt:
-        local.append(F.lead(F.col(f"_in_n_{name}")).over(w).alias(f"_loc_n_{name}"))
+    maxes_before = dict(maxes_before or {})
+    keys, order = list(keys), _columns(order)
+    if PIECE not in df.columns:
+        df = cut_hot_keys(df, keys, order)
+    out = [F.col(c) for c in df.columns if keep_pieces or c != PIECE]
+
+    within = Window.partitionBy(*keys, PIECE).orderBy(*order)
+    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = within.rowsBetween(Window.unboundedPreceding, -1)
+    pieces = Window.partitionBy(*keys).orderBy(PIECE)
+    before = pieces.rowsBetween(Window.unboundedPreceding, -1)
+    place = F.struct(*order)
+
+    # Of each new column: its value inside the piece, the piece's summary, and what other pieces add.
+    local, summary, carried = {}, {}, {}
+    for name, x in sums.items():
+        local[name], summary[name], carried[name] = F.sum(x).over(running), F.sum(x), F.sum(name).over(before)
+    for name, x in maxes.items():
+        local[name], summary[name], carried[name] = F.max(x).over(running), F.max(x), F.max(name).over(before)
+    for name, x in maxes_before.items():
+        local[name], summary[name], carried[name] = F.max(x).over(earlier), F.max(x), F.max(name).over(before)
+    for name, x in prev.items():
+        local[name], summary[name], carried[name] = F.lag(x).over(within), F.max_by(x, place), F.lag(name).over(pieces)
+    for name, x in nxt.items():
+        local[name], summary[name], carried[name] = F.lead(x).over(within), F.min_by(x, place), F.lead(name).over(pieces)
+
+    edges = {}
     if prev:
-        local.append(F.lag(F.lit(True)).over(w).isNull().alias("_first_in_bucket"))
+        edges["_first"] = F.lag(F.lit(True)).over(within).isNull()
     if nxt:
-        local.append(F.lead(F.lit(True)).over(w).isNull().alias("_last_in_bucket"))
-    # Keep the scan inputs so the bucket summary below reads the scanned rows,
-    # which are already clustered on (key, bucket): no second shuffle of the input.
-    local += [F.col(n) for n in inputs]
-    scanned = d.select(*local)
-
-    order_struct = F.struct(*_cols(order))
-    aggs = []
-    for name in sums:
-        aggs.append(F.sum(F.col(f"_in_s_{name}")).alias(f"_b_s_{name}"))
-    for name in maxes:
-        aggs.append(F.max(F.col(f"_in_m_{name}")).alias(f"_b_m_{name}"))
-    for name in before_maxes:
-        aggs.append(F.max(F.col(f"_in_x_{name}")).alias(f"_b_x_{name}"))
-    for name in prev:
-        aggs.append(F.max_by(F.col(f"_in_p_{name}"), order_struct).alias(f"_b_p_{name}"))
-    for name in nxt:
-        aggs.append(F.min_by(F.col(f"_in_n_{name}"), order_struct).alias(f"_b_n_{name}"))
-    summary = scanned.groupBy(*part).agg(*aggs)
-
-    wk = Window.partitionBy(*keys).orderBy(BUCKET)
-    before = wk.rowsBetween(Window.unboundedPreceding, -1)
-    carried = [F.col(c) for c in part]
-    for name in sums:
-        carried.append(F.sum(F.col(f"_b_s_{name}")).over(before).alias(f"_off_s_{name}"))
-    for name in maxes:
-        carried.append(F.max(F.col(f"_b_m_{name}")).over(before).alias(f"_off_m_{name}"))
-    for name in before_maxes:
-        carried.append(F.max(F.col(f"_b_x_{name}")).over(before).alias(f"_off_x_{name}"))
-    for name in prev:
-        carried.append(F.lag(F.col(f"_b_p_{name}")).over(wk).alias(f"_off_p_{name}"))
-    for name in nxt:
-        carried.append(F.lead(F.col(f"_b_n_{name}")).over(wk).alias(f"_off_n_{name}"))
-    carried_df = summary.select(*carried)
-
-    joined = scanned.join(carried_df, on=part, how="inner")
-    out = [F.col(c) for c in base_cols]
-    for name in sums:
-        out.append((F.col(f"_loc_s_{name}") + F.coalesce(F.col(f"_off_s_{name}"), F.lit(0))).alias(name))
-    for name in maxes:
-        out.append(F.greatest(F.col(f"_loc_m_{name}"), F.col(f"_off_m_{name}")).alias(name))
-    for name in before_maxes:
-        out.append(F.greatest(F.col(f"_loc_x_{name}"), F.col(f"_off_x_{name}")).alias(name))
-    for name in prev:
-        out.append(
-            F.when(F.col("_first_in_bucket"), F.col(f"_off_p_{name}"))
-            .otherwise(F.col(f"_loc_p_{name}"))
-            .alias(name)
-        )
-    for name in nxt:
-        out.append(
-            F.when(F.col("_last_in_bucket"), F.col(f"_off_n_{name}"))
-            .otherwise(F.col(f"_loc_n_{name}"))
-            .alias(name)
-        )
-    if keep_bucket:
-        out.append(F.col(BUCKET))
+        edges["_last"] = F.lead(F.lit(True)).over(within).isNull()
+    scanned = df.select("*", *[c.alias(f"_in_{n}") for n, c in local.items()], *[c.alias(n) for n, c in edges.items()])
+    summaries = df.where(F.col(PIECE).isNotNull()).groupBy(*keys, PIECE).agg(*[c.alias(n) for n, c in summary.items()])
+    others = summaries.select(*keys, PIECE, *[c.alias(f"_by_{n}") for n, c in carried.items()])
+    joined = _with_small(scanned, others, [*keys, PIECE])
+
+    for name in local:
+        inside, outside = F.col(f"_in_{name}"), F.col(f"_by_{name}")
+        if name in sums:
+            value = F.when(outside.isNull(), inside).otherwise(outside + F.coalesce(inside, F.lit(0)))
+        elif name in prev:
+            value = F.when(F.col("_first"), outside).otherwise(inside)
+        elif name in nxt:
+            value = F.when(F.col("_last"), outside).otherwise(inside)
+        else:
+            value = F.greatest(inside, outside)
+        out.append(value.alias(name))
     return joined.select(*out)

@@ -6,8 +6,8 @@ session of `gap_ms` that the row opens, its last instant is `ts + gap - 1 ms`;
 the row is on time while that instant is past `wm`, late (but kept) within a
 further `lateness_ms`, and dropped beyond it.
 
-The running maximum is a two-level scan over arrival-order buckets, so one hot
-partition is still spread over many tasks.
+The running maximum is a `keyed_scan`, so one hot partition is still spread over
+many tasks.
 """
 
 from __future__ import annotations
@@ -35,7 +35,6 @@ def label_late_rows(
     df: DataFrame,
     partition_cols: Sequence[str],
     arrival_order: Sequence[str | Column],
-    arrival_bucket: Column,
     ts: str = "ts",
     gap_ms: int = 5,
     lateness_ms: int = 5,
@@ -45,7 +44,6 @@ def label_late_rows(
         df,
         list(partition_cols),
         list(arrival_order),
-        arrival_bucket,
         maxes_before={"_wm_ms": F.unix_millis(F.col(ts))},
     )
     return scanned.withColumn("wm", F.timestamp_millis(F.col("_wm_ms"))).withColumn(

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflux.operators.keyed_scan import keyed_scan, time_bucket
+from keyflux.operators.keyed_scan import keyed_scan
 
 START, END = "START", "END"
 FOUR_HOURS_MS = 4 * 3_600_000
@@ -25,7 +25,7 @@ def _pairable(df: DataFrame, key: str, marker: str):
 
 
 def _scan_pairs(
-    df: DataFrame, key: str, marker: str, ts: str, order: Sequence[str], bucket_ms: int, with_next: bool
+    df: DataFrame, key: str, marker: str, ts: str, order: Sequence[str], with_next: bool
 ) -> DataFrame:
     rows = df.where(_pairable(df, key, marker))
     nxt = {"_next_marker": F.col(marker), "_next_ts": F.col(ts)} if with_next else None
@@ -33,7 +33,6 @@ def _scan_pairs(
         rows,
         [key],
         list(order),
-        time_bucket(ts, bucket_ms),
         prev={"_prev_marker": F.col(marker), "_prev_ts": F.col(ts)},
         nxt=nxt,
     )
@@ -50,14 +49,13 @@ def start_end_durations(
     ts: str = "ts",
     seq: str = "seq",
     timeout_ms: int = FOUR_HOURS_MS,
-    bucket_ms: int | None = None,
     order: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per emitting END: key, start_ts, end_ts, duration_ms.
 
     `order` defaults to (ts, seq); it must start with the time column.
     """
-    scanned = _scan_pairs(df, key, marker, ts, order or [ts, seq], bucket_ms, with_next=False)
+    scanned = _scan_pairs(df, key, marker, ts, order or [ts, seq], with_next=False)
     emits = (
         (F.col(marker) == END)
         & (F.col("_prev_marker") == START)
@@ -78,7 +76,6 @@ def marker_pairing_audit(
     ts: str = "ts",
     seq: str = "seq",
     timeout_ms: int = FOUR_HOURS_MS,
-    bucket_ms: int | None = None,
     order: Sequence[str] | None = None,
 ) -> DataFrame:
     """Label every row: matched, replaced, expired, unmatched or ignored.
@@ -88,7 +85,7 @@ def marker_pairing_audit(
     An END is matched when it emits a duration, else unmatched. Every other row
     is ignored.
     """
-    scanned = _scan_pairs(df, key, marker, ts, order or [ts, seq], bucket_ms, with_next=True)
+    scanned = _scan_pairs(df, key, marker, ts, order or [ts, seq], with_next=True)
     within_next = _elapsed(ts, "_next_ts") <= F.lit(timeout_ms)
     within_prev = _elapsed("_prev_ts", ts) <= F.lit(timeout_ms)
     status = (

@@ -8,16 +8,17 @@ greater offset); after a reset it can be lower than earlier commits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflux.operators.joins import broadcast_if_small
-from keyflux.operators.keyed_scan import keyed_scan, range_bucket
+from keyflux.functions import payload as P
+from keyflux.operators.keyed_scan import keyed_scan
 
 COMMIT_KEY = ["group_id", "topic", "src_partition"]
 PARTITION = ["topic", "src_partition"]
-# Offsets per scan bucket in a topic partition.
-OFFSET_BUCKET = 1_000_000
+COMMIT_ORDER = ["commit_ts", "committed_offset"]
+# Offsets in a block; ranges of offsets are joined to records block by block.
+OFFSET_BLOCK = 1_000_000
 
 
 def distinct_commits(offsets: DataFrame) -> DataFrame:
@@ -25,16 +26,11 @@ def distinct_commits(offsets: DataFrame) -> DataFrame:
     return offsets.dropDuplicates([*COMMIT_KEY, "commit_ts", "committed_offset"])
 
 
-def _commit_window():
-    # A partition's commit history is metadata-sized (one row per commit), so
-    # an unbucketed window per partition is bounded by the commit rate.
-    return Window.partitionBy(*COMMIT_KEY).orderBy("commit_ts", "committed_offset")
-
-
 def offset_resets(offsets: DataFrame) -> DataFrame:
     """Commits whose offset is below the previous commit's: how far the group rewound."""
-    w = _commit_window()
-    commits = distinct_commits(offsets).withColumn("previous_offset", F.lag("committed_offset").over(w))
+    commits = keyed_scan(
+        distinct_commits(offsets), COMMIT_KEY, COMMIT_ORDER, prev={"previous_offset": F.col("committed_offset")}
+    )
     return commits.where(F.col("committed_offset") < F.col("previous_offset")).select(
         *COMMIT_KEY,
         "commit_ts",
@@ -46,17 +42,20 @@ def offset_resets(offsets: DataFrame) -> DataFrame:
 
 def commit_gaps(offsets: DataFrame, max_gap_ms: int = 2 * 3_600_000) -> DataFrame:
     """Consecutive commits of a partition more than `max_gap_ms` apart."""
-    w = _commit_window()
-    commits = distinct_commits(offsets).select(
+    commits = keyed_scan(
+        distinct_commits(offsets),
+        COMMIT_KEY,
+        COMMIT_ORDER,
+        nxt={"gap_end": F.col("commit_ts"), "offset_after": F.col("committed_offset")},
+    )
+    gap_ms = F.unix_millis("gap_end") - F.unix_millis("commit_ts")
+    return commits.where(gap_ms > F.lit(max_gap_ms)).select(
         *COMMIT_KEY,
         F.col("commit_ts").alias("gap_start"),
+        "gap_end",
+        gap_ms.alias("gap_ms"),
         F.col("committed_offset").alias("offset_before"),
-        F.lead("commit_ts").over(w).alias("gap_end"),
-        F.lead("committed_offset").over(w).alias("offset_after"),
-    )
-    gap_ms = F.unix_millis("gap_end") - F.unix_millis("gap_start")
-    return commits.where(gap_ms > F.lit(max_gap_ms)).select(
-        *COMMIT_KEY, "gap_start", "gap_end", gap_ms.alias("gap_ms"), "offset_before", "offset_after"
+        "offset_after",
     )
 
 
@@ -72,78 +71,128 @@ def latest_commits(offsets: DataFrame) -> DataFrame:
     )
 
 
+def records_in_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each record with every range of `ranges` (`PARTITION`, `range_start`, `range_end`, end exclusive) that holds it.
+
+    Ranges are cut at multiples of `OFFSET_BLOCK`, so the join key holds a block of offsets and a
+    busy partition is spread over as many tasks as it has blocks.
+    """
+    first, last = (F.floor(F.col(c) / OFFSET_BLOCK) for c in ("range_start", "range_end"))
+    blocks = ranges.where("range_start < range_end").withColumn("_block", F.explode(F.sequence(first, last)))
+    placed = records.withColumn("_block", F.floor(F.col("src_offset") / OFFSET_BLOCK))
+    inside = (F.col("src_offset") >= F.col("range_start")) & (F.col("src_offset") < F.col("range_end"))
+    return placed.join(blocks, [*PARTITION, "_block"]).where(inside).drop("_block")
+
+
 def partition_lag(offsets: DataFrame, records: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """Per group and partition: latest commit, log end and records not yet read.
 
     `records` must hold one row per distinct record; the log end is taken from
     `landed` (the raw records, copies included, when given), since a repeated
-    offset cannot change a maximum and needs no deduplication. The commits side is
-    metadata-sized and broadcast after a size check, so the records are never
-    shuffled by partition (a hot partition stays spread over tasks); each task
-    counts its pending records and the counts merge in a small aggregate.
+    offset cannot change a maximum and needs no deduplication.
     """
-    latest = latest_commits(offsets)
     ends = (records if landed is None else landed).groupBy(*PARTITION).agg((F.max("src_offset") + 1).alias("log_end"))
-    small = broadcast_if_small(latest.select(*COMMIT_KEY, "committed_offset"))
+    latest = latest_commits(offsets).join(ends, PARTITION, "left")
+    unread = latest.select(*COMMIT_KEY, F.col("committed_offset").alias("range_start"), F.col("log_end").alias("range_end"))
     behind = (
-        records.select(*PARTITION, "src_offset")
-        .join(small, PARTITION)
-        .where(F.col("src_offset") >= F.col("committed_offset"))
+        records_in_ranges(records.select(*PARTITION, "src_offset"), unread)
         .groupBy(*COMMIT_KEY)
         .agg(F.count(F.lit(1)).alias("behind"))
     )
-    return (
-        latest.join(ends, PARTITION, "left")
-        .join(behind, COMMIT_KEY, "left")
-        .select(
-            *COMMIT_KEY,
-            "committed_offset",
-            "commit_ts",
-            "log_end",
-            F.coalesce(F.col("behind"), F.lit(0).cast("long")).alias("behind"),
-        )
+    return latest.join(behind, COMMIT_KEY, "left").select(
+        *COMMIT_KEY,
+        "committed_offset",
+        "commit_ts",
+        "log_end",
+        F.coalesce(F.col("behind"), F.lit(0).cast("long")).alias("behind"),
     )
 
 
 def pending_records(records: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
-    """Records a group has not processed: at or after its latest commit, or in a partition it never committed."""
+    """Records a group has not processed: at or after its latest commit, or in a partition it never committed.
+
+    What is broadcast is one row for each topic partition that the group reads.
+    """
     latest = latest_commits(offsets.where(F.col("group_id") == group)).select(*PARTITION, "committed_offset")
-    joined = records.join(broadcast_if_small(latest), PARTITION, "left")
+    joined = records.join(F.broadcast(latest), PARTITION, "left")
     pending = F.col("committed_offset").isNull() | (F.col("src_offset") >= F.col("committed_offset"))
     return joined.where(pending).drop("committed_offset")
 
 
-def reprocessed_after_reset(resets: DataFrame, record_status: DataFrame) -> DataFrame:
+def reprocessed_after_reset(resets: DataFrame, records: DataFrame) -> DataFrame:
     """Per reset: distinct records (and their messages) in [committed_offset, previous_offset).
 
-    Resets are few; they are broadcast after a size check and matched to
-    records by partition and offset range. Each task pre-aggregates its matches.
+    `records` must hold one row per distinct record. Only those in a range are decoded.
     """
     keys = [*COMMIT_KEY, "commit_ts", "committed_offset"]
-    small = broadcast_if_small(resets.select(*keys, "previous_offset"))
-    matched = (
-        record_status.select(*PARTITION, "src_offset", "messages")
-        .join(small, PARTITION)
-        .where((F.col("src_offset") >= F.col("committed_offset")) & (F.col("src_offset") < F.col("previous_offset")))
+    again = resets.select(*keys, F.col("committed_offset").alias("range_start"), F.col("previous_offset").alias("range_end"))
+    elements = P.payload_elements(F.col("value"))
+    messages = F.when(P.rejection_reason(F.col("value"), elements).isNull(), F.size(elements)).otherwise(0)
+    counted = (
+        records_in_ranges(records.select(*PARTITION, "src_offset", "value"), again)
         .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("records"), F.sum("messages").alias("messages"))
+        .agg(F.count(F.lit(1)).alias("records"), F.sum(messages.cast("long")).alias("messages"))
+    )
+    return resets.select(*keys).join(counted, keys, "left").fillna(0, ["records", "messages"])
+
+
+def commit_lag_timeline(offsets: DataFrame, records: DataFrame) -> DataFrame:
+    """For every commit, how many records were landed but not read then (`behind`).
+
+    `behind_before` counts the same at the same time from the previous commit's offset: what had
+    piled up until this commit. A record has arrived at the greatest ts at its own or any smaller
+    offset of its partition, so arrived records are the first ones of a partition. Both counts
+    are therefore differences of two running counts: of records arrived by the commit's time, and
+    of records below an offset. `records` must hold one row per distinct record.
+    """
+    landed = keyed_scan(
+        records.select(*PARTITION, "src_offset", "ts"), PARTITION, ["src_offset"], maxes={"arrived": F.col("ts")}
+    )
+    commits = keyed_scan(
+        distinct_commits(offsets).select(*COMMIT_KEY, *COMMIT_ORDER),
+        COMMIT_KEY,
+        COMMIT_ORDER,
+        prev={"_previous": F.col("committed_offset")},
     )
-    return resets.select(*keys).join(matched, keys, "left").select(
-        *keys,
-        F.coalesce(F.col("records"), F.lit(0).cast("long")).alias("records"),
-        F.coalesce(F.col("messages"), F.lit(0).cast("long")).alias("messages"),
+
+    def count_before(points: DataFrame, at: str, of: str, inclusive: bool, name: str) -> DataFrame:
+        """Add to `points` the number of records of their partition whose `of` is below (or at) their `at`."""
+        nothing = F.lit(None).cast(points.select(F.struct("*").alias("p")).schema["p"].dataType)
+        both = landed.select(*PARTITION, F.col(of).alias("_at"), nothing.alias("_point")).union(
+            points.select(*PARTITION, F.col(at), F.struct("*"))
+        )
+        # At equal places, records come first if they count.
+        rank = F.when(F.col("_point").isNull() == F.lit(inclusive), 0).otherwise(1)
+        counted = keyed_scan(
+            both.withColumn("_rank", rank),
+            PARTITION,
+            ["_at", "_rank"],
+            sums={name: F.col("_point").isNull().cast("long")},
+        )
+        return counted.where("_point IS NOT NULL").select("_point.*", name)
+
+    points = count_before(commits, "commit_ts", "arrived", True, "_arrived")
+    points = count_before(points, "committed_offset", "src_offset", False, "_read")
+    points = count_before(points, "_previous", "src_offset", False, "_read_before")
+
+    def left(read: str) -> Column:
+        return F.greatest(F.col("_arrived") - F.col(read), F.lit(0))
+
+    return points.select(
+        *COMMIT_KEY,
+        *COMMIT_ORDER,
+        left("_read").alias("behind"),
+        F.when(F.col("_previous").isNotNull(), left("_read_before")).alias("behind_before"),
     )
 
 
-def offset_gaps(records: DataFrame, bucket_width: int = OFFSET_BUCKET) -> DataFrame:
+def offset_gaps(records: DataFrame) -> DataFrame:
     """Every maximal run of absent offsets between a partition's first and last offset.
 
     `records` must hold one row per distinct (topic, src_partition, src_offset).
     """
     offs = records.select(*PARTITION, "src_offset")
-    scanned = keyed_scan(
-        offs, PARTITION, ["src_offset"], range_bucket("src_offset", bucket_width), nxt={"_next": F.col("src_offset")}
-    )
+    scanned = keyed_scan(offs, PARTITION, ["src_offset"], nxt={"_next": F.col("src_offset")})
     return scanned.where(F.col("_next") - F.col("src_offset") > 1).select(
         *PARTITION,
         (F.col("src_offset") + 1).alias("gap_start"),

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflux.operators.keyed_scan import keyed_scan, time_bucket
+from keyflux.operators.keyed_scan import PIECE, keyed_scan
 from keyflux.operators.messages import MESSAGE_ORDER
 
 # Events that end a playback session, matched exactly.
@@ -38,33 +38,33 @@ def number_gap_sessions(
     key: str,
     gap_ms: int,
     order: Sequence[str],
-    bucket_ms: int | None = None,
     ends_session: Column | None = None,
+    keep_pieces: bool = False,
 ) -> DataFrame:
-    """Add `_session`, the row's session number within its key, and `_session_start`.
+    """Add `_session`, the row's session number within its key, `_session_start`, and `_ends`, true on its last row.
 
     A new session starts at a key's first row, when the row is more than
     `gap_ms` after the previous one, or (if `ends_session` is given) right after
     a row for which it is true.
     """
     ts = order[0]
-    prev = {"_prev_ts": F.col(ts)}
-    if ends_session is not None:
-        prev["_prev_ends"] = ends_session
-    first = keyed_scan(df, [key], list(order), time_bucket(ts, bucket_ms), prev=prev, keep_bucket=True)
-    starts = F.col("_prev_ts").isNull() | (_ms(ts) - _ms("_prev_ts") > F.lit(gap_ms))
-    if ends_session is not None:
-        starts = starts | F.coalesce(F.col("_prev_ends"), F.lit(False))
+    ended = F.lit(False) if ends_session is None else F.coalesce(ends_session, F.lit(False))
+    near = keyed_scan(
+        df, [key], order, prev={"_prev_ts": F.col(ts), "_prev_ended": ended}, nxt={"_next_ts": F.col(ts)}, keep_pieces=True
+    )
+    starts = F.col("_prev_ts").isNull() | F.col("_prev_ended") | (_ms(ts) - _ms("_prev_ts") > F.lit(gap_ms))
     numbered = keyed_scan(
-        first,
+        near,
         [key],
-        list(order),
-        None,
+        order,
         sums={"_session": F.when(starts, 1).otherwise(0).cast("long")},
         maxes={"_start_ms": F.when(starts, _ms(ts))},
+        keep_pieces=keep_pieces,
     )
-    return numbered.withColumn("_session_start", F.timestamp_millis(F.col("_start_ms"))).drop(
-        "_prev_ts", "_prev_ends", "_start_ms"
+    return (
+        numbered.withColumn("_session_start", F.timestamp_millis(F.col("_start_ms")))
+        .withColumn("_ends", F.col("_next_ts").isNull() | ended | (_ms("_next_ts") - _ms(ts) > F.lit(gap_ms)))
+        .drop("_prev_ts", "_prev_ended", "_next_ts", "_start_ms")
     )
 
 
@@ -74,7 +74,6 @@ def session_windows(
     value: str = "quantity",
     gap_ms: int = 5,
     order: Sequence[str] = tuple(MESSAGE_ORDER),
-    bucket_ms: int | None = None,
 ) -> DataFrame:
     """Event-time sessions per key: rows join while each step is at most `gap_ms`.
 
@@ -82,7 +81,7 @@ def session_windows(
     messages, total (64-bit sum) and last_quantity (value of the last row).
     """
     ts = order[0]
-    numbered = number_gap_sessions(df, key, gap_ms, order, bucket_ms)
+    numbered = number_gap_sessions(df, key, gap_ms, order)
     order_struct = F.struct(*[F.col(c) for c in order])
     agg = numbered.groupBy(key, "_session").agg(
         F.min(ts).alias("session_start"),
@@ -108,54 +107,40 @@ def session_updates(
     gap_ms: int = 5,
     lateness_ms: int = 5,
     order: Sequence[str] = tuple(MESSAGE_ORDER),
-    bucket_ms: int | None = None,
+    keep_pieces: bool = False,
 ) -> DataFrame:
     """The emissions of a session job.
 
     Per session: an `update` row per message (at its ts, with its value and
     position), a `final` row at session_end - 1 ms with the last value, and a
-    `closed` row `lateness_ms` after that with a null value.
+    `closed` row `lateness_ms` after that with a null value. The last message of
+    a session gives all three. `keep_pieces` leaves the scan's column for
+    `emit_on_change`, which then need not write or shuffle the rows again.
     """
     ts = order[0]
-    numbered = number_gap_sessions(df, key, gap_ms, order, bucket_ms)
-    order_struct = F.struct(*[F.col(c) for c in order])
-    per_session = numbered.groupBy(key, "_session").agg(
-        F.min(ts).alias("session_start"),
-        F.max(ts).alias("_last_ts"),
-        F.max_by(F.col(value), order_struct).alias("_last_value"),
-    )
-    updates = numbered.select(
-        F.col(key),
-        F.col("_session_start").alias("session_start"),
-        F.lit("update").alias("kind"),
-        F.col(ts).alias("emitted_at"),
-        F.col(value).alias("value"),
-        *POSITION_COLUMNS,
-    )
-    final_at = _ms("_last_ts") + F.lit(gap_ms - 1)
-    nulls = [F.lit(None).cast(t).alias(c) for c, t in zip(POSITION_COLUMNS, ["string", "int", "long", "int"])]
-    finals = per_session.select(
-        F.col(key),
-        "session_start",
-        F.lit("final").alias("kind"),
-        F.timestamp_millis(final_at).alias("emitted_at"),
-        F.col("_last_value").alias("value"),
-        *nulls,
-    )
-    closed = per_session.select(
-        F.col(key),
-        "session_start",
-        F.lit("closed").alias("kind"),
-        F.timestamp_millis(final_at + F.lit(lateness_ms)).alias("emitted_at"),
-        F.lit(None).cast("int").alias("value"),
-        *nulls,
-    )
-    return updates.unionByName(finals).unionByName(closed)
+    numbered = number_gap_sessions(df, key, gap_ms, order, keep_pieces=keep_pieces)
 
+    def emission(kind: str, at: Column, with_value: bool, with_position: bool) -> Column:
+        def maybe(column: str, wanted: bool) -> Column:
+            return F.when(F.lit(wanted), F.col(column))
 
-def emit_on_change(
-    updates: DataFrame, key: str = "id", initial: int | None = 0, bucket_ms: int | None = None
-) -> DataFrame:
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            at.alias("emitted_at"),
+            maybe(value, with_value).alias("value"),
+            *[maybe(c, with_position).alias(c) for c in POSITION_COLUMNS],
+        )
+
+    final_ms = _ms(ts) + F.lit(gap_ms - 1)
+    update = emission("update", F.col(ts), True, True)
+    final = emission("final", F.timestamp_millis(final_ms), True, False)
+    closed = emission("closed", F.timestamp_millis(final_ms + F.lit(lateness_ms)), False, False)
+    emitted = F.when(F.col("_ends"), F.array(update, final, closed)).otherwise(F.array(update))
+    pieces = [PIECE] if keep_pieces else []
+    return numbered.select(key, F.col("_session_start").alias("session_start"), *pieces, F.inline(emitted))
+
+
+def emit_on_change(updates: DataFrame, key: str = "id", initial: int | None = 0) -> DataFrame:
     """Pass on an update or final value only when it differs from the key's last emitted one.
 
     Rows are ordered per key by emitted_at, then update before final, then
@@ -167,9 +152,7 @@ def emit_on_change(
         "_kind_rank", F.when(F.col("kind") == "update", 0).otherwise(1)
     )
     order = ["emitted_at", "_kind_rank", *POSITION_COLUMNS]
-    scanned = keyed_scan(
-        rows, [key], order, time_bucket("emitted_at", bucket_ms), prev={"_prev_value": F.col("value")}
-    )
+    scanned = keyed_scan(rows, [key], order, prev={"_prev_value": F.col("value")})
     remembered = F.coalesce(F.col("_prev_value"), F.lit(initial).cast("int"))
     changed = ~F.col("value").eqNullSafe(remembered)
     return scanned.where(changed).select(key, "emitted_at", "kind", "value", *POSITION_COLUMNS)
@@ -182,7 +165,6 @@ def terminated_sessions(
     timeout_ms: int = 5_000,
     end_events: Sequence[str] = PLAYBACK_END_EVENTS,
     order: Sequence[str] = ("ts", "seq"),
-    bucket_ms: int | None = None,
 ) -> DataFrame:
     """Sessions ended by an end event (which belongs to the session it closes) or by inactivity.
 
@@ -191,7 +173,7 @@ def terminated_sessions(
     """
     ts = order[0]
     is_end = F.coalesce(F.col(event).isin(*end_events), F.lit(False))
-    numbered = number_gap_sessions(df, key, timeout_ms, order, bucket_ms, ends_session=is_end)
+    numbered = number_gap_sessions(df, key, timeout_ms, order, ends_session=is_end)
     order_struct = F.struct(*[F.col(c) for c in order])
     agg = numbered.groupBy(key, "_session").agg(
         F.min(ts).alias("session_start"),

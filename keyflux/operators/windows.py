@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflux.operators.keyed_scan import keyed_scan, time_bucket
-
-DAY_MS = 86_400_000
+from keyflux.operators.keyed_scan import keyed_scan
 
 
 def window_start_ms(ts: str, size_ms: int):
@@ -44,14 +42,13 @@ def cumulative_window_sum(
     """Per key and non-empty window, the sum of all the key's values before the window's end.
 
     The windows are first reduced to one row each; the carried sum is a running
-    sum over those rows, bucketed by day so a long-lived hot key is still split.
+    sum over those rows.
     """
     sums = tumbling_sum(df, key, value, size_ms, ts)
     return keyed_scan(
         sums.withColumnRenamed("total", "_window_total"),
         [key],
         ["window_start"],
-        time_bucket("window_start", DAY_MS),
         sums={"total": F.col("_window_total")},
     ).drop("_window_total")
 

@@ -23,8 +23,12 @@ def commit_gaps(spark: SparkSession, root: str, max_gap_ms: int = 2 * 3_600_000)
 def reprocessed_after_reset(spark: SparkSession, root: str) -> DataFrame:
     """Per backward reset: landed records and messages the group reads a second time."""
     resets = O.offset_resets(table(spark, root, "consumer_offsets"))
-    status = M.record_status(records(spark, root), dedupe=False)
-    return O.reprocessed_after_reset(resets, status)
+    return O.reprocessed_after_reset(resets, records(spark, root))
+
+
+def commit_lag_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """At every commit, the records the group had yet to read, and what had piled up since its previous commit."""
+    return O.commit_lag_timeline(table(spark, root, "consumer_offsets"), records(spark, root))
 
 
 def partition_lag(spark: SparkSession, root: str) -> DataFrame:
@@ -93,3 +97,17 @@ RESUME_FROM_COMMITTED_OFFSETS_SQL = "WITH " + DECODED_RECORDS_SQL + ", " + _COMM
   WHERE l.committed_offset IS NULL OR m.src_offset >= l.committed_offset
 )
 SELECT id, count(*) AS messages, CAST(sum(quantity) AS BIGINT) AS total FROM pending GROUP BY id"""
+
+COMMIT_LAG_TIMELINE_SQL = "WITH " + DECODED_RECORDS_SQL + ", " + _COMMITS_SQL + """
+, landed AS (
+  SELECT topic, src_partition, src_offset,
+         max(ts) OVER (PARTITION BY topic, src_partition ORDER BY src_offset) AS arrived
+  FROM records
+)
+SELECT o.group_id, o.topic, o.src_partition, o.commit_ts, o.committed_offset,
+       count(l.src_offset) FILTER (l.src_offset >= o.committed_offset) AS behind,
+       CASE WHEN o.previous_offset IS NOT NULL
+            THEN count(l.src_offset) FILTER (l.src_offset >= o.previous_offset) END AS behind_before
+FROM ordered o LEFT JOIN landed l
+  ON l.topic = o.topic AND l.src_partition = o.src_partition AND l.arrived <= o.commit_ts
+GROUP BY o.group_id, o.topic, o.src_partition, o.commit_ts, o.committed_offset, o.previous_offset"""

@@ -18,7 +18,6 @@ from keyflux.operators import messages as M
 from keyflux.operators import sessions as S
 from keyflux.operators import totals as T
 from keyflux.operators import windows as W
-from keyflux.operators.keyed_scan import time_bucket
 from keyflux.plans.common import table
 
 SIX_HOURS_MS = 6 * 3_600_000
@@ -94,7 +93,6 @@ def events_late_rows(
         msgs,
         ["arrival_partition"],
         ["arrival", "seq", "value"],
-        time_bucket("arrival"),
         gap_ms=gap_ms,
         lateness_ms=lateness_ms,
     )

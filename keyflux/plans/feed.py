@@ -13,7 +13,6 @@ from keyflux.operators import lateness as L
 from keyflux.operators import messages as M
 from keyflux.operators import offsets as O
 from keyflux.operators import windows as W
-from keyflux.operators.keyed_scan import range_bucket
 from keyflux.plans.common import DECODED_RECORDS_SQL, day_sql, messages, records
 
 
@@ -78,7 +77,6 @@ def late_rows(spark: SparkSession, root: str, gap_ms: int = 5, lateness_ms: int
         records(spark, root).select("topic", "src_partition", "src_offset", "ts"),
         ["topic", "src_partition"],
         ["src_offset"],
-        range_bucket("src_offset", O.OFFSET_BUCKET),
         gap_ms=gap_ms,
         lateness_ms=lateness_ms,
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyflux.operators import messages as M
@@ -43,7 +43,7 @@ def windowed_sum_relay(spark: SparkSession, root: str, size_ms: int = 60_000) ->
     """Window job: per id and 60-second window, the sum published as a payload string.
 
     The payload omits the window bounds, which stay columns of the published
-    records. A preview of the published records goes to the console.
+    records. The published records also go to the console.
     """
     run = new_run(spark, "windowed_sum_relay")
     target = run.output("published")
@@ -64,12 +64,13 @@ def window_sums_to_map(spark: SparkSession, root: str, size_ms: int = 60_000) ->
     """Serving job: per id, the sum of its latest non-empty window, earlier windows overwritten."""
     run = new_run(spark, "window_sums_to_map")
     path = run.output("table")
-    msgs = M.observe_messages(messages(spark, root), "window_sums_to_map")
+    tap = Observation("window_sums_to_map")
+    msgs = M.observe_messages(messages(spark, root), tap)
     sums = W.tumbling_sum(msgs, size_ms=size_ms)
     latest = SV.latest_per_key(sums, "id", "window_start", ["window_start", "total"])
     SV.write_serving_batch(latest, path, 0)
     served = SV.read_serving_table(spark, path, "id", ["window_start", "total"])
-    log.info("window_sums_to_map holds %d entries", served.count())
+    log.info("window_sums_to_map holds %d entries of %s", served.count(), tap.get)
     return served
 
 

@@ -96,7 +96,7 @@ def session_updates(spark: SparkSession, root: str, gap_ms: int = 5, lateness_ms
 
 def emit_on_change(spark: SparkSession, root: str, initial: int = 0) -> DataFrame:
     """The session job's update and final values, passed on only when they change."""
-    return S.emit_on_change(S.session_updates(messages(spark, root)), initial=initial)
+    return S.emit_on_change(S.session_updates(messages(spark, root), keep_pieces=True), initial=initial)
 
 
 # Reference SQL (DuckDB) for the reports above, checked against them by the tests.

@@ -87,7 +87,7 @@ def materialize(df):
     """Write `df` once to the checkpoint folder and continue from the written copy.
 
     An intermediate that two branches of a plan read (the rows of a keyed scan
-    and their bucket summary) is then computed once instead of once per
+    and their summary) is then computed once instead of once per
     branch, and a lost executor re-reads it instead of re-running the lineage.
     The written copy keeps the frame's partitioning.
     """

@@ -8,7 +8,7 @@ records are written to a broker topic or to a folder of files standing for it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,22 +31,21 @@ def _kafka_records(raw: DataFrame) -> DataFrame:
 
 def read_topic_stream(
     spark: SparkSession,
-    path: str | None = None,
+    source: str | Mapping[str, str],
     *,
     glob: str | None = None,
-    kafka: Mapping[str, str] | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Topic records as a stream.
 
-    With `kafka` options (for example `kafka.bootstrap.servers` and
-    `subscribe`) the broker is read and its columns renamed to the record
-    frame. Otherwise `path` is a folder of landed Parquet files, optionally
+    If `source` is a mapping, it holds Kafka options (for example `kafka.bootstrap.servers`,
+    `subscribe` and `maxOffsetsPerTrigger`): the broker is read and its columns are renamed to
+    the record frame. Otherwise it is a folder of landed Parquet files, optionally
     narrowed by a file-name `glob`; each new file joins the next micro-batch.
     """
-    if kafka:
-        return _kafka_records(spark.readStream.format("kafka").options(**kafka).load())
-    return read_table_stream(spark, path, "topic_records", max_files_per_trigger, glob)
+    if not isinstance(source, str):
+        return _kafka_records(spark.readStream.format("kafka").options(**source).load())
+    return read_table_stream(spark, source, "topic_records", max_files_per_trigger, glob)
 
 
 def read_topic(spark: SparkSession, path: str | None = None, *, kafka: Mapping[str, str] | None = None) -> DataFrame:
@@ -85,6 +84,7 @@ def read_published(spark: SparkSession, target: str, schema: StructType | None =
     return df.drop("batch_id") if "batch_id" in df.columns else df
 
 
-def to_console(df: DataFrame, rows: int = 20) -> None:
-    """Print a preview of `df` to the console (the first `rows` rows)."""
-    df.show(rows, truncate=False)
+def to_console(df: DataFrame, write: Callable[[str], object] = print) -> None:
+    """Print every row of `df` as a line of JSON, on the executor that holds it."""
+    lines = df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    lines.foreach(lambda row: write(row[0]))

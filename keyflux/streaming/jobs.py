@@ -4,12 +4,13 @@ Every job reads landed topic records as a stream, keeps its state and source
 positions in the run's checkpoint, writes through sinks that are idempotent
 per micro-batch, and can be resumed by starting it again with the same run.
 Each function runs the job over the available input and returns its output
-read back as a DataFrame.
+read back as a DataFrame. `source` is a folder of landed files or a mapping of
+Kafka options. A run made with an interval goes on until its query is stopped.
 """
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +21,13 @@ from keyflux.functions import payload as P
 from keyflux.operators import messages as M
 from keyflux.operators import serving as SV
 from keyflux.sources.tables import read_written
-from keyflux.sources.topics import read_published, read_topic_stream, write_topic
+from keyflux.sources.topics import read_published, read_topic_stream, to_console, write_topic
 from keyflux.operators.sessions import PLAYBACK_END_EVENTS
 from keyflux.streaming import stateful as ST
 from keyflux.streaming.messages import EVENT_TIME_SHIFT_MS, from_event_time, stream_messages, to_event_time
 from keyflux.streaming.runner import (
     StreamRun,
     drain,
-    dropped_by_watermark,
     fan_out,
     prepare_streaming,
     records_with_control,
@@ -35,7 +35,7 @@ from keyflux.streaming.runner import (
     table_with_control,
 )
 
-log = logging.getLogger(__name__)
+Source = str | Mapping[str, str]
 ALLOW_MULTIPLE = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
@@ -61,14 +61,14 @@ def _start(df: DataFrame, run: StreamRun, name: str, **options):
         conf, before = df.sparkSession.conf, df.sparkSession.conf.get(ALLOW_MULTIPLE)
         conf.set(ALLOW_MULTIPLE, "false" if exact else before)
         try:
-            return writer.trigger(availableNow=True).start()
+            return writer.trigger(**run.trigger).start()
         finally:
             conf.set(ALLOW_MULTIPLE, before)
 
     return start
 
 
-def ingest_validated_messages(spark: SparkSession, source: str, run: StreamRun, glob: str | None = None) -> DataFrame:
+def ingest_validated_messages(spark: SparkSession, source: Source, run: StreamRun, glob: str | None = None) -> DataFrame:
     """Validate a topic into a messages table and a quarantine table, both partitioned by UTC date.
 
     Each micro-batch writes its rows into (date, batch_id) partitions with
@@ -116,7 +116,7 @@ def relay_filtered(records: DataFrame, threshold: int = 500) -> DataFrame:
 
 
 def stream_filter_relay(
-    spark: SparkSession, source: str, run: StreamRun, threshold: int = 500, glob: str | None = None
+    spark: SparkSession, source: Source, run: StreamRun, threshold: int = 500, glob: str | None = None
 ) -> DataFrame:
     """Relay a topic continuously: keep quantity above `threshold`, publish the re-encoded messages."""
     prepare_streaming(spark)
@@ -142,7 +142,7 @@ def _window_sums(messages: DataFrame, size_ms: int) -> DataFrame:
 
 def stream_tumbling_sums(
     spark: SparkSession,
-    source: str,
+    source: Source,
     run: StreamRun,
     size_ms: int = 60_000,
     delay: str = "3 hours",
@@ -162,14 +162,13 @@ def stream_tumbling_sums(
     sums = _window_sums(msgs, size_ms)
     out = run.output("windows")
     start = _start(sums, run, "windows", path=out, exact_lateness=True)
-    queries = drain(spark, run, start, flush=flush)
-    log.info("messages dropped as late: %d", sum(dropped_by_watermark(q) for q in queries))
+    drain(spark, run, start, flush=flush)
     return read_written(spark, out, sums.schema)
 
 
 def stream_session_windows(
     spark: SparkSession,
-    source: str,
+    source: Source,
     run: StreamRun,
     gap_ms: int = 5,
     delay: str = "3 hours",
@@ -199,7 +198,7 @@ def stream_session_windows(
 
 
 def stream_window_sums_to_map(
-    spark: SparkSession, source: str, run: StreamRun, size_ms: int = 60_000, delay: str = "3 hours", glob: str | None = None
+    spark: SparkSession, source: Source, run: StreamRun, size_ms: int = 60_000, delay: str = "3 hours", glob: str | None = None
 ) -> DataFrame:
     """Serving table of each id's latest window sum, updated every micro-batch.
 
@@ -229,7 +228,7 @@ def read_window_map(spark: SparkSession, table: str) -> DataFrame:
 
 
 def totals_to_map(
-    spark: SparkSession, source: str, run: StreamRun, glob: str | None = None, max_files: int | None = None
+    spark: SparkSession, source: Source, run: StreamRun, glob: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Serving table of each id's running total, one row per id, last write wins.
 
@@ -254,7 +253,7 @@ def totals_to_map(
 
 def dropped_late_messages(
     spark: SparkSession,
-    source: str,
+    source: Source,
     run: StreamRun,
     delay_ms: int = 3 * 3_600_000,
     glob: str | None = None,
@@ -312,7 +311,7 @@ _POSITIONED = "topic string, src_partition int, src_offset long, pos int, id int
 
 
 def _stateful_messages(
-    spark: SparkSession, source: str, run: StreamRun, glob: str | None, delay: str | None, max_files: int | None = None
+    spark: SparkSession, source: Source, run: StreamRun, glob: str | None, delay: str | None, max_files: int | None = None
 ) -> DataFrame:
     records = (
         records_with_control(spark, source, run, glob=glob, max_files_per_trigger=max_files)
@@ -339,7 +338,7 @@ def _positioned_totals(out: DataFrame) -> DataFrame:
 
 
 def stream_running_totals(
-    spark: SparkSession, source: str, run: StreamRun, glob: str | None = None, max_files: int | None = None
+    spark: SparkSession, source: Source, run: StreamRun, glob: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Per-message running totals per id, state carried across micro-batches and restarts."""
     prepare_streaming(spark)
@@ -351,9 +350,9 @@ def stream_running_totals(
 
 
 def checkpointed_running_totals(
-    spark: SparkSession, source: str, run: StreamRun, glob: str | None = None, console_rows: int = 20
+    spark: SparkSession, source: Source, run: StreamRun, glob: str | None = None
 ) -> DataFrame:
-    """Running totals published as payload strings to a topic (and previewed on the console).
+    """Running totals published as payload strings to a topic and printed to the console.
 
     The totals live in the checkpointed state store, so a restart continues
     them without counting a message twice; a redelivered micro-batch publishes
@@ -367,14 +366,14 @@ def checkpointed_running_totals(
 
     publish = fan_out(
         lambda batch, batch_id: write_topic(batch, target, batch_id=batch_id),
-        lambda batch, batch_id: batch.show(console_rows, truncate=False),
+        lambda batch, batch_id: to_console(batch),
     )
     run_available(_start(published, run, "published_totals", foreach_batch=publish))
     return read_published(spark, target, published.schema).select(*M.MESSAGE_KEY, "value")
 
 
 def stream_capped_totals(
-    spark: SparkSession, source: str, run: StreamRun, gap_ms: int = 10_000, cap: int = 10, glob: str | None = None
+    spark: SparkSession, source: Source, run: StreamRun, gap_ms: int = 10_000, cap: int = 10, glob: str | None = None
 ) -> DataFrame:
     """Running totals per id whose carried sum is capped after a silence, applied when the next message arrives."""
     prepare_streaming(spark)
@@ -387,7 +386,7 @@ def stream_capped_totals(
 
 def stream_idle_reports(
     spark: SparkSession,
-    source: str,
+    source: Source,
     run: StreamRun,
     gap_ms: int,
     count: bool,
@@ -470,7 +469,7 @@ _UPDATE_COLUMNS = "topic string, src_partition int, src_offset long, pos int"
 
 def stream_session_updates(
     spark: SparkSession,
-    source: str,
+    source: Source,
     run: StreamRun,
     gap_ms: int = 5,
     lateness_ms: int = 5,
@@ -502,7 +501,7 @@ def stream_session_updates(
 
 def stream_emit_on_change(
     spark: SparkSession,
-    source: str,
+    source: Source,
     run: StreamRun,
     initial: int = 0,
     gap_ms: int = 5,

@@ -45,17 +45,18 @@ def stream_messages(records: DataFrame, delay: str | None = "3 hours") -> DataFr
 
     With `delay`, messages whose time is below the watermark (the greatest
     message time of earlier micro-batches minus `delay`) are dropped by the
-    stateful operators downstream.
+    stateful operators downstream. Each micro-batch reports how many messages it had and their
+    quantity sum.
     """
     decoded = M.decode_records(records)
     carrying = (F.col("reason").isNull() & (F.size("elements") > 0)) | (F.col("topic") == END_OF_INPUT_TOPIC)
     kept = decoded.where(carrying).withColumn("event_time", to_event_time("ts"))
     if delay:
-        kept = kept.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(M.RECORD_KEY)
+        kept = kept.withWatermark("event_time", delay)
     else:
         kept = kept.dropDuplicates(M.RECORD_KEY)
-    rows = kept.select(*M.RECORD_KEY, "ts", "event_time", F.posexplode("elements").alias("pos", "element"))
-    return rows.select(
+    rows = kept.select(*M.RECORD_KEY, "ts", "event_time", F.posexplode_outer("elements").alias("pos", "element"))
+    typed = rows.select(
         *M.RECORD_KEY,
         F.col("pos").cast("int").alias("pos"),
         "ts",
@@ -63,3 +64,7 @@ def stream_messages(records: DataFrame, delay: str | None = "3 hours") -> DataFr
         P.element_id(F.col("element")).alias("id"),
         P.element_quantity(F.col("element")).alias("quantity"),
     )
+    # Deduplicated by message, so that the rows reported as late are messages. End-of-input
+    # markers hold none; they must get as far as this to move the watermark.
+    distinct = typed.dropDuplicatesWithinWatermark(M.MESSAGE_KEY) if delay else typed
+    return M.observe_messages(distinct.where("pos IS NOT NULL"))

@@ -22,27 +22,40 @@ everything, and the following no-data micro-batch fires all timers.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
+import threading
 import uuid
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from keyflux.session import ROCKSDB_PROVIDER, ensure_checkpoint_dir, prepare_session, ship_package
 from keyflux.sources.tables import SCHEMAS, read_table_stream
 from keyflux.sources.topics import read_topic_stream
 
+log = logging.getLogger(__name__)
 END_OF_INPUT_TOPIC = "__end_of_input__"
 END_OF_INPUT_TIME = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
 
 
 @dataclass(frozen=True)
 class StreamRun:
-    """The folders of one job run."""
+    """The folders of one job run, and when it takes in new input.
+
+    With `every`, an interval such as "10 seconds", the job runs until it is stopped. Without
+    it, the job ends when the available input is consumed.
+    """
 
     root: str
+    every: str | None = None
+
+    @property
+    def trigger(self) -> dict[str, object]:
+        return {"processingTime": self.every} if self.every else {"availableNow": True}
 
     @property
     def checkpoint(self) -> str:
@@ -56,10 +69,10 @@ class StreamRun:
         return f"{self.root}/{name}"
 
 
-def new_run(spark: SparkSession, job: str) -> StreamRun:
+def new_run(spark: SparkSession, job: str, every: str | None = None) -> StreamRun:
     """A fresh run folder for `job` under the session's checkpoint folder."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
-    run = StreamRun(f"{base}/keyflux-jobs/{job}/{uuid.uuid4().hex}")
+    run = StreamRun(f"{base}/keyflux-jobs/{job}/{uuid.uuid4().hex}", every)
     _ensure_folder(spark, run.control)
     return run
 
@@ -87,11 +100,15 @@ def _refuse_finished(spark: SparkSession, run: StreamRun) -> None:
 
 
 def records_with_control(
-    spark: SparkSession, path: str, run: StreamRun, glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str | Mapping[str, str],
+    run: StreamRun,
+    glob: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Landed topic records as a stream, together with the run's end-of-input markers."""
     _refuse_finished(spark, run)
-    data = read_topic_stream(spark, path, glob=glob, max_files_per_trigger=max_files_per_trigger)
+    data = read_topic_stream(spark, source, glob=glob, max_files_per_trigger=max_files_per_trigger)
     control = read_topic_stream(spark, run.control)
     return data.unionByName(control)
 
@@ -124,8 +141,41 @@ def write_end_of_input(spark: SparkSession, run: StreamRun, name: str = "topic_r
     marker.write.mode("append").parquet(run.control)
 
 
+class BatchReports(StreamingQueryListener):
+    """Logs the metrics observed in each micro-batch, and adds up the rows dropped as late by run."""
+
+    def __init__(self) -> None:
+        self.dropped: Counter[str] = Counter()
+        self.metrics: dict[str, list[dict]] = {}
+        self._ended: set[str] = set()
+        self._news = threading.Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        self.dropped[str(progress.runId)] += sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
+        for name, row in progress.observedMetrics.items():
+            self.metrics.setdefault(str(progress.runId), []).append(row.asDict())
+            log.info("%s, micro-batch %d: %s", name, progress.batchId, row.asDict())
+
+    def onQueryTerminated(self, event) -> None:
+        with self._news:
+            self._ended.add(str(event.runId))
+            self._news.notify_all()
+
+    def wait_for(self, query: StreamingQuery, timeout_s: float = 30) -> None:
+        """Reports arrive behind the query; wait for its last one."""
+        with self._news:
+            self._news.wait_for(lambda: str(query.runId) in self._ended, timeout_s)
+
+
 def await_query(query: StreamingQuery, timeout_s: float | None = None) -> None:
-    """Wait for an `availableNow` query to finish, without a limit unless one is given."""
+    """Wait for a query to end, without a limit unless one is given."""
     finished = query.awaitTermination(timeout_s)
     if finished is False:
         query.stop()
@@ -136,20 +186,20 @@ def await_query(query: StreamingQuery, timeout_s: float | None = None) -> None:
 
 
 def run_available(start: Callable[[], StreamingQuery], timeout_s: float | None = None) -> StreamingQuery:
-    """Start a query with `trigger(availableNow=True)` and wait for it to consume its input."""
-    query = start()
-    await_query(query, timeout_s)
-    return query
-
+    """Start a query, wait for its end and log what its micro-batches report.
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, over its recent micro-batches."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
+    The query ends by itself when the available input is consumed, or when it is stopped.
+    """
+    reports, streams = BatchReports(), SparkSession.active().streams
+    streams.addListener(reports)
+    try:
+        query = start()
+        await_query(query, timeout_s)
+        reports.wait_for(query)
+    finally:
+        streams.removeListener(reports)
+    log.info("%s: %d rows dropped as late", query.name or query.id, reports.dropped[str(query.runId)])
+    return query
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -171,12 +221,11 @@ def drain(
     Without `flush`, pending windows, sessions and timers stay in the state, and a later
     start of the same run goes on with new input. A run that has ended cannot be started again.
 
-    `start` must start the job from `run.checkpoint` with an `availableNow`
-    trigger. It is called twice: once for the input, and once, resuming from
+    `start` must start the job from `run.checkpoint` with `run.trigger`. It is called twice: once for the input, and once, resuming from
     the checkpoint, after the end-of-input record has been written.
     """
     first = run_available(start, timeout_s)
-    if not flush:
+    if not flush or run.every:
         return [first]
     write_end_of_input(spark, run, table)
     last = run_available(start, timeout_s)

@@ -29,7 +29,7 @@ def test_running_total(spark):
 
 def test_running_total_splits_hot_keys_into_buckets(spark):
     # One-second buckets put every row of the fixture in its own bucket.
-    got = by_offset(TT.running_total(messages_df(spark, KEYED), bucket_ms=1000), "total")
+    got = by_offset(TT.running_total(messages_df(spark, KEYED)), "total")
     assert got == [600, 500, 700, 1201, 1208, 503, 1228, 503]
 
 
@@ -97,18 +97,18 @@ def test_capped_total_matches_a_sequential_fold(spark):
     for seed in range(3):
         rows = _random_rows(seed)
         expected = _fold(rows, gap=10, cap=10)
-        got = TT.capped_running_total(messages_df(spark, rows), gap_ms=10, cap=10, bucket_ms=50)
+        got = TT.capped_running_total(messages_df(spark, rows), gap_ms=10, cap=10)
         assert {r.src_offset: r.total for r in got.collect()} == expected
 
 
-def test_scan_matches_unbucketed_window(spark):
+def test_scan_matches_a_plain_window(spark):
     from pyspark.sql import Window
 
     rows = _random_rows(7, n=600, keys=2)
     df = messages_df(spark, rows)
     order = ["ts", "src_offset"]
     scanned = keyed_scan(
-        df, ["id"], order, F.floor(F.unix_millis("ts") / 37),
+        df, ["id"], order,
         sums={"s": F.col("quantity").cast("long")}, maxes={"m": F.col("quantity")},
         maxes_before={"b": F.col("quantity")}, prev={"p": F.col("src_offset")}, nxt={"n": F.col("src_offset")},
     )

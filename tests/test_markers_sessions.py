@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from keyflux.operators import lateness as L
 from keyflux.operators import markers as MK
 from keyflux.operators import sessions as S
-from keyflux.operators.keyed_scan import range_bucket
 from keyflux.sources.tables import MARKER_EVENTS, PLAYBACK_EVENTS
 
 from .fixtures import at_ms, ms_of
@@ -74,6 +73,6 @@ def test_terminated_sessions(spark):
 def test_late_rows(spark):
     rows = [(off, t) for off, t in enumerate([20, 17, 16, 12, 11])]
     df = spark.createDataFrame([("t", 0, off, at_ms(t)) for off, t in rows], "topic string, src_partition int, src_offset long, ts timestamp")
-    labelled = L.label_late_rows(df, ["topic", "src_partition"], ["src_offset"], range_bucket("src_offset", 2), gap_ms=5, lateness_ms=5)
+    labelled = L.label_late_rows(df, ["topic", "src_partition"], ["src_offset"], gap_ms=5, lateness_ms=5)
     got = [r.status for r in labelled.orderBy("src_offset").collect()]
     assert got == ["on_time", "on_time", "late", "late", "dropped"]

@@ -41,7 +41,15 @@ def test_resets_gaps_and_lag(spark):
 
 def test_reprocessed_after_reset(spark):
     log = spark.createDataFrame(COMMITS, CONSUMER_OFFSETS)
-    status = M.record_status(_records(spark))
-    got = O.reprocessed_after_reset(O.offset_resets(log), status).collect()
+    got = O.reprocessed_after_reset(O.offset_resets(log), M.dedupe_records(_records(spark))).collect()
     # Offsets 12..19 without 13: seven records; the odd ones (15, 17, 19) hold two messages each.
     assert [(r.records, r.messages) for r in got] == [(7, 6)]
+
+
+def test_lag_at_every_commit(spark):
+    log = spark.createDataFrame(COMMITS, CONSUMER_OFFSETS)
+    got = O.commit_lag_timeline(log, M.dedupe_records(_records(spark))).where("src_partition = 0").orderBy("commit_ts")
+    # Thirteen records landed before the first commit: offsets 8 to 21 without 13.
+    assert [(r.committed_offset, r.behind, r.behind_before) for r in got.collect()] == [
+        (10, 11, None), (20, 2, 11), (12, 9, 2), (15, 7, 9)
+    ]

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import os
+import threading
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +15,8 @@ from keyflux.operators import windows as W
 from keyflux.plans import jobs
 from keyflux.sources.tables import TOPIC_RECORDS
 from keyflux.streaming import jobs as J
-from keyflux.streaming.runner import new_run
+from keyflux.sources.topics import to_console
+from keyflux.streaming.runner import BatchReports, new_run
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 T0 = dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc)
@@ -169,3 +172,45 @@ def test_jobs_without_any_message_give_no_rows(spark, scratch_dir):
     land(source, 0, [("t", 0, 1, T0, 0, None, "not json")])  # made up for the test
     for job in (J.ingest_validated_messages, J.totals_to_map, J.stream_window_sums_to_map, J.stream_running_totals):
         assert job(spark, source, new_run(spark, "test_empty")).count() == 0
+
+
+def test_micro_batches_report_messages_and_late_drops(spark, scratch_dir):
+    source, reports = os.path.join(scratch_dir, "in"), BatchReports()
+    land(source, 0, BATCHES[0])
+    land(source, 1, BATCHES[1])
+    land(source, 2, [record(20, 1, [(1, 1000), (2, 1000)])])  # two messages, both late
+    spark.streams.addListener(reports)
+    try:
+        J.stream_tumbling_sums(spark, source, new_run(spark, "test_reports"), delay="5 seconds", max_files=1, flush=False)
+    finally:
+        spark.streams.removeListener(reports)
+    assert sum(reports.dropped.values()) == 2
+    counts = [m["messages"] for run in reports.metrics.values() for m in run]
+    assert counts[:2] == [5, 4] and sum(counts) == 9  # a replayed message counts once
+
+
+def test_a_job_with_an_interval_runs_until_stopped(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "in")
+    land(source, 0, BATCHES[0])
+    run, results = new_run(spark, "test_interval", every="0 seconds"), []
+    job = threading.Thread(target=lambda: results.append(J.totals_to_map(spark, source, run)))
+    job.start()
+
+    def query():
+        return next((q for q in spark.streams.active if q.name and q.name.startswith("totals_map")), None)
+
+    deadline = time.time() + 60
+    while time.time() < deadline and not (query() and query().lastProgress):
+        time.sleep(0.2)
+    land(source, 1, BATCHES[1])
+    query().processAllAvailable()
+    query().stop()
+    job.join(60)
+    expected = batch_messages(spark, BATCHES[:2]).groupBy("id").sum("quantity")
+    assert sorted(results[0].collect()) == sorted(expected.collect())
+
+
+def test_the_console_gets_every_row(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "console")
+    to_console(spark.range(50), lambda line: open(path, "a").write(line + "\n"))
+    assert len(open(path).readlines()) == 50
