@@ -92,6 +92,41 @@ def rejection_reason(value: Column, elements: Column) -> Column:
     )
 
 
+def _named(element: Column, name: str) -> Column:
+    """The values of an element's fields with this name in any ASCII case."""
+    fields = F.filter(F.map_entries(element), lambda field: F.lower(field["key"]) == name.lower())
+    return F.transform(fields, lambda field: field["value"])
+
+
+def lenient_elements(value: Column) -> Column:
+    """The payload's elements as arrays of (ids, quantities), with names in any case and other fields left out."""
+    return F.transform(
+        payload_elements(value),
+        lambda e: F.struct(_named(e, "Id").alias("ids"), _named(e, "Quantity").alias("quantities")),
+    )
+
+
+def lenient_reason(value: Column, elements: Column) -> Column:
+    """Why a payload is rejected if names match in any case and other fields are ignored, or null."""
+
+    def single(e: Column) -> Column:
+        return F.coalesce((F.size(e["ids"]) == 1) & (F.size(e["quantities"]) == 1), F.lit(False))
+
+    def whole(e: Column) -> Column:
+        return lenient_value(e, "ids").isNotNull() & lenient_value(e, "quantities").isNotNull()
+
+    return (
+        F.when(elements.isNull() & any_array(value).isNull(), F.lit(NOT_OBJECT_ARRAY))
+        .when(elements.isNull() | ~F.forall(elements, single), F.lit(BAD_FIELDS))
+        .when(~F.forall(elements, whole), F.lit(BAD_VALUE))
+    )
+
+
+def lenient_value(element: Column, name: str) -> Column:
+    """The `ids` or `quantities` value of a lenient element as an integer."""
+    return integer_field(F.get(element[name], F.lit(0)))
+
+
 def element_id(element: Column) -> Column:
     return integer_field(_field(element, "Id"))
 

@@ -17,7 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyflux.operators import messages as M
 from keyflux.operators.keyed_scan import keyed_scan
+from keyflux.operators.windows import with_window
 
 ON_TIME, LATE, DROPPED = "on_time", "late", "dropped"
 
@@ -51,6 +53,34 @@ def label_late_rows(
     ).drop("_wm_ms")
 
 
+def late_window_corrections(records: DataFrame, size_ms: int = 60_000, delay_ms: int = 0) -> DataFrame:
+    """Window sums that were published before late messages arrived, with the complete sum.
+
+    A message is late when its window ends at or before the greatest ts of the earlier records of
+    its partition, less `delay_ms`. `records` must hold one row per distinct record. Output, for
+    windows with a late message: id, window_start, window_end, `published_total` (without the late
+    ones, null if there were only late ones), `late_messages` and `corrected_total`.
+    """
+    seen = keyed_scan(
+        records.select(*M.RECORD_KEY, "ts", "value"),
+        ["topic", "src_partition"],
+        ["src_offset"],
+        maxes_before={"_wm_ms": F.unix_millis("ts")},
+    )
+    messages = with_window(M.explode_messages(M.decode_records(seen), "_wm_ms"), size_ms)
+    late = F.coalesce(F.unix_millis("window_end") <= F.col("_wm_ms") - F.lit(delay_ms), F.lit(False))
+    quantity = F.col("quantity").cast("long")
+    return (
+        messages.groupBy("id", "window_start", "window_end")
+        .agg(
+            F.sum(F.when(~late, quantity)).alias("published_total"),
+            F.count_if(late).alias("late_messages"),
+            F.sum(quantity).alias("corrected_total"),
+        )
+        .where("late_messages > 0")
+    )
+
+
 def late_row_summary(labelled: DataFrame, partition_cols: Sequence[str], ts: str = "ts") -> DataFrame:
     """Per partition and status: records, and the greatest `wm - ts` in milliseconds."""
     behind = F.unix_millis(F.col("wm")) - F.unix_millis(F.col(ts))

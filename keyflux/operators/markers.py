@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflux.operators.keyed_scan import keyed_scan
 
 START, END = "START", "END"
-FOUR_HOURS_MS = 4 * 3_600_000
+HOUR_MS = 3_600_000
+FOUR_HOURS_MS = 4 * HOUR_MS
 
 
 def _pairable(df: DataFrame, key: str, marker: str):
@@ -101,3 +102,24 @@ def marker_pairing_audit(
     paired = scanned.select(seq, key, marker, ts, status.alias("status"))
     ignored = df.where(~_pairable(df, key, marker)).select(seq, key, marker, ts, F.lit("ignored").alias("status"))
     return paired.unionByName(ignored)
+
+
+def open_units_per_hour(durations: DataFrame) -> DataFrame:
+    """Per UTC hour, the most intervals open at one instant (`peak_open`) and their open time in the hour (`open_ms`).
+
+    `durations` has `start_ts` and `end_ts`, the end exclusive. Changes are first added up for each
+    millisecond, so that one hour has 3.6 million rows at most, however many intervals it has.
+    """
+    spans = durations.select(F.unix_millis("start_ts").alias("start"), F.unix_millis("end_ts").alias("end"))
+    hours = F.sequence(F.floor(F.col("start") / HOUR_MS), F.floor((F.col("end") - 1) / HOUR_MS))
+    parts = spans.where("start < end").select("start", "end", F.explode(hours).alias("hour"))
+    parts = parts.withColumn("hour", F.col("hour") * HOUR_MS)
+    changes = F.array(
+        F.struct(F.greatest("start", "hour").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.least("end", F.col("hour") + HOUR_MS).alias("at"), F.lit(-1).alias("change")),
+    )
+    instants = parts.select("hour", F.inline(changes)).groupBy("hour", "at").agg(F.sum("change").alias("change"))
+    running = instants.withColumn("open", F.sum("change").over(Window.partitionBy("hour").orderBy("at")))
+    return running.groupBy(F.timestamp_millis("hour").alias("hour_start")).agg(
+        F.max("open").alias("peak_open"), F.sum(-F.col("change") * F.col("at")).alias("open_ms")
+    )

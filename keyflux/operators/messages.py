@@ -39,16 +39,17 @@ def decode_records(records: DataFrame) -> DataFrame:
     return decoded.withColumn("reason", P.rejection_reason(F.col("value"), F.col("elements")))
 
 
-def explode_messages(decoded: DataFrame) -> DataFrame:
-    """Accepted records' elements as typed message rows, in array order."""
+def explode_messages(decoded: DataFrame, *keep: str) -> DataFrame:
+    """Accepted records' elements as typed message rows, in array order, with the columns `keep` of the record."""
     accepted = decoded.where(F.col("reason").isNull())
-    rows = accepted.select(*RECORD_KEY, "ts", F.posexplode("elements").alias("pos", "element"))
+    rows = accepted.select(*RECORD_KEY, "ts", *keep, F.posexplode("elements").alias("pos", "element"))
     return rows.select(
         *RECORD_KEY,
         F.col("pos").cast("int").alias("pos"),
         "ts",
         P.element_id(F.col("element")).alias("id"),
         P.element_quantity(F.col("element")).alias("quantity"),
+        *keep,
     )
 
 
@@ -69,6 +70,32 @@ def rejected_payloads(records: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
 
+def replay_rejected(rejected: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decode rejected records again, with field names in any case and other fields ignored.
+
+    Returns the report (each record's `old_reason`, `new_reason`, null if it now passes, and how
+    many `messages` it gives) and the recovered messages.
+    """
+    decoded = rejected.withColumn("elements", P.lenient_elements(F.col("value")))
+    decoded = decoded.withColumn("new_reason", P.lenient_reason(F.col("value"), F.col("elements")))
+    passes = F.col("new_reason").isNull()
+    report = decoded.select(
+        *RECORD_KEY,
+        "ts",
+        F.col("reason").alias("old_reason"),
+        "new_reason",
+        F.when(passes, F.size("elements")).otherwise(0).cast("long").alias("messages"),
+    )
+    rows = decoded.where(passes).select(*RECORD_KEY, F.posexplode("elements").alias("pos", "element"), "ts")
+    recovered = rows.select(
+        *MESSAGE_KEY,
+        "ts",
+        P.lenient_value(F.col("element"), "ids").alias("id"),
+        P.lenient_value(F.col("element"), "quantities").alias("quantity"),
+    )
+    return report, recovered
+
+
 def record_status(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Each distinct record with `status` (accepted or a reason) and `messages`, its row count."""
     if dedupe:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from keyflux.operators.keyed_scan import keyed_scan
 
+DAY_MS = 86_400_000
+
 
 def window_start_ms(ts: str, size_ms: int):
     return F.floor(F.unix_millis(F.col(ts)) / F.lit(size_ms)) * F.lit(size_ms)

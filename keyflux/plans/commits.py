@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from keyflux.operators import messages as M
 from keyflux.operators import offsets as O
 from keyflux.plans.common import DECODED_RECORDS_SQL, records, table
+from keyflux.sources.tables import read_written
+from keyflux.streaming.runner import StreamRun, new_run
 
 
 def offset_resets(spark: SparkSession, root: str) -> DataFrame:
@@ -39,12 +41,25 @@ def partition_lag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_from_committed_offsets(spark: SparkSession, root: str, group: str = "totals-writer") -> DataFrame:
-    """Per-id totals over the records a restarted group has not processed yet."""
-    pending = O.pending_records(records(spark, root), table(spark, root, "consumer_offsets"), group)
-    msgs = M.parse_messages(pending, dedupe=False)
-    return msgs.groupBy("id").agg(
+    """Per-id totals over the records a restarted group has not processed yet.
+
+    The totals are written first, and then the group's new commits, in a folder beside them.
+    """
+    return resume_group(spark, records(spark, root), table(spark, root, "consumer_offsets"), group, new_run(spark, "resume"))
+
+
+def resume_group(spark: SparkSession, landed: DataFrame, offsets: DataFrame, group: str, run: StreamRun) -> DataFrame:
+    """Total the group's pending records into `run`'s `totals`, then write its new positions to `commits`."""
+    pending = O.pending_records(landed, offsets, group)
+    totals = M.parse_messages(pending, dedupe=False).groupBy("id").agg(
         F.count(F.lit(1)).alias("messages"), F.sum(F.col("quantity").cast("long")).alias("total")
     )
+    totals.write.parquet(run.output("totals"))
+    commits = pending.groupBy(*O.PARTITION).agg((F.max("src_offset") + 1).alias("committed_offset")).select(
+        F.lit(group).alias("group_id"), "*", F.current_timestamp().alias("commit_ts"), F.lit("").alias("metadata")
+    )
+    commits.write.parquet(run.output("commits"))
+    return read_written(spark, run.output("totals"), totals.schema)
 
 
 # Reference SQL (DuckDB) for the reports above, checked against them by the tests.

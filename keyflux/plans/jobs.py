@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from keyflux.operators import lateness as LT
 from keyflux.operators import messages as M
 from keyflux.operators import serving as SV
 from keyflux.operators import windows as W
@@ -55,6 +56,22 @@ def windowed_sum_relay(spark: SparkSession, root: str, size_ms: int = 60_000) ->
     return out
 
 
+def late_window_corrections(
+    spark: SparkSession, root: str, size_ms: int = 60_000, delay_ms: int = 0
+) -> DataFrame:
+    """Correction job: windows summed before late messages arrived, published again with the complete sum."""
+    target = new_run(spark, "late_window_corrections").output("published")
+    corrections = LT.late_window_corrections(records(spark, root), size_ms, delay_ms)
+    published = J.publish_payloads(corrections, "id", "corrected_total")
+    write_topic(published, target)
+    return read_published(spark, target, published.schema).drop("value")
+
+
+def quarantine_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Replay job: quarantined records decoded again with names in any case and other fields ignored."""
+    return J.replay_quarantine(spark, feed.rejected_payloads(spark, root), new_run(spark, "quarantine_replay"))
+
+
 def totals_to_map(spark: SparkSession, root: str) -> DataFrame:
     """Serving job: each id's latest running total, one row per id."""
     return J.totals_to_map(spark, root, new_run(spark, "totals_to_map"), glob=TOPIC_FILES)
@@ -177,6 +194,22 @@ SELECT id, {ts_from_ms_sql('start_ms')} AS window_start, {ts_from_ms_sql('start_
        '[{{"Id": "' || id || '","Quantity": "' || total || '"}}]' AS value
 FROM sums"""
 
+LATE_WINDOW_CORRECTIONS_SQL = _W + f"""
+, seen AS (
+  SELECT topic, src_partition, src_offset,
+         max(epoch_ms(ts)) OVER (PARTITION BY topic, src_partition ORDER BY src_offset
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
+  FROM records
+), placed AS (
+  SELECT id, quantity, start_ms, coalesce(start_ms + 60000 <= wm, false) AS late
+  FROM (SELECT *, 60000 * CAST(floor(epoch_ms(ts) / 60000.0) AS BIGINT) AS start_ms FROM messages)
+  JOIN seen USING (topic, src_partition, src_offset)
+)
+SELECT id, {ts_from_ms_sql('start_ms')} AS window_start, {ts_from_ms_sql('start_ms + 60000')} AS window_end,
+       CAST(sum(quantity) FILTER (NOT late) AS BIGINT) AS published_total,
+       count(*) FILTER (late) AS late_messages, CAST(sum(quantity) AS BIGINT) AS corrected_total
+FROM placed GROUP BY id, start_ms HAVING count(*) FILTER (late) > 0"""
+
 TOTALS_TO_MAP_SQL = _W + """
 SELECT id, CAST(sum(quantity) AS BIGINT) AS total FROM messages GROUP BY id"""
 

@@ -29,6 +29,11 @@ def marker_pairing_audit(spark: SparkSession, root: str, timeout_ms: int = MK.FO
     return MK.marker_pairing_audit(marker_rows(spark, root), timeout_ms=timeout_ms)
 
 
+def open_units_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour, how many units were between START and END at the same time, and for how long in sum."""
+    return MK.open_units_per_hour(start_end_durations(spark, root))
+
+
 def terminated_sessions(spark: SparkSession, root: str, timeout_ms: int = 5_000) -> DataFrame:
     """Playback sessions per device, ended by an end event or by inactivity."""
     return S.terminated_sessions(playback_rows(spark, root), timeout_ms=timeout_ms)
@@ -49,6 +54,21 @@ SELECT key, prev_ts AS start_ts, ts AS end_ts, epoch_ms(ts) - epoch_ms(prev_ts)
 FROM pairs
 WHERE marker = 'END' AND prev_marker = 'START' AND epoch_ms(ts) - epoch_ms(prev_ts) <= 14400000"""
 
+OPEN_UNITS_PER_HOUR_SQL = f"""
+WITH spans AS (
+  SELECT epoch_ms(start_ts) AS s, epoch_ms(end_ts) AS e FROM ({START_END_DURATIONS_SQL}) WHERE duration_ms > 0
+), hours AS (
+  SELECT s, e, 3600000 * unnest(range(CAST(floor(s / 3600000.0) AS BIGINT),
+                                      CAST(floor((e - 1) / 3600000.0) AS BIGINT) + 1)) AS h
+  FROM spans
+), clipped AS (SELECT h, greatest(s, h) AS s, least(e, h + 3600000) AS e FROM hours),
+changes AS (SELECT h, s AS moment, 1 AS n FROM clipped UNION ALL SELECT h, e, -1 FROM clipped),
+running AS (SELECT h, sum(n) OVER (PARTITION BY h ORDER BY moment) AS units FROM changes),
+peaks AS (SELECT h, max(units) AS peak FROM running GROUP BY h)
+SELECT {ts_from_ms_sql('h')} AS hour_start, CAST(any_value(peak) AS BIGINT) AS peak_open,
+       CAST(sum(e - s) AS BIGINT) AS open_ms
+FROM clipped JOIN peaks USING (h) GROUP BY h"""
+
 MARKER_PAIRING_AUDIT_SQL = _PAIRS_SQL + """
 SELECT seq, key, marker, ts,
        CASE WHEN marker = 'START' THEN

@@ -110,6 +110,19 @@ def read_ingested(spark: SparkSession, run: StreamRun, table: str = "messages")
     return df.select(*cols)
 
 
+def replay_quarantine(spark: SparkSession, rejected: DataFrame, run: StreamRun) -> DataFrame:
+    """Decode quarantined records with the lenient decoder and report which now pass.
+
+    Recovered messages go to the run's `recovered` table and records that still fail to its
+    `quarantine`. Both are replaced when the replay is repeated, so it adds nothing.
+    """
+    report, recovered = M.replay_rejected(rejected)
+    failed = report.where("new_reason IS NOT NULL").select(*M.RECORD_KEY, "new_reason")
+    recovered.write.mode("overwrite").parquet(run.output("recovered"))
+    rejected.join(failed, M.RECORD_KEY).drop("reason").write.mode("overwrite").parquet(run.output("quarantine"))
+    return report
+
+
 def relay_filtered(records: DataFrame, threshold: int = 500) -> DataFrame:
     """Decoded messages above `threshold`, re-encoded as one-element payloads."""
     return M.format_messages(M.filter_quantity(M.parse_messages(records), threshold))

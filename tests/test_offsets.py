@@ -4,7 +4,9 @@ import datetime as dt
 
 from keyflux.operators import messages as M
 from keyflux.operators import offsets as O
+from keyflux.plans.commits import resume_group
 from keyflux.sources.tables import CONSUMER_OFFSETS, TOPIC_RECORDS
+from keyflux.streaming.runner import new_run
 
 T0 = dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc)
 H = dt.timedelta(hours=1)
@@ -53,3 +55,13 @@ def test_lag_at_every_commit(spark):
     assert [(r.committed_offset, r.behind, r.behind_before) for r in got.collect()] == [
         (10, 11, None), (20, 2, 11), (12, 9, 2), (15, 7, 9)
     ]
+
+
+def test_a_resumed_group_commits_what_it_read(spark):
+    log, run = spark.createDataFrame(COMMITS, CONSUMER_OFFSETS), new_run(spark, "test_resume_group")
+    landed = M.dedupe_records(_records(spark))
+    assert [tuple(r) for r in resume_group(spark, landed, log, "g", run).collect()] == [(1, 8, 20)]
+    commits = spark.read.parquet(run.output("commits"))
+    assert [(r.src_partition, r.committed_offset) for r in commits.collect()] == [(0, 22)]
+    after = log.union(commits.select(log.columns))
+    assert O.pending_records(landed, after, "g").count() == 0
