@@ -1,9 +1,5 @@
 """START/END pairing, playback sessions and late-row labels on hand-built rows."""
 
-import datetime as dt
-
-from pyspark.sql import functions as F
-
 from keyflux.operators import lateness as L
 from keyflux.operators import markers as MK
 from keyflux.operators import sessions as S
