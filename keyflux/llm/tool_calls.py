@@ -8,13 +8,16 @@ one place, so its length does not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflux.operators.keyed_scan import keyed_scan
 from keyflux.session import materialize
 
 ID = ["conversation", "call_id"]
 TYPES = "parameter string, type string, required boolean"
+# Rows with one identifier and turn, in the order in which they count.
+OWN_USE, CALL, USE, RESULT = range(4)
 
 
 def json_type(value: Column) -> Column:
@@ -52,27 +55,67 @@ def problem(arguments: Column, schema: Column) -> Column:
     )
 
 
-def ordered(calls: DataFrame) -> DataFrame:
+def numbered(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Calls, the identifiers they use, and results, each with a `number`.
+
+    It counts the calls with the row's identifier up to the row's turn. So it numbers the calls of an
+    identifier, and tells which of them a use or a result belongs to. A call that uses its own
+    identifier means one of an earlier turn. Results without a turn come last.
+    """
+    used = F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'"\$\{([^"}]+)\}"'), F.lit(1)))
+    uses = calls.select("conversation", "turn", "call", F.col("call_id").alias("user"), F.explode(used).alias("call_id"))
+    kind = F.when(F.col("user") == F.col("call_id"), OWN_USE).otherwise(USE)
+    rows = (
+        calls.withColumnRenamed("arguments", "text").withColumn("kind", F.lit(CALL))
+        .unionByName(uses.withColumn("kind", kind).drop("user"), allowMissingColumns=True)
+        .unionByName(results.withColumnRenamed("content", "text").withColumn("kind", F.lit(RESULT)), allowMissingColumns=True)
+    )
+    last = (F.col("kind") == RESULT) & F.col("turn").isNull()
+    order = [last, "turn", "kind", "place", "name", "text", "call"]
+    return materialize(keyed_scan(rows, ID, order, sums={"number": (F.col("kind") == CALL).cast("long")}))
+
+
+def ordered(calls: DataFrame, uses: DataFrame) -> DataFrame:
     """The calls with a `step`: one more than the greatest step among the calls they use, from 0.
 
-    Calls that use each other in a circle, or wait for such calls, have no step. There is one
-    round of joins for each step.
+    `uses` has pairs of a `call` and a call that it has `used`. Calls that use each other in a circle,
+    or wait for such calls, have no step. There is one round of joins for each step.
     """
-    used = F.regexp_extract_all("arguments", F.lit(r'"\$\{([^"}]+)\}"'), F.lit(1))
-    uses = calls.select(*ID, F.explode(F.array_distinct(used)).alias("used"))
-    known = calls.select("conversation", F.col("call_id").alias("used"))
-    uses = materialize(uses.join(known, ["conversation", "used"]))
-    steps = materialize(calls.select(*ID).join(uses, ID, "left_anti").withColumn("step", F.lit(0)))
-    waiting = uses
+    def steps(ready: DataFrame, step: Column) -> DataFrame:
+        return materialize(ready.select(F.col("call").alias("used"), step.alias("before")))
+
+    done, waiting = steps(calls.join(uses, "call", "left_anti"), F.lit(0)), uses
     while not waiting.isEmpty():
-        done = steps.select("conversation", F.col("call_id").alias("used"), F.col("step").alias("before"))
-        state = waiting.join(done, ["conversation", "used"], "left").groupBy(*ID)
+        state = waiting.join(done, "used", "left").groupBy("call")
         ready = state.agg(F.max("before").alias("before"), F.bool_and(F.col("before").isNotNull()).alias("ready"))
-        new = materialize(ready.where("ready").select(*ID, (F.col("before") + 1).alias("step")))
+        new = steps(ready.where("ready"), F.col("before") + 1)
         if new.isEmpty():
             break
-        steps, waiting = steps.union(new), materialize(waiting.join(new, ID, "left_anti"))
-    return calls.join(steps, ID, "left")
+        done, waiting = done.union(new), materialize(waiting.join(new.select(F.col("used").alias("call")), "call", "left_anti"))
+    return calls.join(done.select(F.col("used").alias("call"), F.col("before").alias("step")), "call", "left")
+
+
+def answered(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """The calls with their `answer` (turn and content) and `more_results`, and a row for each result without a call.
+
+    A result belongs to the last turn before it that calls its identifier. If that turn does so more
+    than once, its calls take the results in order, and the last of them has what is left.
+    """
+    answer = F.struct(F.col("turn").isNull().alias("last"), "turn", F.col("text").alias("content"))
+    lists = results.where("number > 0").groupBy(*ID, F.col("number").alias("last")).agg(F.sort_array(F.collect_list(answer)).alias("answers"))
+    turn = Window.partitionBy(*ID, "turn")
+    place = F.col("number") - F.col("first")
+    rest = F.filter("answers", lambda _, i: (i > place) & (F.col("number") == F.col("last")))
+    linked = (
+        calls.withColumn("first", F.min("number").over(turn))
+        .withColumn("last", F.max("number").over(turn))
+        .join(lists, [*ID, "last"], "left")
+        .withColumn("answer", F.get("answers", place.cast("int")))
+        .withColumn("more_results", F.coalesce(F.transform(rest, lambda x: x["content"]), F.array().cast("array<string>")))
+        .drop("first", "last", "answers")
+    )
+    alone = results.where("number = 0").select(*ID, "turn", answer.alias("answer"), F.array().cast("array<string>").alias("more_results"))
+    return linked.unionByName(alone, allowMissingColumns=True)
 
 
 def link(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -82,21 +125,26 @@ def link(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
     `results` has `conversation`, `turn`, `call_id` and `content`; `schemas` has `name`, `parameter`, `type`
     (a JSON type) and `required`, with a null parameter for a tool that takes none. Further columns are ignored.
 
-    Of several calls or results with one identifier in a conversation, the first counts. A call without an
+    Repeated rows count once. Calls of a conversation may share an identifier, as where each turn counts from
+    `call_0` again: each takes the next result, and all but the first have it as a problem. A call without an
     identifier gets one from its place. Rows without a conversation, and results without an identifier,
     belong nowhere and are left out. Returns `conversation`, `step`, `turn`, `place`, `call_id`, `problem`
-    (null if all is well) and `message`: JSON with sorted keys and no blanks. Arguments that are no JSON are null.
+    (null if all is well, else joined by "; "), `message`: JSON with sorted keys and no blanks, and `more_results`:
+    what further results of the call hold. Arguments that are no JSON are null.
     """
     own = F.coalesce("call_id", F.concat_ws("-", F.lit("call"), "turn", "place"))
-    first = F.min(F.struct("turn", "place", "name", "arguments")).alias("call")
-    unique = calls.where("conversation IS NOT NULL").select("conversation", own.alias("call_id"), "turn", "place", "name", "arguments").groupBy(*ID).agg(first)
-    steps = ordered(materialize(unique.select(*ID, "call.*")))
-    answers = results.where("conversation IS NOT NULL AND call_id IS NOT NULL").groupBy(*ID).agg(F.min(F.struct("turn", "content")).alias("answer"))
+    made = calls.where("conversation IS NOT NULL").select("conversation", own.alias("call_id"), "turn", "place", "name", "arguments")
+    made = materialize(made.distinct().withColumn("call", F.monotonically_increasing_id()))
+    given = results.where("conversation IS NOT NULL AND call_id IS NOT NULL").select(*ID, "turn", "content").distinct()
+    rows = numbered(made, given)
+    known = rows.where(F.col("kind") == CALL).withColumnRenamed("text", "arguments").drop("kind")
+    # A use before the first call of its identifier means that call.
+    uses = rows.where(F.col("kind").isin(USE, OWN_USE)).select(*ID, F.greatest("number", F.lit(1)).alias("number"), "call")
+    uses = materialize(uses.join(known.select(*ID, "number", F.col("call").alias("used")), [*ID, "number"]).select("call", "used"))
     tools = schemas.groupBy("name").agg(F.collect_list(F.struct("parameter", "type", "required")).alias("schema"))
     tools = tools.withColumn("schema", F.filter("schema", lambda p: p["parameter"].isNotNull()))
     linked = (
-        steps.withColumn("called", F.lit(True))
-        .join(answers, ID, "full")
+        answered(ordered(known, uses), rows.where(F.col("kind") == RESULT))
         .join(tools, "name", "left")
         .withColumn("parsed", F.try_parse_json("arguments"))
     )
@@ -104,18 +152,21 @@ def link(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
         F.col("parsed").alias("arguments"), F.col("call_id").alias("id"), "name", F.col("answer.content").alias("result")
     )
     found = (
-        F.when(F.col("called").isNull(), "result without a call")
+        F.when(F.col("call").isNull(), "result without a call")
         .when(F.col("step").isNull(), "calls wait for each other")
         .otherwise(F.coalesce(problem(F.col("parsed"), F.col("schema")), F.when(F.col("answer").isNull(), "no result")))
     )
+    reused = F.when(F.col("number") > 1, "reused identifier")
+    several = F.when(F.size("more_results") > 0, "several results")
     rows = linked.select(
         "conversation",
         "step",
-        F.coalesce("turn", "answer.turn").alias("turn"),
+        "turn",
         "place",
         "call_id",
-        found.alias("problem"),
+        F.nullif(F.concat_ws("; ", found, reused, several), F.lit("")).alias("problem"),
         F.to_json(message).alias("message"),
+        "more_results",
     )
     # Sorting reads its input twice, first for a sample of the keys.
-    return materialize(rows).orderBy("conversation", F.asc_nulls_last("step"), "turn", "place", "call_id")
+    return materialize(rows).orderBy("conversation", F.asc_nulls_last("step"), "turn", "place", "call_id", "message")

@@ -61,3 +61,17 @@ def test_odd_rows(spark):
         (2, "call-0-0", "no result"), (2, "call-0-1", "no result"), (2, "z", "result without a call"),
     ]
     assert run(spark, []) == []
+
+
+def test_calls_that_share_an_identifier_are_all_kept(spark):
+    turns = [(1, t, 0, "call_0", "find", json.dumps({"text": "${call_0}" if t else "first"})) for t in (0, 2, 4, 6)]
+    twice = [(2, 1, 0, "a", "find", f'{{"text":"{x}"}}') for x in "xy"]
+    results = [(1, 1, "call_0", "r0"), (1, 3, "call_0", "r2"), (1, 7, "call_0", "r6"), (1, 8, "call_0", "more")]
+    rows = run(spark, turns + turns[:2] + twice, results + [(2, 2, "a", "rx"), (2, 2, "a", "ry"), (2, 0, "a", "early"), (2, 0, "a", "too")])
+    found = [(r["conversation"], r["step"], r["turn"], json.loads(r["message"]).get("result"), r["problem"], r["more_results"]) for r in rows]
+    again = "reused identifier"
+    assert found == [
+        (1, 0, 0, "r0", None, []), (1, 1, 2, "r2", again, []), (1, 2, 4, None, f"no result; {again}", []),
+        (1, 3, 6, "r6", f"{again}; several results", ["more"]), (2, 0, 1, "rx", None, []), (2, 0, 1, "ry", again, []),
+        (2, None, 0, "early", "result without a call", []), (2, None, 0, "too", "result without a call", []),
+    ]
