@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from keyflux.llm import packing
 
-ODD = ["", " ", "\n\n  x", "it's WE'LL", "naïve — 12ab  ", "日本語 текст", "a" * 3000, " " * 50 + "b", "x\r\n\ty　z", "<|endoftext|>"]
+ODD = ["", " ", "\n\n  x", "it's WE'LL", "naïve — 12ab  ", "日本語 текст", "a" * 3000, " " * 50 + "b", "x\r\n\ty　z", "<|endoftext|>", "a <|endoftext|> b<|endoftext|>\n<|endoftext"]
 
 
 @pytest.mark.parametrize("dimensions, bits", [(2, 4), (3, 3), (4, 2)])
@@ -20,15 +20,13 @@ def test_curve_visits_each_cell_once_and_steps_to_a_neighbour(dimensions, bits):
 
 
 def reference():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_ids_are_those_of_the_published_tokenizer(spark, data_dir):
     texts = ODD + [r["text"] or "" for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").collect()]
     encoding, expected = packing.load_encoding(), reference().encode_batch(texts, add_special_tokens=False)
-    assert [encoding.encode_ordinary(t) for t in texts] == [e.ids for e in expected]
+    assert [packing.token_ids(encoding, t) for t in texts] == [e.ids for e in expected]
 
 
 def test_pieces_give_back_every_document_without_gaps(spark):
