@@ -28,11 +28,15 @@ OUTSIDE = frozenset(
     " script select style svg template textarea title video".split()
 )
 ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
-# Words in the class or id of such parts.
+# What may stand in a head; anything else begins the body.
+HEAD_PARTS = frozenset("base basefont bgsound head link meta noscript script style template title".split())
+# Whole names, in the class or id of such parts. Names like "no-sidebar" say how the content is laid out.
 OUTSIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal"
+    r"(?:^|\s)(?:(?:bottom|cookie|main|page|post|site|social|top)[_-]+)?"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal"
     r"|nav|navbar|navigation|newsletter|notices?|pagination|pager|popup|promo\w*|related|replies|respond|share|sharing"
-    r"|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:[_-]+(?:area|banner|bar|block|box|buttons?|form|items?|links?|list|menu|notice|section|widget|wrap|wrapper))?(?=\s|$)",
     re.I,
 )
 # Opening one of these ends an open paragraph; list items and table cells end the one before.
@@ -46,10 +50,10 @@ DEPTH = 500  # elements nested deeper count as part of the one at this depth
 class Node:
     """An element; `parts` holds its texts and child elements in page order."""
 
-    __slots__ = ("tag", "parent", "depth", "parts", "outside", "score", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "depth", "parts", "outside", "named", "score", "chars", "link_chars")
 
-    def __init__(self, tag: str, parent: Node | None, outside: bool = False):
-        self.tag, self.parent, self.outside = tag, parent, outside
+    def __init__(self, tag: str, parent: Node | None, outside: bool = False, named: bool = False):
+        self.tag, self.parent, self.outside, self.named = tag, parent, outside, named
         self.depth = parent.depth + 1 if parent else 0
         self.parts: list[str | Node] = []
         self.score = 0.0
@@ -64,6 +68,8 @@ class Tree(HTMLParser):
         self.root = self.at = Node("html", None)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.at.tag == "head" and tag not in HEAD_PARTS:
+            self._close(("head",), frozenset())
         if tag in ("html", "body"):
             return
         if tag in ENDS_PARAGRAPH:
@@ -73,7 +79,7 @@ class Tree(HTMLParser):
         named = dict(attrs)
         names = f"{named.get('class') or ''} {named.get('id') or ''}"
         hidden = "hidden" in named or named.get("aria-hidden") == "true" or (named.get("role") or "") in ROLES
-        node = Node(tag, self.at, tag in OUTSIDE or hidden or bool(names.strip() and OUTSIDE_NAMES.search(names)))
+        node = Node(tag, self.at, tag in OUTSIDE or hidden, bool(names.strip() and OUTSIDE_NAMES.search(names)))
         self.at.parts.append(node)
         if tag not in VOID and node.depth < DEPTH:
             self.at = node
@@ -88,6 +94,8 @@ class Tree(HTMLParser):
             self._close((tag,), BLOCKS)
 
     def handle_data(self, data: str) -> None:
+        if self.at.tag == "head" and data.strip():
+            self._close(("head",), frozenset())
         self.at.parts.append(data)
 
     def _close(self, tags: tuple[str, ...], barriers: frozenset[str]) -> None:
@@ -119,6 +127,28 @@ def walk(root: Node) -> Iterator[Node | str]:
             yield node
 
 
+def leave_out_named(root: Node) -> None:
+    """Leave out the parts whose names say that they are no content.
+
+    One that holds most of the page's prose stays, unless the page marks its article elsewhere.
+    """
+    opened, found, links, prose, article = {}, [], 0, 0, None
+    for place, part in enumerate(walk(root)):
+        if isinstance(part, str):
+            prose += 0 if links else len(part.strip())
+        elif part.tag == "a":
+            links += -1 if part in opened else 1
+            opened[part] = place, prose
+        elif part.named and part in opened:
+            found.append((part, opened[part][0], place, prose - opened[part][1]))
+        elif part.named:
+            opened[part] = place, prose
+        elif part.tag == "article" and article is None:
+            article = place
+    for part, start, end, chars in found:
+        part.outside = 2 * chars <= prose or article is not None and not start < article < end
+
+
 def blocks(root: Node) -> list[str]:
     """The text of each block, with white space as single blanks."""
     found, current = [], []
@@ -176,6 +206,7 @@ def main_text(html: str | None) -> str:
     tree = Tree()
     tree.feed(html or "")
     tree.close()
+    leave_out_named(tree.root)
     best = best_container(tree.root)
     if best is None:  # a page of a few words
         return "\n".join(blocks(tree.root))

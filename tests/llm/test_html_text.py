@@ -26,6 +26,12 @@ AFTER = (
         f"<body>{NOISE}{ARTICLE}{AFTER}",
         f"<article>{NOISE}<script>if (a < b) document.write('<p>x</p>')</script><style>p{{}}</style>{ARTICLE}{AFTER}</article>",
         f"<div><div>{NOISE}</div><div><section>{ARTICLE}</section></div><div>{AFTER}</div></div>",
+        f"<html><head><title>t</title><body>{NOISE}<article>{ARTICLE}</article>{AFTER}",
+        f"<head><title>t</title><meta charset=utf-8><div>{ARTICLE}</div>{AFTER}",
+        f"<body>{NOISE}<div class='no-sidebar'>{ARTICLE}</div>{AFTER}",
+        f"<body>{NOISE}<div class='content sidebar-right'>{ARTICLE}</div>{AFTER}",
+        f"<body>{NOISE}<div class='post comments-open'>{ARTICLE}</div>{AFTER}",
+        f"<body><div class='widget'>{ARTICLE}</div><footer>Imprint</footer>",
     ],
 )
 def test_keeps_the_article_alone(page):
