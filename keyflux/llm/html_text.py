@@ -2,9 +2,9 @@
 
 Paragraphs earn points for their length and their commas, and pass them to their parent
 and half of them to its parent. A container's points are discounted by its link density,
-the share of its text that lies in links. The best container is kept, with those of its
-siblings that score well too or are paragraphs of prose. Parts that are never content
-(navigation, forms, adverts, comments and the like) are left out before scoring.
+the share of its text that lies in links. The best container is kept, with all around it
+that is not mostly links, however short. Parts that are never content (navigation, forms,
+adverts, comments and the like) are left out before scoring.
 """
 
 from __future__ import annotations
@@ -42,6 +42,7 @@ OUTSIDE_NAMES = re.compile(
 # Opening one of these ends an open paragraph; list items and table cells end the one before.
 ENDS_PARAGRAPH = BLOCKS - {"td", "th", "tr", "tbody", "thead", "tfoot", "html", "body"}
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("ul ol dl table".split())
 PARAGRAPHS = frozenset("p pre blockquote td li dd".split())
 DEPTH = 500  # elements nested deeper count as part of the one at this depth
@@ -201,6 +202,28 @@ def link_density(node: Node) -> float:
     return node.link_chars / max(1, node.chars)
 
 
+def leave_out_links(around: Node, kept: Node, enough: float) -> None:
+    """Drop what is mostly links from the parts of `around`, but never `kept`, headings, or what has `enough` points.
+
+    Texts and inline elements between two blocks are judged together, so that no sentence loses its links.
+    """
+    runs: list[list[str | Node]] = [[]]
+    for part in around.parts:
+        if isinstance(part, Node) and (part is kept or part.tag in BLOCKS):
+            runs += [[part], []]
+        else:
+            runs[-1].append(part)
+
+    def stays(run: list[str | Node]) -> bool:
+        nodes = [part for part in run if isinstance(part, Node)]
+        chars = sum(node.chars for node in nodes) + sum(len(part.strip()) for part in run if isinstance(part, str))
+        if 2 * sum(node.link_chars for node in nodes) <= chars:
+            return True
+        return any(n is kept or n.tag in HEADINGS or n.score * (1 - link_density(n)) > enough for n in nodes)
+
+    around.parts = [part for run in runs if stays(run) for part in run]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, one a line; empty if there is none."""
     tree = Tree()
@@ -213,19 +236,14 @@ def main_text(html: str | None) -> str:
     around = best
     while around is not None and around.tag != "article":
         around = around.parent
-    best = around or best  # a marked article is kept whole
-    if best.parent is None:
-        return "\n".join(blocks(best))
-    found, before = [], True
-    for part in best.parent.parts:
-        if isinstance(part, str) or part.outside:
-            continue
-        before &= part is not best
-        prose = part.tag == "p" and link_density(part) < 0.25
-        scores = part.score * (1 - link_density(part)) > max(10, 0.2 * best.score)
-        if part is best or prose or scores or before and part.tag in ("h1", "h2"):
-            found += blocks(part)
-    return "\n".join(found)
+    kept = around or best  # a marked article is kept whole
+    enough = max(10, 0.2 * kept.score)
+    while kept.parent is not None:
+        leave_out_links(kept.parent, kept, enough)
+        kept = kept.parent
+        if around:  # what lies further out is not part of a marked article
+            break
+    return "\n".join(blocks(kept))
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

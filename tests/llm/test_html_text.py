@@ -53,6 +53,13 @@ def test_odd_pages(page, text):
     assert html_text.main_text(page) == text
 
 
+def test_short_sections_around_the_best_container_are_kept():
+    links = '<div><a href="/a">One story</a> <a href="/b">Another story</a></div>'
+    inner = f"<div>{f'<p>{FIRST}</p>' * 10}</div><h2>After</h2><ul><li>One</ul>See <a href='/c'>this</a> map, too."
+    page = f"<body>{NOISE}<div>{inner}</div>{links}<div><p>The end.</p></div>{AFTER}"
+    assert html_text.main_text(page) == "\n".join([FIRST] * 10 + ["After", "One", "See this map, too.", "The end."])
+
+
 def test_very_deep_and_very_long_pages():
     assert html_text.main_text("<b>" * 50_000 + "<p>deep" * 2000).count("deep") == 2000
     assert html_text.main_text(f"<p>{FIRST}</p>" * 20_000).count("\n") == 19_999
