@@ -36,9 +36,9 @@ class Rule(NamedTuple):
 
 # Names of sites to block and to allow, as words. A start for projects without labelled addresses.
 BLOCKED = (
-    "cheap pills", "casino win", "free bets", "adult video", "spam farm", "ads track", "online casino bonus",
-    "sex cams", "buy viagra", "poker jackpot", "porn tube", "hot girls", "lottery winner", "fast loans",
-    "replica watches", "click ads", "slots bonus", "discount pharmacy pills", "betting odds", "adult x",
+    "adult video", "online casino bonus", "sex cams",
+    "buy viagra", "poker jackpot", "porn tube", "hot girls", "lottery winner", "fast loans",
+    "replica watches", "click ads", "slots bonus", "discount pharmacy pills", "betting odds",
     "crypto giveaway", "free spins casino", "cheap meds", "escort service", "track click",
 )
 ALLOWED = (

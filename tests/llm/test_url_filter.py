@@ -49,3 +49,9 @@ def test_judges_names_it_was_not_fitted_on(spark):
     assert right >= 0.9 * len(bad + good)
     assert verdicts[""] == "allow"
     assert urls.judge(pages.limit(0), urls.count_words(pages.limit(0), "html")).count() == 0
+
+
+def test_listed_names_are_not_sites_of_the_tables(spark, data_dir):
+    host, _ = urls.host_and_path(F.col("url"))
+    hosts = {r[0] for r in spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet").select(host).distinct().collect()}
+    assert not [name for name in urls.BLOCKED + urls.ALLOWED if any(name.replace(" ", "") in h.replace("-", "") for h in hosts)]
