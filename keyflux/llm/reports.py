@@ -16,6 +16,7 @@ from keyflux.llm import (
     secrets,
     simhash_dedup,
     url_filter,
+    vector_clusters,
     warc,
 )
 from keyflux.llm.text import words
@@ -110,3 +111,17 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
         url_filter.Rule("org", "/fr/", block=False),
     ]
     return url_filter.judge(pages, url_filter.count_words(pages, "html"), rules)
+
+
+def centroid_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding's cluster and squared distance after three rounds of k-means with 16 centroids, with the inertias."""
+    embeddings = spark.read.parquet(f"{root}/embeddings.parquet")
+    shuffled = F.sha2(F.concat(F.lit("1:"), "vec_id"), 256)
+    members, centroids = vector_clusters.cluster(embeddings, k=16, rounds=3, order=shuffled, scale=64)
+    digests = centroids.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        centroids.agg(F.sum("inertia")).scalar().alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    return members.join(F.broadcast(digests), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
