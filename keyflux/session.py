@@ -9,6 +9,8 @@ provider that `transformWithStateInPandas` requires.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -95,6 +97,16 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def write_out(df):
+    """Write `df` as a Parquet table in the checkpoint folder and continue from the table.
+
+    As `materialize`, but later steps read only the columns they need, and the table is compressed.
+    """
+    folder = f"{ensure_checkpoint_dir(df.sparkSession)}/tables/{uuid4()}"
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 _SHIPPED: set[str] = set()
 
 
