@@ -10,38 +10,20 @@ so a large group of them spreads over several tasks.
 
 from __future__ import annotations
 
-import base64
-import os
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyflux.llm.tokens import ByteTokenizer
 from keyflux.session import materialize
 
 DIMENSIONS, BITS = 4, 7
 END = 1  # id behind every document
-SPECIAL = {"<|endoftext|>": 50256}  # texts that are one id wherever they stand
-
-# The pattern that splits text before byte-pair merging, as the vocabulary expects it.
-SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
-
-
-def load_encoding(vocabulary: str | None = None) -> tiktoken.Encoding:
-    """The tokenizer of a rank file, by default `byte_bpe_50k.tiktoken` in the folder `TOKENIZER_DIR`."""
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
-
-
-def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
-    return encoding.encode(text, allowed_special="all")
 
 
 def hilbert_key(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -74,12 +56,12 @@ def tokenized(documents: DataFrame, key: str, text: str, vocabulary: str | None)
     names = [f"v{i}" for i in range(DIMENSIONS)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(vocabulary)
-        if encoding.n_vocab > 1 << 16:
+        tokenizer = ByteTokenizer(vocabulary)
+        if tokenizer.encoding.n_vocab > 1 << 16:
             raise ValueError("ids are kept in two bytes, so a vocabulary has 65,536 entries at most")
-        project = np.random.default_rng(0).standard_normal((encoding.n_vocab, DIMENSIONS)).astype(np.float32)
+        project = np.random.default_rng(0).standard_normal((tokenizer.encoding.n_vocab, DIMENSIONS)).astype(np.float32)
         for batch in batches:
-            ids = [np.array([*token_ids(encoding, t.as_py() or ""), END], dtype="<u2") for t in batch.column(1)]
+            ids = [np.array([*tokenizer.ids(t.as_py() or "", special=True), END], dtype="<u2") for t in batch.column(1)]
             # Each id counts once, else frequent words would decide.
             vectors = np.array([project[np.unique(x)].mean(axis=0) for x in ids], dtype=np.float64).reshape(-1, DIMENSIONS)
             packed = pa.array([x.tobytes() for x in ids], pa.binary())

@@ -15,6 +15,7 @@ from keyflux.llm import (
     quality_rules,
     secrets,
     simhash_dedup,
+    token_alignment,
     url_filter,
     vector_clusters,
     warc,
@@ -125,3 +126,19 @@ def centroid_clusters(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
     )
     return members.join(F.broadcast(digests), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def token_links(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how common its pairs of ids are in all."""
+    found = token_alignment.align(spark.read.parquet(f"{root}/documents.parquet"))
+    links = F.size("counts").cast("long")
+    return found.select(
+        "doc_id",
+        "n_a",
+        "n_b",
+        links.alias("n_groups"),
+        links.alias("n_links"),
+        F.size(F.filter("best", lambda x: x)).cast("long").alias("n_best"),
+        F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n).alias("count_sum"),
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+    )

@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from keyflux.llm import packing
+from keyflux.llm.tokens import ByteTokenizer
 
 ODD = ["", " ", "\n\n  x", "it's WE'LL", "naïve — 12ab  ", "日本語 текст", "a" * 3000, " " * 50 + "b", "x\r\n\ty　z", "<|endoftext|>", "a <|endoftext|> b<|endoftext|>\n<|endoftext"]
 
@@ -25,12 +26,12 @@ def reference():
 
 def test_ids_are_those_of_the_published_tokenizer(spark, data_dir):
     texts = ODD + [r["text"] or "" for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").collect()]
-    encoding, expected = packing.load_encoding(), reference().encode_batch(texts, add_special_tokens=False)
-    assert [packing.token_ids(encoding, t) for t in texts] == [e.ids for e in expected]
+    own, expected = ByteTokenizer(), reference().encode_batch(texts, add_special_tokens=False)
+    assert [own.ids(t, special=True) for t in texts] == [e.ids for e in expected]
 
 
 def test_pieces_give_back_every_document_without_gaps(spark):
-    texts = [*ODD, None, "river " * 5000, *["same copy of a text"] * 40]
+    texts = [*ODD, None, "river " * 5000, "a" + "\n" * 300_000 + "b", *["same copy of a text"] * 40]
     docs = spark.createDataFrame([(i, t, 0, 0) for i, t in enumerate(texts)], "doc_id int, text string, ids int, place int")
     pieces, own = packing.pack(docs, length=64).collect(), reference()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
