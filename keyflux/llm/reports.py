@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from keyflux.llm import (
     decontamination,
     html_text,
+    language_id,
     line_dedup,
     packing,
     quality_rules,
@@ -142,3 +143,12 @@ def token_links(spark: SparkSession, root: str) -> DataFrame:
         F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n).alias("count_sum"),
         F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
     )
+
+
+def text_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, by a model that is fitted to three quarters of the labelled ones."""
+    documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_id.fit(documents.where(~held_out))
+    found = language_id.identify(documents, model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "ambiguous")
