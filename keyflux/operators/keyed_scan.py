@@ -2,36 +2,37 @@
 
 A plain `Window.partitionBy(key)` puts every row of a key into one task; on a
 feed where one key holds a third of the rows that task holds a third of the
-data. Here the keys with more rows than a task should hold are cut into pieces
-along their order, at places taken from a small sample, so a piece has about
-`PIECE_ROWS` rows however the rows lie in time. The scan then runs in two levels:
+data. Here the rows of keys with more rows than a task should hold are sorted
+into ranges by key and order, and each range is a piece of about `PIECE_ROWS`
+rows, however the rows lie in time. The scan then runs in two levels:
 
 1. Inside each (key, piece): a windowed running aggregate, sorted locally.
 2. Per key with pieces, over one summary row for each piece: what all earlier
    pieces contribute (their sum, their maximum, the last value before the piece
    and the first value after it).
 
-The input is written once and shuffled once. What is broadcast is one row for
-each `PIECE_ROWS` rows of input at most: 500,000 rows for 10^12.
+The input is written once. Rows of hot keys are shuffled twice, all others once.
+What is broadcast is one row for each hot key and for each key in a piece:
+about 500,000 rows for 10^12.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from math import ceil
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflux.session import materialize
+from keyflux.session import write_out
 
 # The piece of its key that a row lies in; null for keys that fit a task whole.
 PIECE = "_piece"
 PIECE_ROWS = 2_000_000
 # Session setting for the rows of a piece. Results do not depend on it.
 PIECE_ROWS_CONF = "keyflux.keyedScan.pieceRows"
-SAMPLES = 20  # sampled rows for each cut
 
 
 def _columns(names: Sequence[str | Column]) -> list[Column]:
@@ -47,22 +48,19 @@ def _with_small(df: DataFrame, small: DataFrame, on: Sequence[str]) -> DataFrame
 
 def cut_hot_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Write `df` once and add `PIECE`, which never falls along a key's order."""
-    df = materialize(df)
+    df = write_out(df)
+    whole = df.withColumn(PIECE, F.lit(None).cast("int"))
     rows = int(df.sparkSession.conf.get(PIECE_ROWS_CONF, str(PIECE_ROWS)))
     if df.count() <= rows:
-        return df.withColumn(PIECE, F.lit(None).cast("int"))
-    rate = min(1.0, SAMPLES / rows)
-    place = F.struct(*_columns(order))
-    along = Window.partitionBy(*keys).orderBy("_at")
-    sample = df.sample(rate, seed=1).select(*keys, place.alias("_at")).withColumn("_n", F.row_number().over(along))
-    cuts = sample.where(F.col("_n") % round(rate * rows) == 0).groupBy(*keys)
-    marked = _with_small(df, materialize(cuts.agg(F.sort_array(F.collect_list("_at")).alias("_cuts"))), keys)
-    # The number of cuts at or before the row, by binary search.
-    steps = F.array(*[F.lit(1 << bit) for bit in range(24, -1, -1)])
-    passed = F.aggregate(
-        steps, F.lit(0), lambda n, more: F.when(F.get("_cuts", n + more - 1) <= place, n + more).otherwise(n)
-    )
-    return marked.withColumn(PIECE, F.when(F.col("_cuts").isNotNull(), passed)).drop("_cuts")
+        return whole
+    hot = write_out(df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows))
+    hot_rows = hot.agg(F.sum("_rows")).first()[0]
+    if not hot_rows:
+        return whole
+    cut = _with_small(df, hot, keys).where("_rows IS NOT NULL").drop("_rows")
+    ranges = cut.repartitionByRange(ceil(hot_rows / rows), *keys, *_columns(order))
+    pieces = write_out(ranges.withColumn(PIECE, F.spark_partition_id()))
+    return _with_small(whole, hot, keys).where("_rows IS NULL").drop("_rows").unionByName(pieces)
 
 
 def keyed_scan(
