@@ -21,6 +21,7 @@ from keyflux.plans import feed, keyed, markers
 from keyflux.plans.common import DECODED_RECORDS_SQL, messages, records, table, ts_from_ms_sql
 from keyflux.sources.topics import read_published, to_console, write_topic
 from keyflux.streaming import jobs as J
+from keyflux.streaming import totals as ST
 from keyflux.streaming.runner import new_run
 
 TOPIC_FILES = "topic_records.parquet"
@@ -134,33 +135,44 @@ def stream_window_sums_to_map(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dropped_late_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The messages a 3-hour watermark drops as late, with the watermark and micro-batch."""
-    return J.dropped_late_messages(spark, root, new_run(spark, "stream_dropped_late_rows"), glob=TOPIC_FILES)
+    """The messages that a window job and an idle report with a 3-hour delay drop as late, with the job's name."""
+    runs = {job: new_run(spark, f"stream_dropped_late_rows_{job}") for job in ("windows", "idle")}
+    return ST.dropped_late_messages(spark, root, runs, glob=TOPIC_FILES)
+
+
+def stream_arrival_window_sums(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming relay of sums per id and 60 seconds of arrival time, in which no message is late."""
+    return ST.stream_arrival_window_sums(spark, root, new_run(spark, "stream_arrival_window_sums"), glob=TOPIC_FILES)
+
+
+def stream_cumulative_window_sum(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming sums per id carried across 60-second windows, each appended once it has closed."""
+    return ST.stream_cumulative_window_sum(spark, root, new_run(spark, "stream_cumulative_window_sum"), glob=TOPIC_FILES)
 
 
 def stream_running_totals(spark: SparkSession, root: str) -> DataFrame:
     """Streaming per-message running totals per id."""
-    return J.stream_running_totals(spark, root, new_run(spark, "stream_running_totals"), glob=TOPIC_FILES)
+    return ST.stream_running_totals(spark, root, new_run(spark, "stream_running_totals"), glob=TOPIC_FILES)
 
 
 def checkpointed_running_totals(spark: SparkSession, root: str) -> DataFrame:
     """Stateful job publishing per-message running totals as payload strings."""
-    return J.checkpointed_running_totals(spark, root, new_run(spark, "checkpointed_running_totals"), glob=TOPIC_FILES)
+    return ST.checkpointed_running_totals(spark, root, new_run(spark, "checkpointed_running_totals"), glob=TOPIC_FILES)
 
 
 def stream_capped_totals(spark: SparkSession, root: str) -> DataFrame:
     """Streaming running totals capped at 10 after more than 10 seconds of silence."""
-    return J.stream_capped_totals(spark, root, new_run(spark, "stream_capped_totals"), glob=TOPIC_FILES)
+    return ST.stream_capped_totals(spark, root, new_run(spark, "stream_capped_totals"), glob=TOPIC_FILES)
 
 
 def stream_idle_sums(spark: SparkSession, root: str) -> DataFrame:
     """Streaming idle report: lifetime quantity sum after 10 seconds of silence."""
-    return J.stream_idle_reports(spark, root, new_run(spark, "stream_idle_sums"), 10_000, count=False, glob=TOPIC_FILES)
+    return ST.stream_idle_reports(spark, root, new_run(spark, "stream_idle_sums"), 10_000, count=False, glob=TOPIC_FILES)
 
 
 def stream_idle_counts(spark: SparkSession, root: str) -> DataFrame:
     """Streaming idle report: lifetime message count after 30 seconds of silence."""
-    return J.stream_idle_reports(spark, root, new_run(spark, "stream_idle_counts"), 30_000, count=True, glob=TOPIC_FILES)
+    return ST.stream_idle_reports(spark, root, new_run(spark, "stream_idle_counts"), 30_000, count=True, glob=TOPIC_FILES)
 
 
 def stream_start_end_durations(spark: SparkSession, root: str) -> DataFrame:
@@ -233,6 +245,7 @@ SELECT topic, src_partition, src_offset, pos,
        '[{"Id": "' || id || '","Quantity": "' || total || '"}]' AS value
 FROM totals"""
 
+STREAM_CUMULATIVE_WINDOW_SUM_SQL = keyed.CUMULATIVE_WINDOW_SUM_SQL
 STREAM_RUNNING_TOTALS_SQL = keyed.RUNNING_TOTAL_SQL
 STREAM_CAPPED_TOTALS_SQL = keyed.CAPPED_RUNNING_TOTAL_SQL
 STREAM_IDLE_SUMS_SQL = keyed.SUM_ON_IDLE_SQL

@@ -101,8 +101,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(found) and found[0].isDirectory()
 
 
-def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows that a job wrote to a folder. A job that wrote none may have left no folder or no file."""
+def read_written(spark: SparkSession, path: str, schema: T.StructType | str, part: str | None = None) -> DataFrame:
+    """Rows that a job wrote to a folder or to a part of it. A job that wrote none may have left no folder or no file."""
+    path = f"{path}/{part}" if part else path
     if not is_folder(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)

@@ -75,7 +75,7 @@ def write_topic(df: DataFrame, target: str, *, kafka: Mapping[str, str] | None =
         ).partitionBy("batch_id").parquet(target)
 
 
-def read_published(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame:
+def read_published(spark: SparkSession, target: str, schema: StructType | str | None = None) -> DataFrame:
     """Records published to a topic folder, without the batch bookkeeping column.
 
     With a `schema`, a folder in which nothing was published gives no rows.

@@ -14,60 +14,33 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from keyflux.functions import payload as P
 from keyflux.operators import messages as M
 from keyflux.operators import serving as SV
 from keyflux.sources.tables import read_written
-from keyflux.sources.topics import read_published, read_topic_stream, to_console, write_topic
+from keyflux.sources.topics import read_published, read_topic_stream, write_topic
 from keyflux.operators.sessions import PLAYBACK_END_EVENTS
 from keyflux.streaming import stateful as ST
 from keyflux.streaming.messages import EVENT_TIME_SHIFT_MS, from_event_time, stream_messages, to_event_time
 from keyflux.streaming.runner import (
     StreamRun,
     drain,
-    fan_out,
     prepare_streaming,
     records_with_control,
     run_available,
+    start_query,
     table_with_control,
 )
 
 Source = str | Mapping[str, str]
-ALLOW_MULTIPLE = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 def _interval(ms: int) -> str:
     return f"{ms} milliseconds"
 
 
-def _start(df: DataFrame, run: StreamRun, name: str, **options):
-    writer = df.writeStream.queryName(f"{name}_{run.root.rsplit('/', 1)[-1][:8]}").option(
-        "checkpointLocation", run.checkpoint
-    )
-    mode = options.pop("output_mode", "append")
-    writer = writer.outputMode(mode)
-    batch = options.pop("foreach_batch", None)
-    if batch is not None:
-        writer = writer.foreachBatch(batch)
-    else:
-        writer = writer.format("parquet").option("path", options.pop("path"))
-    exact = options.pop("exact_lateness", False)
-
-    def start() -> StreamingQuery:
-        # With several stateful operators allowed, Spark judges late rows one micro-batch behind.
-        conf, before = df.sparkSession.conf, df.sparkSession.conf.get(ALLOW_MULTIPLE)
-        conf.set(ALLOW_MULTIPLE, "false" if exact else before)
-        try:
-            return writer.trigger(**run.trigger).start()
-        finally:
-            conf.set(ALLOW_MULTIPLE, before)
-
-    return start
-
-
 def ingest_validated_messages(spark: SparkSession, source: Source, run: StreamRun, glob: str | None = None) -> DataFrame:
     """Validate a topic into a messages table and a quarantine table, both partitioned by UTC date.
 
@@ -97,7 +70,7 @@ def ingest_validated_messages(spark: SparkSession, source: Source, run: StreamRu
             )
         batch.unpersist()
 
-    run_available(_start(decoded, run, "ingest", foreach_batch=write))
+    run_available(start_query(decoded, run, "ingest", foreach_batch=write))
     return read_ingested(spark, run)
 
 
@@ -136,7 +109,7 @@ def stream_filter_relay(
     relayed = relay_filtered(read_topic_stream(spark, source, glob=glob), threshold)
     target = run.output("published")
     run_available(
-        _start(relayed, run, "relay", foreach_batch=lambda b, i: write_topic(b, target, batch_id=i))
+        start_query(relayed, run, "relay", foreach_batch=lambda b, i: write_topic(b, target, batch_id=i))
     )
     return read_published(spark, target, relayed.schema).select(*M.MESSAGE_KEY, "value")
 
@@ -174,7 +147,7 @@ def stream_tumbling_sums(
     msgs = stream_messages(records, delay)
     sums = _window_sums(msgs, size_ms)
     out = run.output("windows")
-    start = _start(sums, run, "windows", path=out, exact_lateness=True)
+    start = start_query(sums, run, "windows", path=out, exact_lateness=True)
     drain(spark, run, start, flush=flush)
     return read_written(spark, out, sums.schema)
 
@@ -206,7 +179,7 @@ def stream_session_windows(
         "last_quantity",
     )
     out = run.output("sessions")
-    drain(spark, run, _start(rows, run, "sessions", path=out, exact_lateness=True), flush=flush)
+    drain(spark, run, start_query(rows, run, "sessions", path=out, exact_lateness=True), flush=flush)
     return read_written(spark, out, rows.schema)
 
 
@@ -229,7 +202,7 @@ def stream_window_sums_to_map(
         latest = SV.latest_per_key(batch, "id", "window_start", ["window_start", "total"])
         SV.write_serving_batch(latest, table, batch_id)
 
-    run_available(_start(sums, run, "window_map", output_mode="update", foreach_batch=write, exact_lateness=True))
+    run_available(start_query(sums, run, "window_map", output_mode="update", foreach_batch=write, exact_lateness=True))
     return read_window_map(spark, table)
 
 
@@ -253,7 +226,7 @@ def totals_to_map(
     totals = msgs.groupBy("id").agg(F.sum(F.col("quantity").cast("long")).alias("total"))
     table = run.output("table")
     run_available(
-        _start(
+        start_query(
             totals,
             run,
             "totals_map",
@@ -264,54 +237,6 @@ def totals_to_map(
     return SV.read_serving_table(spark, table, "id", ["total"], totals.schema)
 
 
-def dropped_late_messages(
-    spark: SparkSession,
-    source: Source,
-    run: StreamRun,
-    delay_ms: int = 3 * 3_600_000,
-    glob: str | None = None,
-    max_files: int | None = None,
-) -> DataFrame:
-    """Audit of a watermarked job's late drops: every message below the watermark of its micro-batch.
-
-    The watermark of a micro-batch is the greatest message time of earlier
-    micro-batches minus the delay, the rule Spark's window and session
-    operators apply. Each micro-batch records its greatest message time in a
-    small table of the run, so a restart continues with the same watermark.
-    """
-    prepare_streaming(spark)
-    msgs = M.parse_messages(read_topic_stream(spark, source, glob=glob, max_files_per_trigger=max_files))
-    marks_path, dropped_path = run.output("batch_max"), run.output("dropped")
-
-    def audit(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        watermark = None
-        if batch_id > 0:
-            earlier = read_written(spark, marks_path, StructType.fromDDL("max_ms bigint, batch_id bigint")).where(F.col("batch_id") < batch_id)
-            watermark = earlier.agg(F.max("max_ms")).first()[0]
-        if watermark is not None:
-            cut = watermark - delay_ms
-            late = batch.where(F.unix_millis("ts") < F.lit(cut)).withColumn(
-                "watermark", F.timestamp_millis(F.lit(cut))
-            )
-            SV.write_serving_batch(late, dropped_path, batch_id)
-        stats = batch.agg(F.max(F.unix_millis("ts")).alias("max_ms")).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-            marks_path
-        )
-        batch.unpersist()
-
-    run_available(_start(msgs, run, "late_audit", foreach_batch=audit))
-    dropped = read_written(spark, dropped_path, StructType.fromDDL(DROPPED_SCHEMA))
-    return dropped.select(*M.MESSAGE_COLUMNS, "watermark", F.col("batch_id").cast("long").alias("batch_id"))
-
-
-DROPPED_SCHEMA = (
-    "topic string, src_partition int, src_offset bigint, pos int, ts timestamp, id int, quantity int, "
-    "watermark timestamp, batch_id bigint"
-)
-
-
 def publish_payloads(df: DataFrame, key: str, value: str) -> DataFrame:
     """Add the one-element payload string for (key, value)."""
     return df.withColumn("value", P.format_payload(F.col(key), F.col(value)))
@@ -320,22 +245,13 @@ def publish_payloads(df: DataFrame, key: str, value: str) -> DataFrame:
 # Keyed stateful stream jobs (transformWithStateInPandas).
 
 _MESSAGE_INPUT = ["topic", "src_partition", "src_offset", "pos", "id", "quantity"]
-_POSITIONED = "topic string, src_partition int, src_offset long, pos int, id int, quantity int, ts_ms long"
 
 
 def _stateful_messages(
-    spark: SparkSession, source: Source, run: StreamRun, glob: str | None, delay: str | None, max_files: int | None = None
+    spark: SparkSession, source: Source, run: StreamRun, glob: str | None, delay: str, max_files: int | None = None
 ) -> DataFrame:
-    records = (
-        records_with_control(spark, source, run, glob=glob, max_files_per_trigger=max_files)
-        if delay
-        else read_topic_stream(spark, source, glob=glob, max_files_per_trigger=max_files)
-    )
-    msgs = stream_messages(records, delay)
-    cols = [*_MESSAGE_INPUT, F.unix_millis("ts").alias("ts_ms")]
-    if delay:
-        cols.append("event_time")
-    return msgs.select(*cols)
+    records = records_with_control(spark, source, run, glob=glob, max_files_per_trigger=max_files)
+    return stream_messages(records, delay).select(*_MESSAGE_INPUT, F.unix_millis("ts").alias("ts_ms"), "event_time")
 
 
 def _apply(df: DataFrame, key: str, processor, schema: str, time_mode: str) -> DataFrame:
@@ -344,81 +260,6 @@ def _apply(df: DataFrame, key: str, processor, schema: str, time_mode: str) -> D
     )
 
 
-def _positioned_totals(out: DataFrame) -> DataFrame:
-    return out.select(
-        "topic", "src_partition", "src_offset", "pos", "id", F.timestamp_millis("ts_ms").alias("ts"), "quantity", "total"
-    )
-
-
-def stream_running_totals(
-    spark: SparkSession, source: Source, run: StreamRun, glob: str | None = None, max_files: int | None = None
-) -> DataFrame:
-    """Per-message running totals per id, state carried across micro-batches and restarts."""
-    prepare_streaming(spark)
-    msgs = _stateful_messages(spark, source, run, glob, delay=None, max_files=max_files)
-    out = _apply(msgs, "id", ST.RunningTotals(), f"{_POSITIONED}, total long", "None")
-    path = run.output("totals")
-    run_available(_start(out, run, "running_totals", path=path))
-    return _positioned_totals(read_written(spark, path, out.schema))
-
-
-def checkpointed_running_totals(
-    spark: SparkSession, source: Source, run: StreamRun, glob: str | None = None
-) -> DataFrame:
-    """Running totals published as payload strings to a topic and printed to the console.
-
-    The totals live in the checkpointed state store, so a restart continues
-    them without counting a message twice; a redelivered micro-batch publishes
-    the same records again under its batch id.
-    """
-    prepare_streaming(spark)
-    msgs = _stateful_messages(spark, source, run, glob, delay=None)
-    out = _apply(msgs, "id", ST.RunningTotals(), f"{_POSITIONED}, total long", "None")
-    published = out.select(*M.MESSAGE_KEY, P.format_payload(F.col("id"), F.col("total")).alias("value"))
-    target = run.output("published")
-
-    publish = fan_out(
-        lambda batch, batch_id: write_topic(batch, target, batch_id=batch_id),
-        lambda batch, batch_id: to_console(batch),
-    )
-    run_available(_start(published, run, "published_totals", foreach_batch=publish))
-    return read_published(spark, target, published.schema).select(*M.MESSAGE_KEY, "value")
-
-
-def stream_capped_totals(
-    spark: SparkSession, source: Source, run: StreamRun, gap_ms: int = 10_000, cap: int = 10, glob: str | None = None
-) -> DataFrame:
-    """Running totals per id whose carried sum is capped after a silence, applied when the next message arrives."""
-    prepare_streaming(spark)
-    msgs = _stateful_messages(spark, source, run, glob, delay=None)
-    out = _apply(msgs, "id", ST.CappedTotals(gap_ms, cap), f"{_POSITIONED}, total long", "None")
-    path = run.output("totals")
-    run_available(_start(out, run, "capped_totals", path=path))
-    return _positioned_totals(read_written(spark, path, out.schema))
-
-
-def stream_idle_reports(
-    spark: SparkSession,
-    source: Source,
-    run: StreamRun,
-    gap_ms: int,
-    count: bool,
-    delay: str = "3 hours",
-    glob: str | None = None,
-    max_files: int | None = None,
-    flush: bool = True,
-) -> DataFrame:
-    """Each id's lifetime sum (or message count) whenever it falls silent for more than `gap_ms`."""
-    prepare_streaming(spark)
-    msgs = _stateful_messages(spark, source, run, glob, delay=delay, max_files=max_files)
-    processor = ST.IdleReports(gap_ms, EVENT_TIME_SHIFT_MS, None if count else "quantity")
-    out = _apply(msgs, "id", processor, "id int, fired_ms long, amount long", "EventTime")
-    path = run.output("firings")
-    drain(spark, run, _start(out, run, "idle_reports", path=path), flush=flush)
-    name = "messages" if count else "total"
-    return read_written(spark, path, out.schema).select("id", F.timestamp_millis("fired_ms").alias("fired_at"), F.col("amount").alias(name))
-
-
 def _event_rows(spark: SparkSession, source: str, run: StreamRun, table: str, key: str, delay: str, glob: str | None):
     rows = table_with_control(spark, source, run, table, glob=glob)
     rows = rows.withColumn("event_time", to_event_time("ts")).withWatermark("event_time", delay)
@@ -440,7 +281,7 @@ def stream_start_end_durations(
     pairs = rows.where(F.col("marker").isin("START", "END")).select("key", "marker", "seq", "ts_ms", "event_time")
     out = _apply(pairs, "key", ST.MarkerPairing(timeout_ms, EVENT_TIME_SHIFT_MS), "key string, start_ms long, end_ms long", "EventTime")
     path = run.output("durations")
-    run_available(_start(out, run, "marker_pairs", path=path))
+    run_available(start_query(out, run, "marker_pairs", path=path))
     return read_written(spark, path, out.schema).select(
         "key",
         F.timestamp_millis("start_ms").alias("start_ts"),
@@ -467,7 +308,7 @@ def stream_terminated_sessions(
     schema = "device_id int, start_ms long, end_ms long, events long, reason string"
     out = _apply(events, "device_id", processor, schema, "EventTime")
     path = run.output("sessions")
-    drain(spark, run, _start(out, run, "playback_sessions", path=path), table="playback_events", flush=flush)
+    drain(spark, run, start_query(out, run, "playback_sessions", path=path), table="playback_events", flush=flush)
     return read_written(spark, path, out.schema).select(
         "device_id",
         F.timestamp_millis("start_ms").alias("session_start"),
@@ -498,7 +339,7 @@ def stream_session_updates(
     schema = f"id int, session_start_ms long, kind string, emitted_ms long, value int, {_UPDATE_COLUMNS}"
     out = _apply(msgs, "id", processor, schema, "EventTime")
     path = run.output("updates")
-    drain(spark, run, _start(out, run, "session_updates", path=path), flush=flush)
+    drain(spark, run, start_query(out, run, "session_updates", path=path), flush=flush)
     return read_written(spark, path, out.schema).select(
         "id",
         F.timestamp_millis("session_start_ms").alias("session_start"),
@@ -531,7 +372,7 @@ def stream_emit_on_change(
     schema = f"id int, emitted_ms long, kind string, value int, {_UPDATE_COLUMNS}"
     out = _apply(msgs, "id", processor, schema, "EventTime")
     path = run.output("changes")
-    drain(spark, run, _start(out, run, "emit_on_change", path=path), flush=flush)
+    drain(spark, run, start_query(out, run, "emit_on_change", path=path), flush=flush)
     return read_written(spark, path, out.schema).select(
         "id", F.timestamp_millis("emitted_ms").alias("emitted_at"), "kind", "value", "topic", "src_partition", "src_offset", "pos"
     )

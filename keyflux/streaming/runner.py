@@ -23,7 +23,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import os
 import threading
 import uuid
 from collections import Counter
@@ -34,10 +33,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from keyflux.session import ROCKSDB_PROVIDER, ensure_checkpoint_dir, prepare_session, ship_package
+from keyflux.sources import files
 from keyflux.sources.tables import SCHEMAS, read_table_stream
 from keyflux.sources.topics import read_topic_stream
 
 log = logging.getLogger(__name__)
+ALLOW_MULTIPLE = "spark.sql.streaming.statefulOperator.allowMultiple"
 END_OF_INPUT_TOPIC = "__end_of_input__"
 END_OF_INPUT_TIME = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -73,19 +74,10 @@ def new_run(spark: SparkSession, job: str, every: str | None = None) -> StreamRu
     """A fresh run folder for `job` under the session's checkpoint folder."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     run = StreamRun(f"{base}/keyflux-jobs/{job}/{uuid.uuid4().hex}", every)
-    _ensure_folder(spark, run.control)
+    files.make_folder(spark, run.control)
     return run
 
 
-def _ensure_folder(spark: SparkSession, path: str) -> None:
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    else:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
-
-
 def prepare_streaming(spark: SparkSession) -> None:
     """Settings stateful jobs need: UTC, the RocksDB state store, and the package on the workers."""
     prepare_session(spark)
@@ -93,9 +85,9 @@ def prepare_streaming(spark: SparkSession) -> None:
     ship_package(spark)
 
 
-def _refuse_finished(spark: SparkSession, run: StreamRun) -> None:
+def refuse_finished(spark: SparkSession, run: StreamRun) -> None:
     """A drained run has passed every event time, so it would drop whatever came later as late."""
-    if path_exists(spark, run.output("finished")):
+    if files.exists(spark, run.output("finished")):
         raise RuntimeError(f"the run in {run.root} has been drained; start a new run for new input")
 
 
@@ -107,7 +99,7 @@ def records_with_control(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Landed topic records as a stream, together with the run's end-of-input markers."""
-    _refuse_finished(spark, run)
+    refuse_finished(spark, run)
     data = read_topic_stream(spark, source, glob=glob, max_files_per_trigger=max_files_per_trigger)
     control = read_topic_stream(spark, run.control)
     return data.unionByName(control)
@@ -121,7 +113,7 @@ def table_with_control(
     The marker row has a null key, so it moves the watermark and is then
     ignored by the keyed operators.
     """
-    _refuse_finished(spark, run)
+    refuse_finished(spark, run)
     data = read_table_stream(spark, path, name, glob=glob)
     control = read_table_stream(spark, run.control, name)
     return data.unionByName(control)
@@ -174,6 +166,32 @@ class BatchReports(StreamingQueryListener):
             self._news.wait_for(lambda: str(query.runId) in self._ended, timeout_s)
 
 
+def start_query(df: DataFrame, run: StreamRun, name: str, **options) -> Callable[[], StreamingQuery]:
+    """A function that starts the stream job in `run`. It writes to `path` or calls `foreach_batch`."""
+    writer = df.writeStream.queryName(f"{name}_{run.root.rsplit('/', 1)[-1][:8]}").option(
+        "checkpointLocation", run.checkpoint
+    )
+    mode = options.pop("output_mode", "append")
+    writer = writer.outputMode(mode)
+    batch = options.pop("foreach_batch", None)
+    if batch is not None:
+        writer = writer.foreachBatch(batch)
+    else:
+        writer = writer.format("parquet").option("path", options.pop("path"))
+    exact = options.pop("exact_lateness", False)
+
+    def start() -> StreamingQuery:
+        # With several stateful operators allowed, Spark judges late rows one micro-batch behind.
+        conf, before = df.sparkSession.conf, df.sparkSession.conf.get(ALLOW_MULTIPLE)
+        conf.set(ALLOW_MULTIPLE, "false" if exact else before)
+        try:
+            return writer.trigger(**run.trigger).start()
+        finally:
+            conf.set(ALLOW_MULTIPLE, before)
+
+    return start
+
+
 def await_query(query: StreamingQuery, timeout_s: float | None = None) -> None:
     """Wait for a query to end, without a limit unless one is given."""
     finished = query.awaitTermination(timeout_s)
@@ -202,12 +220,6 @@ def run_available(start: Callable[[], StreamingQuery], timeout_s: float | None =
     return query
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
 def drain(
     spark: SparkSession,
     run: StreamRun,
@@ -229,7 +241,7 @@ def drain(
         return [first]
     write_end_of_input(spark, run, table)
     last = run_available(start, timeout_s)
-    _ensure_folder(spark, run.output("finished"))
+    files.make_folder(spark, run.output("finished"))
     return [first, last]
 
 

@@ -61,120 +61,6 @@ def _clear_timers(handle: StatefulProcessorHandle) -> None:
 MESSAGE_BATCH_ORDER = ["ts_ms", "topic", "src_partition", "src_offset", "pos"]
 
 
-class RunningTotals(StatefulProcessor):
-    """Per-message running total of `quantity`, carried across micro-batches."""
-
-    def __init__(self, order: Sequence[str] = MESSAGE_BATCH_ORDER):
-        self.order = list(order)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.total = handle.getValueState("total", "total long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _rows(rows, self.order)
-        base = self.total.get()[0] if self.total.exists() else 0
-        totals = base + pdf["quantity"].astype("int64").cumsum()
-        self.total.update((int(totals.iloc[-1]),))
-        yield pdf.assign(total=totals.astype("int64"))
-
-    def close(self) -> None:
-        pass
-
-
-class CappedTotals(StatefulProcessor):
-    """Running total whose carried sum is capped at `cap` after a silence longer than `gap_ms`.
-
-    With P the running sum from the stored total and q the row's quantity,
-    each row that follows a silence lowers the total by its excess
-    P - q - cap, and the reductions never add up: total = P - max(0, running
-    max of the excesses). The stored state is the last total and time.
-    """
-
-    def __init__(self, gap_ms: int, cap: int, order: Sequence[str] = MESSAGE_BATCH_ORDER):
-        self.gap_ms, self.cap, self.order = gap_ms, cap, list(order)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("capped", "total long, last_ms long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _rows(rows, self.order)
-        ts = pdf["ts_ms"].to_numpy(dtype="int64")
-        q = pdf["quantity"].to_numpy(dtype="int64")
-        if self.state.exists():
-            base, last = self.state.get()
-            prev = np.concatenate([[last], ts[:-1]])
-            has_prev = np.ones(len(ts), dtype=bool)
-        else:
-            base = 0
-            prev = np.concatenate([[0], ts[:-1]])
-            has_prev = np.arange(len(ts)) > 0
-        caps = has_prev & (ts - prev > self.gap_ms)
-        prefix = base + np.cumsum(q)
-        excess = np.where(caps, prefix - q - self.cap, np.iinfo("int64").min)
-        cut = np.maximum(0, np.maximum.accumulate(excess))
-        totals = prefix - cut
-        self.state.update((int(totals[-1]), int(ts[-1])))
-        yield pdf.assign(total=totals.astype("int64"))
-
-    def close(self) -> None:
-        pass
-
-
-class IdleReports(StatefulProcessor):
-    """Emit a key's lifetime sum (or count) each time it falls silent for more than `gap_ms`.
-
-    State: lifetime amount, last time, and whether the last burst is still
-    unreported. A row more than `gap_ms` after the previous one reports the
-    previous burst; a timer just past the last row's silence reports the last
-    burst once the watermark passes it.
-    """
-
-    def __init__(self, gap_ms: int, shift_ms: int, amount: str | None, order: Sequence[str] = MESSAGE_BATCH_ORDER):
-        self.gap_ms, self.shift_ms, self.amount, self.order = gap_ms, shift_ms, amount, list(order)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("idle", "amount long, last_ms long, pending boolean")
-
-    def _out(self, key, fired, amounts) -> pd.DataFrame:
-        return pd.DataFrame(
-            {"id": np.full(len(fired), key[0], dtype="int32"), "fired_ms": np.asarray(fired, dtype="int64"),
-             "amount": np.asarray(amounts, dtype="int64")}
-        )
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _on_time(_rows(rows, self.order), timerValues, self.shift_ms)
-        if pdf.empty:
-            return
-        ts = pdf["ts_ms"].to_numpy(dtype="int64")
-        q = pdf[self.amount].to_numpy(dtype="int64") if self.amount else np.ones(len(ts), dtype="int64")
-        if self.state.exists():
-            base, last, pending = self.state.get()
-        else:
-            base, last, pending = 0, None, False
-        cum = base + np.cumsum(q)
-        before = np.concatenate([[base], cum[:-1]])
-        prev = np.concatenate([[last if last is not None else 0], ts[:-1]])
-        has_prev = np.arange(len(ts)) > 0
-        if last is not None and pending:
-            has_prev[0] = True
-        fires = has_prev & (ts > prev + self.gap_ms)
-        self.state.update((int(cum[-1]), int(ts[-1]), True))
-        _reset_timer(self.handle, ts[-1] + self.gap_ms + 1 + self.shift_ms)
-        if fires.any():
-            yield self._out(key, prev[fires] + self.gap_ms, before[fires])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.state.exists():
-            amount, last, pending = self.state.get()
-            if pending:
-                self.state.update((amount, last, False))
-                yield self._out(key, [last + self.gap_ms], [amount])
-
-    def close(self) -> None:
-        pass
-
-
 class MarkerPairing(StatefulProcessor):
     """Match END markers to the key's pending START within `timeout_ms`.
 

@@ -15,6 +15,7 @@ from keyflux.operators import windows as W
 from keyflux.plans import jobs
 from keyflux.sources.tables import TOPIC_RECORDS
 from keyflux.streaming import jobs as J
+from keyflux.streaming import totals as ST
 from keyflux.sources.topics import to_console
 from keyflux.streaming.runner import BatchReports, new_run
 
@@ -62,9 +63,9 @@ def test_running_totals_survive_a_restart(spark, scratch_dir):
     run = new_run(spark, "test_running_totals")
     land(source, 0, BATCHES[0])
     land(source, 1, BATCHES[1])
-    J.stream_running_totals(spark, source, run, max_files=1)
+    ST.stream_running_totals(spark, source, run, max_files=1)
     land(source, 2, BATCHES[2])
-    got = J.stream_running_totals(spark, source, run, max_files=1)
+    got = ST.stream_running_totals(spark, source, run, max_files=1)
     expected = TT.running_total(batch_messages(spark, BATCHES))
     cols = ["src_offset", "pos", "id", "total"]
     assert sorted(got.select(*cols).collect()) == sorted(expected.select(*cols).collect())
@@ -74,7 +75,7 @@ def test_idle_sums_over_micro_batches(spark, scratch_dir):
     source = os.path.join(scratch_dir, "in")
     for i, b in enumerate(BATCHES):
         land(source, i, b)
-    got = J.stream_idle_reports(spark, source, new_run(spark, "test_idle"), 10_000, count=False, max_files=1)
+    got = ST.stream_idle_reports(spark, source, new_run(spark, "test_idle"), 10_000, count=False, max_files=1)
     expected = TT.sum_on_idle(batch_messages(spark, BATCHES), gap_ms=10_000)
     assert sorted(got.collect()) == sorted(expected.select("id", "fired_at", "total").collect())
 
@@ -111,8 +112,8 @@ def test_idle_reports_drop_rows_below_the_current_watermark(spark, scratch_dir):
     second = [record(2, 50, [(1, 7)]), record(3, 120, [(1, 1)])]
     land(source, 0, first)
     land(source, 1, second)
-    got = J.stream_idle_reports(
-        spark, source, new_run(spark, "test_idle_late"), 10_000, count=False, delay="5 seconds", max_files=1
+    got = ST.stream_idle_reports(
+        spark, source, new_run(spark, "test_idle_late"), 10_000, count=False, delay_ms=5_000, max_files=1
     )
     expected = TT.sum_on_idle(batch_messages(spark, [first, [second[1]]]), gap_ms=10_000)
     assert sorted(got.collect()) == sorted(expected.select("id", "fired_at", "total").collect())
@@ -170,7 +171,7 @@ def test_a_table_in_part_files_is_read_like_one_file(spark, scratch_dir):
 def test_jobs_without_any_message_give_no_rows(spark, scratch_dir):
     source = os.path.join(scratch_dir, "in")
     land(source, 0, [("t", 0, 1, T0, 0, None, "not json")])  # made up for the test
-    for job in (J.ingest_validated_messages, J.totals_to_map, J.stream_window_sums_to_map, J.stream_running_totals):
+    for job in (J.ingest_validated_messages, J.totals_to_map, J.stream_window_sums_to_map, ST.stream_running_totals):
         assert job(spark, source, new_run(spark, "test_empty")).count() == 0
 
 
