@@ -160,10 +160,11 @@ def stream_session_windows(
     delay: str = "3 hours",
     glob: str | None = None,
     flush: bool = True,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Event-time sessions per id, each appended once the watermark passes its end."""
     prepare_streaming(spark)
-    msgs = stream_messages(records_with_control(spark, source, run, glob=glob), delay)
+    msgs = stream_messages(records_with_control(spark, source, run, glob=glob, max_files_per_trigger=max_files), delay)
     order = F.struct(*[F.col(c) for c in M.MESSAGE_ORDER])
     sessions = msgs.groupBy("id", F.session_window("event_time", _interval(gap_ms)).alias("s")).agg(
         F.count(F.lit(1)).alias("messages"),
@@ -184,7 +185,7 @@ def stream_session_windows(
 
 
 def stream_window_sums_to_map(
-    spark: SparkSession, source: Source, run: StreamRun, size_ms: int = 60_000, delay: str = "3 hours", glob: str | None = None
+    spark: SparkSession, source: Source, run: StreamRun, size_ms: int = 60_000, delay: str = "3 hours", glob: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Serving table of each id's latest window sum, updated every micro-batch.
 
@@ -194,7 +195,7 @@ def stream_window_sums_to_map(
     a newer one.
     """
     prepare_streaming(spark)
-    msgs = stream_messages(records_with_control(spark, source, run, glob=glob), delay)
+    msgs = stream_messages(records_with_control(spark, source, run, glob=glob, max_files_per_trigger=max_files), delay)
     sums = _window_sums(msgs, size_ms)
     table = run.output("table")
 
@@ -260,8 +261,10 @@ def _apply(df: DataFrame, key: str, processor, schema: str, time_mode: str) -> D
     )
 
 
-def _event_rows(spark: SparkSession, source: str, run: StreamRun, table: str, key: str, delay: str, glob: str | None):
-    rows = table_with_control(spark, source, run, table, glob=glob)
+def _event_rows(
+    spark: SparkSession, source: str, run: StreamRun, table: str, key: str, delay: str, glob: str | None, max_files: int | None
+) -> DataFrame:
+    rows = table_with_control(spark, source, run, table, glob=glob, max_files_per_trigger=max_files)
     rows = rows.withColumn("event_time", to_event_time("ts")).withWatermark("event_time", delay)
     rows = rows.dropDuplicatesWithinWatermark(["seq"]).where(F.col(key).isNotNull())
     return rows.withColumn("ts_ms", F.unix_millis("ts"))
@@ -274,10 +277,11 @@ def stream_start_end_durations(
     timeout_ms: int = 4 * 3_600_000,
     delay: str = "3 hours",
     glob: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """START/END matching per key with an event-time expiry of pending STARTs."""
     prepare_streaming(spark)
-    rows = _event_rows(spark, source, run, "marker_events", "key", delay, glob)
+    rows = _event_rows(spark, source, run, "marker_events", "key", delay, glob, max_files)
     pairs = rows.where(F.col("marker").isin("START", "END")).select("key", "marker", "seq", "ts_ms", "event_time")
     out = _apply(pairs, "key", ST.MarkerPairing(timeout_ms, EVENT_TIME_SHIFT_MS), "key string, start_ms long, end_ms long", "EventTime")
     path = run.output("durations")
@@ -299,10 +303,11 @@ def stream_terminated_sessions(
     delay: str = "3 hours",
     glob: str | None = None,
     flush: bool = True,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Playback sessions per device: closed by an end event at once, or by event-time inactivity."""
     prepare_streaming(spark)
-    rows = _event_rows(spark, source, run, "playback_events", "device_id", delay, glob)
+    rows = _event_rows(spark, source, run, "playback_events", "device_id", delay, glob, max_files)
     events = rows.select("device_id", "event", "seq", "ts_ms", "event_time")
     processor = ST.TerminatedSessions(timeout_ms, EVENT_TIME_SHIFT_MS, end_events)
     schema = "device_id int, start_ms long, end_ms long, events long, reason string"

@@ -106,7 +106,12 @@ def records_with_control(
 
 
 def table_with_control(
-    spark: SparkSession, path: str, run: StreamRun, name: str, glob: str | None = None
+    spark: SparkSession,
+    path: str,
+    run: StreamRun,
+    name: str,
+    glob: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A landed event table (marker or player events) as a stream, with the run's end-of-input markers.
 
@@ -114,7 +119,7 @@ def table_with_control(
     ignored by the keyed operators.
     """
     refuse_finished(spark, run)
-    data = read_table_stream(spark, path, name, glob=glob)
+    data = read_table_stream(spark, path, name, max_files_per_trigger, glob)
     control = read_table_stream(spark, run.control, name)
     return data.unionByName(control)
 

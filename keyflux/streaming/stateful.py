@@ -329,6 +329,8 @@ class SessionUpdates(StatefulProcessor):
         pdf = _on_time(_rows(rows, MESSAGE_BATCH_ORDER), timerValues, self.shift_ms)
         if pdf.empty:
             return
+        # Sessions that the watermark has passed end first: their values come before those of the new rows.
+        yield from self._close_passed(key, timerValues)
         sessions, owner = self._merge(self._open(), pdf)
         self.sessions.clear()
         self.sessions.put(sessions)
@@ -341,6 +343,9 @@ class SessionUpdates(StatefulProcessor):
         yield from self._emit(key, updates, timerValues)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self._close_passed(key, timerValues)
+
+    def _close_passed(self, key, timerValues) -> Iterator[pd.DataFrame]:
         watermark = self._watermark_ms(timerValues)
         done, still_open = [], []
         for s in self._open():
