@@ -25,7 +25,8 @@ JSON_OPTIONS = {
     "allowComments": "false",
 }
 
-OBJECT_ARRAY = "array<map<string,string>>"
+OBJECT = "map<string,string>"
+OBJECT_ARRAY = f"array<{OBJECT}>"
 ANY_ARRAY = "array<string>"
 
 # An accepted integer text: optional JSON white space, optional sign, ASCII digits.
@@ -92,6 +93,26 @@ def rejection_reason(value: Column, elements: Column) -> Column:
     )
 
 
+def field_names(value: Column) -> Column:
+    """For each object in the payload's first JSON value, the names of its fields, sorted.
+
+    The value is an array, of which all elements that are objects count, or an object itself. Names
+    that repeat are listed as often. Null if the value is neither.
+    """
+
+    def names(fields: Column) -> Column:
+        return F.array_sort(F.map_keys(fields))
+
+    # As text, a string that starts with a brace looks like an object. In a copy of the payload such
+    # strings start with a control character, which tells the two apart.
+    marked = any_array(F.regexp_replace(value, r'"(?=\{|\\u007[bB])', r'"\\u0001'))
+    parsed = F.zip_with(
+        marked, any_array(value), lambda kind, text: F.when(kind.startswith("{"), names(F.from_json(text, OBJECT, JSON_OPTIONS)))
+    )
+    found = F.coalesce(F.transform(payload_elements(value), names), parsed, F.array(names(F.from_json(value, OBJECT, JSON_OPTIONS))))
+    return F.filter(found, lambda x: x.isNotNull())
+
+
 def _named(element: Column, name: str) -> Column:
     """The values of an element's fields with this name in any ASCII case."""
     fields = F.filter(F.map_entries(element), lambda field: F.lower(field["key"]) == name.lower())

@@ -110,6 +110,24 @@ def record_status(records: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
 
+def payload_field_profile(records: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Per topic and list of field names: how many objects have it, in how many records, and since when.
+
+    Each record's objects are counted where the record is, so only one row per record and list is
+    aggregated, and that partly before the shuffle.
+    """
+    if dedupe:
+        records = dedupe_records(records)
+    lists = records.select("topic", "ts", P.field_names(F.col("value")).alias("lists"))
+    counted = F.transform(
+        F.array_distinct("lists"), lambda x: F.struct(x.alias("fields"), F.size(F.filter("lists", lambda y: y == x)).alias("n"))
+    )
+    rows = lists.select("topic", "ts", F.inline(counted))
+    return rows.groupBy("topic", "fields").agg(
+        F.sum("n").alias("objects"), F.count("*").alias("records"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+
+
 def format_messages(messages: DataFrame, key: str = "id", value: str = "quantity") -> DataFrame:
     """Render each message as a one-element payload string, keyed by its position columns."""
     return messages.where(F.col(key).isNotNull() & F.col(value).isNotNull()).select(
