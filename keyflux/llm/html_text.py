@@ -3,13 +3,15 @@
 Paragraphs earn points for their length and their commas, and pass them to their parent
 and half of them to its parent. A container's points are discounted by its link density,
 the share of its text that lies in links. The best container is kept, with all around it
-that is not mostly links, however short. Parts that are never content (navigation, forms,
+that is not mostly links, however short. If the page marks its article, that is kept whole,
+and beside it only what has points of its own. Parts that are never content (navigation, forms,
 adverts, comments and the like) are left out before scoring.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from itertools import chain
@@ -45,20 +47,19 @@ SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("ul ol dl table".split())
 PARAGRAPHS = frozenset("p pre blockquote td li dd".split())
-DEPTH = 500  # elements nested deeper count as part of the one at this depth
 
 
 class Node:
     """An element; `parts` holds its texts and child elements in page order."""
 
-    __slots__ = ("tag", "parent", "depth", "parts", "outside", "named", "score", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "depth", "parts", "outside", "named", "score", "chars", "link_chars", "commas")
 
     def __init__(self, tag: str, parent: Node | None, outside: bool = False, named: bool = False):
         self.tag, self.parent, self.outside, self.named = tag, parent, outside, named
         self.depth = parent.depth + 1 if parent else 0
         self.parts: list[str | Node] = []
         self.score = 0.0
-        self.chars = self.link_chars = 0
+        self.chars = self.link_chars = self.commas = 0
 
 
 class Tree(HTMLParser):
@@ -67,6 +68,7 @@ class Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None)
+        self.open: dict[str, list[Node]] = defaultdict(list)  # open elements by name, so that ends are found at any depth
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body" or self.at.tag == "head" and tag not in HEAD_PARTS:
@@ -82,8 +84,9 @@ class Tree(HTMLParser):
         hidden = "hidden" in named or named.get("aria-hidden") == "true" or (named.get("role") or "") in ROLES
         node = Node(tag, self.at, tag in OUTSIDE or hidden, bool(names.strip() and OUTSIDE_NAMES.search(names)))
         self.at.parts.append(node)
-        if tag not in VOID and node.depth < DEPTH:
+        if tag not in VOID:
             self.at = node
+            self.open[tag].append(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # HTML ignores the slash
@@ -101,14 +104,12 @@ class Tree(HTMLParser):
 
     def _close(self, tags: tuple[str, ...], barriers: frozenset[str]) -> None:
         """Leave the nearest open element of `tags`, unless one of `barriers` is in between."""
-        node = self.at
-        while node.parent is not None:
-            if node.tag in tags:
-                self.at = node.parent
-                return
-            if node.tag in barriers:
-                return
-            node = node.parent
+        nearest = max((self.open[tag][-1] for tag in tags if self.open[tag]), key=lambda node: node.depth, default=None)
+        if nearest is None or any(self.open[tag] and self.open[tag][-1].depth > nearest.depth for tag in barriers):
+            return
+        while self.at is not nearest.parent:
+            self.open[self.at.tag].pop()
+            self.at = self.at.parent
 
 
 def walk(root: Node) -> Iterator[Node | str]:
@@ -179,17 +180,18 @@ def best_container(root: Node) -> Node | None:
             opened.add(part)
             links += part.tag == "a"
             own = "".join(x for x in part.parts if isinstance(x, str)).strip()
-            part.chars, part.link_chars = len(own), len(own) if links else 0
+            part.chars, part.link_chars, part.commas = len(own), len(own) if links else 0, own.count(",")
             if part.tag not in PARAGRAPHS and part.tag in BLOCKS:  # text that stands in a container itself
-                part.score += points(len(own), own.count(","))
+                part.score += points(part.chars, part.commas)
             continue
         links -= part.tag == "a"
         for child in part.parts:
             if isinstance(child, Node) and not child.outside:
                 part.chars += child.chars
                 part.link_chars += child.link_chars
+                part.commas += child.commas
         if part.tag in PARAGRAPHS and part.parent:
-            earned = points(part.chars, sum(t.count(",") for t in walk(part) if isinstance(t, str)))
+            earned = points(part.chars, part.commas)
             part.parent.score += earned
             if part.parent.parent:
                 part.parent.parent.score += earned / 2
@@ -224,6 +226,12 @@ def leave_out_links(around: Node, kept: Node, enough: float) -> None:
     around.parts = [part for run in runs if stays(run) for part in run]
 
 
+def leave_out_weak(around: Node, kept: Node, enough: float) -> None:
+    """Of the parts of `around` keep only `kept`, a title, and what has `enough` points."""
+    nodes = [part for part in around.parts if isinstance(part, Node)]
+    around.parts = [n for n in nodes if n is kept or n.tag == "h1" or n.score * (1 - link_density(n)) > enough]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, one a line; empty if there is none."""
     tree = Tree()
@@ -238,16 +246,17 @@ def main_text(html: str | None) -> str:
         around = around.parent
     kept = around or best  # a marked article is kept whole
     enough = max(10, 0.2 * kept.score)
+    if around and kept.parent:  # beside a marked article, short parts are notices and the like
+        leave_out_weak(kept.parent, kept, enough)
+        return "\n".join(blocks(kept.parent))
     while kept.parent is not None:
         leave_out_links(kept.parent, kept, enough)
         kept = kept.parent
-        if around:  # what lies further out is not part of a marked article
-            break
     return "\n".join(blocks(kept))
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
-    """Columns `page_id`, `url` and `text`, the main text of each page. Null pages have an empty text."""
+    """Columns `page_id`, `url` and `text`, the main text of each page. Null pages have an empty text. Repeated rows stay."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

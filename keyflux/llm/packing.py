@@ -1,11 +1,11 @@
 """Packs documents into training sequences so that neighbours in a sequence are alike.
 
-A document's tokens are hashed to a vector of `DIMENSIONS` numbers. The vectors are cut
-into a grid, and the cells are walked along a Hilbert curve, which keeps near cells near.
-Documents are range-sorted by their place on the curve, and each task fills sequences
-from its stretch of the curve, cutting documents where a sequence is full. Only the last
-sequence of a task has room left. Copies share a place and are told apart by their key,
-so a large group of them spreads over several tasks.
+A document's tokens are hashed to a vector of `DIMENSIONS` numbers. What counts is its direction
+from the mean of all documents, since long documents lie nearer to the mean than short ones. The
+directions are cut into a grid, and the cells are walked along a Hilbert curve, which keeps near
+cells near. The curve is cut into stretches of about as many tokens each. Each task sorts one and
+fills sequences from it, cutting documents where a sequence is full. Only the last sequence of a
+task has room left. A stretch may end within a cell, so copies spread over several tasks.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from keyflux.llm.tokens import ByteTokenizer
 from keyflux.session import materialize
 
 DIMENSIONS, BITS = 4, 7
+COARSE = 14  # bits of a place that tell where a stretch ends
+TASK_TOKENS, MOST_TASKS = 1 << 21, 50_000  # tokens of a stretch, or more if there would be more stretches than that
 END = 1  # id behind every document
 
 
@@ -83,15 +85,26 @@ def pack(
     """
     rows = materialize(tokenized(documents, key, text, vocabulary))
     vector = [F.col(f"v{i}") for i in range(DIMENSIONS)]
-    centre = rows.agg(*(f(v) for v in vector for f in (F.avg, F.stddev_pop))).first()
-    scale = np.array([x or 0.0 for x in centre]).reshape(-1, 2)
+    mean = np.array([x or 0.0 for x in rows.agg(*(F.avg(v) for v in vector)).first()])
 
     @F.pandas_udf("long")
     def place(*columns: pd.Series) -> pd.Series:
-        # Three deviations to each side span the grid; what lies beyond is in the outermost cells.
-        spread = (np.column_stack(columns) - scale[:, 0]) / np.maximum(scale[:, 1], 1e-9)
-        cells = np.clip((spread + 3) / 6 * (1 << BITS), 0, (1 << BITS) - 1).astype(np.int64)
-        return pd.Series(hilbert_key(cells, BITS))
+        apart = np.column_stack(columns) - mean
+        apart /= np.maximum(np.sqrt((apart**2).sum(axis=1, keepdims=True)), 1e-12)
+        return pd.Series(hilbert_key(np.minimum((apart + 1) / 2 * (1 << BITS), (1 << BITS) - 1).astype(np.int64), BITS))
+
+    # Tokens before and in each of the coarse cells, of which there are 2^COARSE at most.
+    coarse = F.shiftright(place(*vector), DIMENSIONS * BITS - COARSE).cast("int")
+    cells = np.zeros(1 << COARSE, np.int64)
+    for cell, n in rows.groupBy(coarse).agg(F.sum(F.octet_length("ids") / 2).cast("long")).collect():
+        cells[cell] = n
+    before, total = np.concatenate([[0], cells.cumsum()[:-1]]), int(cells.sum())
+    tasks = min(max(1, total // TASK_TOKENS), MOST_TASKS)
+
+    @F.pandas_udf("int")
+    def stretch(place: pd.Series, within: pd.Series) -> pd.Series:
+        cell = place.to_numpy() >> DIMENSIONS * BITS - COARSE
+        return pd.Series(((before[cell] + within * cells[cell]) * tasks / max(1, total)).clip(0, tasks - 1).astype(np.int32))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, first = 0, TaskContext.get().partitionId() << 33
@@ -108,7 +121,9 @@ def pack(
 
     names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
     types = [pa.int64()] * 6 + [pa.binary()]
-    placed = rows.select("doc_id", "ids", place(*vector).alias("place"))
-    ordered = placed.repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id")
+    within = F.pmod(F.xxhash64("doc_id", F.crc32("ids")), F.lit(1 << 20)) / (1 << 20)
+    placed = rows.select("doc_id", "ids", place(*vector).alias("place"), within.alias("within"))
+    dealt = placed.select("doc_id", "ids", "place", stretch("place", "within").alias("stretch")).repartitionById(tasks, "stretch")
+    ordered = dealt.sortWithinPartitions("place", "doc_id")
     schema = ", ".join(f"{n} long" for n in names[:-1]) + ", ids binary"
     return ordered.select("doc_id", "ids").mapInArrow(fill, schema)

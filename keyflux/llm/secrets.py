@@ -43,7 +43,7 @@ KINDS = (
     # Long strings that hold both a digit and a capital.
     Kind(
         "opaque",
-        r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{32})(?=[^0-9]{0,31}[0-9])(?=[^A-Z]{0,31}[A-Z])[A-Za-z0-9+/_-]++",
+        r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{32})(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])[A-Za-z0-9+/_-]++",
         0,
         32,
         False,

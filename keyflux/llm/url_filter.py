@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from keyflux.llm.text import ascii_lower
 from keyflux.session import materialize
 
-LONGEST_WORD = 20
+UNSEEN = 2.3  # what each letter costs that no known word covers
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -71,19 +71,18 @@ def split_host(host: str, starts: Iterable[int], words: Iterable[str], counts: I
 
     Runs that no word covers cost more the longer they are, so that known words win over them.
     """
-    known: dict[int, dict[str, float]] = {}
+    known: dict[int, list[tuple[int, float]]] = {}
     for start, word, n in zip(starts, words, counts):
-        known.setdefault(start, {})[word] = math.log(n / total)
+        known.setdefault(start + len(word), []).append((start, math.log(n / total)))
     found = []
     for run in LETTERS.finditer(host):
         name, first = run[0], run.start()
-        best = [(0.0, 0)] + [(-math.inf, 0)] * len(name)  # for each end: log probability, start of the last word
-        for start in range(len(name)):
-            choices = known.get(first + start, {})
-            for end in range(start + 1, min(len(name), start + LONGEST_WORD) + 1):
-                unseen = -math.log(total) - 2.3 * (end - start)
-                value = best[start][0] + choices.get(name[start:end], unseen)
-                best[end] = max(best[end], (value, start))
+        best = [(0.0, 0)]  # for each end: log probability, start of the last word
+        unseen = (-math.inf, 0)  # the same if no known word ends here
+        for end in range(1, len(name) + 1):
+            unseen = max((unseen[0] - UNSEEN, unseen[1]), (best[-1][0] - math.log(total) - UNSEEN, end - 1))
+            choices = [(best[s - first][0] + p, s - first) for s, p in known.get(first + end, ()) if s >= first]
+            best.append(max(unseen, *choices) if choices else unseen)
         cuts = [len(name)]
         while cuts[-1]:
             cuts.append(best[cuts[-1]][1])
@@ -103,7 +102,7 @@ def count_words(texts: DataFrame, text: str) -> DataFrame:
     """Columns `word` and `n`: how often each word of letters occurs in a column of texts or pages."""
     plain = F.lower(F.regexp_replace(texts[text], r"<[^>]*+>", " "))
     words = texts.select(F.explode(F.regexp_extract_all(plain, F.lit(r"\p{L}++"), F.lit(0))).alias("word"))
-    return words.where(F.length("word") <= LONGEST_WORD).groupBy("word").agg(F.count("*").alias("n"))
+    return words.groupBy("word").agg(F.count("*").alias("n"))
 
 
 def host_words(hosts: DataFrame, counts: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -111,12 +110,13 @@ def host_words(hosts: DataFrame, counts: DataFrame, extra: Sequence[str] = ()) -
     more = hosts.sparkSession.createDataFrame([(w, 1) for name in extra for w in name.split()], "word string, n long")
     counts = materialize(counts.union(more).groupBy("word").agg(F.sum("n").alias("n")))
     total = counts.agg(F.sum("n")).first()[0] or 1
+    sizes = F.array(*[F.lit(r[0]) for r in counts.select(F.length("word")).distinct().collect()]).cast("array<int>")
     distinct = hosts.select("host").distinct()
     starts = F.sequence(F.lit(1), F.length("host"))
     pieces = (
         distinct.where("host <> ''")
         .select("host", F.explode(starts).alias("start"))
-        .select("host", "start", F.explode(F.sequence(F.lit(1), F.lit(LONGEST_WORD))).alias("size"))
+        .select("host", "start", F.explode(F.filter(sizes, lambda n: n <= F.length("host"))).alias("size"))
         .where(F.col("start") + F.col("size") <= F.length("host") + 1)
         .select("host", (F.col("start") - 1).alias("start"), F.substring("host", F.col("start"), F.col("size")).alias("word"))
     )

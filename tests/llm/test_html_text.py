@@ -31,6 +31,8 @@ AFTER = (
         f"<body>{NOISE}<div class='no-sidebar'>{ARTICLE}</div>{AFTER}",
         f"<body>{NOISE}<div class='content sidebar-right'>{ARTICLE}</div>{AFTER}",
         f"<body>{NOISE}<div class='post comments-open'>{ARTICLE}</div>{AFTER}",
+        f"<article>{ARTICLE}</article><div>Copyright 2020 Example Inc. All rights reserved.</div><div><h3>Subscribe</h3>to our letter</div>",
+        "<div><b>" * 600 + f"<article>{ARTICLE}<script>var a = 1, b = 2</script></article>{AFTER}",
         f"<body><div class='widget'>{ARTICLE}</div><footer>Imprint</footer>",
     ],
 )
@@ -63,6 +65,7 @@ def test_short_sections_around_the_best_container_are_kept():
 def test_very_deep_and_very_long_pages():
     assert html_text.main_text("<b>" * 50_000 + "<p>deep" * 2000).count("deep") == 2000
     assert html_text.main_text(f"<p>{FIRST}</p>" * 20_000).count("\n") == 19_999
+    assert html_text.main_text("<ul><li>a, b" * 20_000 + "</p></i>" * 20_000).count("a, b") == 20_000
 
 
 def test_extract_keeps_one_row_for_each_page(spark):

@@ -41,3 +41,9 @@ def test_copied_examples_are_told_from_live_values(spark):
     docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
     found = {(r["doc_id"], f["kind"], f["live"], f["repositories"], f["owners"]) for r in secrets.find_secrets(docs).collect() for f in r["findings"]}
     assert found == {(i, k, False, 9, 9) for i in range(9) for k in ("assign", "hex")} | {(d, "opaque", True, 1, 1) for d in (20, None)}
+
+
+def test_a_long_key_counts_wherever_its_first_digit_is(spark):
+    key = "abcdefghijklmnopqrstuvwxyzabcdefgh7QRSTUVWxyzabc"  # made up; the digit is its 35th character
+    docs = spark.createDataFrame([(1, f"see {key}", "o"), (2, f"see {key.lower()}", "o"), (3, f"see {key.replace('7', 'x')}", "o")], "doc_id int, text string, source string")
+    assert {r["doc_id"]: [f["kind"] for f in r["findings"]] for r in secrets.find_secrets(docs).collect()} == {1: ["opaque"], 2: [], 3: []}

@@ -55,3 +55,9 @@ def test_listed_names_are_not_sites_of_the_tables(spark, data_dir):
     host, _ = urls.host_and_path(F.col("url"))
     hosts = {r[0] for r in spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet").select(host).distinct().collect()}
     assert not [name for name in urls.BLOCKED + urls.ALLOWED if any(name.replace(" ", "") in h.replace("-", "") for h in hosts)]
+
+
+def test_long_words_are_known_words(spark):
+    word = "donaudampfschifffahrtsgesellschaft"
+    pages = spark.createDataFrame([(1, f"http://die{word}.example/", f"<p>die {word}, die")], "page_id int, url string, html string")
+    assert urls.judge(pages, urls.count_words(pages, "html")).first()["words"][:2] == ["die", word]
