@@ -8,17 +8,18 @@ greater offset); after a reset it can be lower than earlier commits.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflux.functions import payload as P
 from keyflux.operators.keyed_scan import keyed_scan
+from keyflux.session import write_out
 
 COMMIT_KEY = ["group_id", "topic", "src_partition"]
 PARTITION = ["topic", "src_partition"]
 COMMIT_ORDER = ["commit_ts", "committed_offset"]
-# Offsets in a block; ranges of offsets are joined to records block by block.
-OFFSET_BLOCK = 1_000_000
 
 
 def distinct_commits(offsets: DataFrame) -> DataFrame:
@@ -71,69 +72,90 @@ def latest_commits(offsets: DataFrame) -> DataFrame:
     )
 
 
-def records_in_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Each record with every range of `ranges` (`PARTITION`, `range_start`, `range_end`, end exclusive) that holds it.
+def running_counts(
+    records: DataFrame, points: DataFrame, at: str, of: str, names: Mapping[str, Column], inclusive: bool = False
+) -> DataFrame:
+    """Add to `points` sums over the records of their partition whose `of` is below (or at) their `at`.
 
-    Ranges are cut at multiples of `OFFSET_BLOCK`, so the join key holds a block of offsets and a
-    busy partition is spread over as many tasks as it has blocks.
+    `names` are the sums by name. Each record is read once, however many points lie behind it.
     """
-    first, last = (F.floor(F.col(c) / OFFSET_BLOCK) for c in ("range_start", "range_end"))
-    blocks = ranges.where("range_start < range_end").withColumn("_block", F.explode(F.sequence(first, last)))
-    placed = records.withColumn("_block", F.floor(F.col("src_offset") / OFFSET_BLOCK))
-    inside = (F.col("src_offset") >= F.col("range_start")) & (F.col("src_offset") < F.col("range_end"))
-    return placed.join(blocks, [*PARTITION, "_block"]).where(inside).drop("_block")
+    nothing = F.lit(None).cast(points.select(F.struct("*").alias("p")).schema["p"].dataType)
+    values = [(n, c.cast("long")) for n, c in names.items()]
+    both = records.select(*PARTITION, F.col(of).alias("_at"), nothing.alias("_point"), *[c.alias(f"_{n}") for n, c in values]).union(
+        points.select(*PARTITION, F.col(at), F.struct("*"), *[F.lit(0).cast("long") for _ in values])
+    )
+    # At equal places, records come first if they count.
+    rank = F.when(F.col("_point").isNull() == F.lit(inclusive), 0).otherwise(1)
+    sums = {n: F.col(f"_{n}") for n in names}
+    counted = keyed_scan(both.withColumn("_rank", rank), PARTITION, ["_at", "_rank"], sums=sums)
+    return counted.where("_point IS NOT NULL").select("_point.*", *names)
 
 
-def partition_lag(offsets: DataFrame, records: DataFrame, landed: DataFrame | None = None) -> DataFrame:
+def partition_lag(offsets: DataFrame, records: DataFrame) -> DataFrame:
     """Per group and partition: latest commit, log end and records not yet read.
 
-    `records` must hold one row per distinct record; the log end is taken from
-    `landed` (the raw records, copies included, when given), since a repeated
-    offset cannot change a maximum and needs no deduplication.
+    `records` must hold one row per distinct record.
     """
-    ends = (records if landed is None else landed).groupBy(*PARTITION).agg((F.max("src_offset") + 1).alias("log_end"))
-    latest = latest_commits(offsets).join(ends, PARTITION, "left")
-    unread = latest.select(*COMMIT_KEY, F.col("committed_offset").alias("range_start"), F.col("log_end").alias("range_end"))
-    behind = (
-        records_in_ranges(records.select(*PARTITION, "src_offset"), unread)
-        .groupBy(*COMMIT_KEY)
-        .agg(F.count(F.lit(1)).alias("behind"))
-    )
-    return latest.join(behind, COMMIT_KEY, "left").select(
+    ends = records.groupBy(*PARTITION).agg((F.max("src_offset") + 1).alias("log_end"), F.count("*").alias("_all"))
+    read = running_counts(records, latest_commits(offsets), "committed_offset", "src_offset", {"_read": F.lit(1)})
+    return read.join(ends, PARTITION, "left").select(
         *COMMIT_KEY,
         "committed_offset",
         "commit_ts",
         "log_end",
-        F.coalesce(F.col("behind"), F.lit(0).cast("long")).alias("behind"),
+        (F.coalesce("_all", F.lit(0)) - F.col("_read")).alias("behind"),
     )
 
 
-def pending_records(records: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
-    """Records a group has not processed: at or after its latest commit, or in a partition it never committed.
+def starting_offsets(offsets: DataFrame, group: str) -> dict[str, dict[int, int]]:
+    """Where a group goes on reading: its latest committed offset by topic and partition.
 
-    What is broadcast is one row for each topic partition that the group reads.
+    One number for each partition that the group reads, as a broker's `startingOffsets` has it.
     """
-    latest = latest_commits(offsets.where(F.col("group_id") == group)).select(*PARTITION, "committed_offset")
-    joined = records.join(F.broadcast(latest), PARTITION, "left")
-    pending = F.col("committed_offset").isNull() | (F.col("src_offset") >= F.col("committed_offset"))
-    return joined.where(pending).drop("committed_offset")
+    found: dict[str, dict[int, int]] = {}
+    for row in latest_commits(offsets.where(F.col("group_id") == group)).collect():
+        found.setdefault(row["topic"], {})[row["src_partition"]] = row["committed_offset"]
+    return found
+
+
+def from_offsets(records: DataFrame, start: Mapping[str, Mapping[int, int]]) -> DataFrame:
+    """Records at or after the starting offset of their partition, and all of partitions without one.
+
+    The offsets are part of the filter that is pushed into the scan, so files and row groups that
+    lie before them are not read.
+    """
+    if not any(start.values()):
+        return records
+
+    def either(conditions: Sequence[Column]) -> Column:
+        """The conditions joined by OR as a balanced tree, however many there are."""
+        half = len(conditions) // 2
+        return either(conditions[:half]) | either(conditions[half:]) if half else conditions[0]
+
+    places = [((F.col("topic") == t) & (F.col("src_partition") == p), o) for t, parts in start.items() for p, o in parts.items()]
+    return records.where(either([place & (F.col("src_offset") >= o) for place, o in places]) | ~either([place for place, _ in places]))
+
+
+def pending_records(records: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
+    """Records a group has not processed: at or after its latest commit, or in a partition it never committed."""
+    return from_offsets(records, starting_offsets(offsets, group))
 
 
 def reprocessed_after_reset(resets: DataFrame, records: DataFrame) -> DataFrame:
     """Per reset: distinct records (and their messages) in [committed_offset, previous_offset).
 
-    `records` must hold one row per distinct record. Only those in a range are decoded.
+    `records` must hold one row per distinct record. Both are differences of two running counts, so
+    a record is decoded once, however many resets lie over it.
     """
-    keys = [*COMMIT_KEY, "commit_ts", "committed_offset"]
-    again = resets.select(*keys, F.col("committed_offset").alias("range_start"), F.col("previous_offset").alias("range_end"))
     elements = P.payload_elements(F.col("value"))
     messages = F.when(P.rejection_reason(F.col("value"), elements).isNull(), F.size(elements)).otherwise(0)
-    counted = (
-        records_in_ranges(records.select(*PARTITION, "src_offset", "value"), again)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("records"), F.sum(messages.cast("long")).alias("messages"))
+    counted = write_out(records.select(*PARTITION, "src_offset", messages.alias("messages")))
+    points = resets.select(*COMMIT_KEY, "commit_ts", "committed_offset", "previous_offset")
+    for at, names in (("committed_offset", ("_r0", "_m0")), ("previous_offset", ("_r1", "_m1"))):
+        points = running_counts(counted, points, at, "src_offset", dict(zip(names, (F.lit(1), F.col("messages")))))
+    return points.select(
+        *COMMIT_KEY, "commit_ts", "committed_offset", (F.col("_r1") - F.col("_r0")).alias("records"), (F.col("_m1") - F.col("_m0")).alias("messages")
     )
-    return resets.select(*keys).join(counted, keys, "left").fillna(0, ["records", "messages"])
 
 
 def commit_lag_timeline(offsets: DataFrame, records: DataFrame) -> DataFrame:
@@ -155,25 +177,10 @@ def commit_lag_timeline(offsets: DataFrame, records: DataFrame) -> DataFrame:
         prev={"_previous": F.col("committed_offset")},
     )
 
-    def count_before(points: DataFrame, at: str, of: str, inclusive: bool, name: str) -> DataFrame:
-        """Add to `points` the number of records of their partition whose `of` is below (or at) their `at`."""
-        nothing = F.lit(None).cast(points.select(F.struct("*").alias("p")).schema["p"].dataType)
-        both = landed.select(*PARTITION, F.col(of).alias("_at"), nothing.alias("_point")).union(
-            points.select(*PARTITION, F.col(at), F.struct("*"))
-        )
-        # At equal places, records come first if they count.
-        rank = F.when(F.col("_point").isNull() == F.lit(inclusive), 0).otherwise(1)
-        counted = keyed_scan(
-            both.withColumn("_rank", rank),
-            PARTITION,
-            ["_at", "_rank"],
-            sums={name: F.col("_point").isNull().cast("long")},
-        )
-        return counted.where("_point IS NOT NULL").select("_point.*", name)
-
-    points = count_before(commits, "commit_ts", "arrived", True, "_arrived")
-    points = count_before(points, "committed_offset", "src_offset", False, "_read")
-    points = count_before(points, "_previous", "src_offset", False, "_read_before")
+    one = F.lit(1)
+    points = running_counts(landed, commits, "commit_ts", "arrived", {"_arrived": one}, inclusive=True)
+    points = running_counts(landed, points, "committed_offset", "src_offset", {"_read": one})
+    points = running_counts(landed, points, "_previous", "src_offset", {"_read_before": one})
 
     def left(read: str) -> Column:
         return F.greatest(F.col("_arrived") - F.col(read), F.lit(0))

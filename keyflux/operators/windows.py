@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflux.operators.keyed_scan import keyed_scan
+from keyflux.session import write_out
 
 DAY_MS = 86_400_000
 
@@ -66,12 +67,15 @@ def closed_window_sums(
     """Tumbling sums of the windows the watermark has closed.
 
     The watermark is the greatest `ts` in the input minus `delay_ms`; a window
-    is closed when its end is at or below it. The maximum is a scalar subquery,
-    computed once and used as a constant in the filter.
+    is closed when its end is at or below it. The sums are written once, each with
+    the greatest time in its window, from which the watermark is taken.
     """
-    watermark = df.agg(F.max(F.unix_millis(F.col(ts)))).scalar() - F.lit(delay_ms)
-    sums = tumbling_sum(df, key, value, size_ms, ts)
-    return sums.where(F.unix_millis("window_end") <= watermark)
+    sums = with_window(df, size_ms, ts).groupBy(key, "window_start", "window_end").agg(
+        F.sum(F.col(value).cast("long")).alias("total"), F.max(F.unix_millis(F.col(ts))).alias("_latest")
+    )
+    sums = write_out(sums)
+    watermark = sums.agg(F.max("_latest")).scalar() - F.lit(delay_ms)
+    return sums.where(F.unix_millis("window_end") <= watermark).drop("_latest")
 
 
 def approx_active_keys_per_window(

@@ -35,22 +35,22 @@ def commit_lag_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 def partition_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per group and partition: latest commit, log end, and records still to read."""
-    offsets = table(spark, root, "consumer_offsets")
     distinct = records(spark, root).select(*O.PARTITION, "src_offset")
-    return O.partition_lag(offsets, distinct, landed=table(spark, root, "topic_records"))
+    return O.partition_lag(table(spark, root, "consumer_offsets"), distinct)
 
 
 def resume_from_committed_offsets(spark: SparkSession, root: str, group: str = "totals-writer") -> DataFrame:
     """Per-id totals over the records a restarted group has not processed yet.
 
-    The totals are written first, and then the group's new commits, in a folder beside them.
+    Reading starts at the committed offsets. The totals are written first, and then the group's new
+    commits, in a folder beside them.
     """
-    return resume_group(spark, records(spark, root), table(spark, root, "consumer_offsets"), group, new_run(spark, "resume"))
+    return resume_group(spark, table(spark, root, "topic_records"), table(spark, root, "consumer_offsets"), group, new_run(spark, "resume"))
 
 
 def resume_group(spark: SparkSession, landed: DataFrame, offsets: DataFrame, group: str, run: StreamRun) -> DataFrame:
     """Total the group's pending records into `run`'s `totals`, then write its new positions to `commits`."""
-    pending = O.pending_records(landed, offsets, group)
+    pending = M.dedupe_records(O.pending_records(landed, offsets, group))
     totals = M.parse_messages(pending, dedupe=False).groupBy("id").agg(
         F.count(F.lit(1)).alias("messages"), F.sum(F.col("quantity").cast("long")).alias("total")
     )

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keyflux.operators import messages as M
-from keyflux.session import prepare_session
+from keyflux.session import prepare_session, write_out
 from keyflux.sources.tables import read_table
+from keyflux.sources.topics import to_console
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
@@ -20,6 +23,13 @@ def messages(spark: SparkSession, root: str) -> DataFrame:
     return M.parse_messages(records(spark, root), dedupe=False)
 
 
+def shown(rows: DataFrame, lines: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Write a report once and print it to the console: its rows, or `lines` made of what was written."""
+    written = write_out(rows)
+    to_console(lines(written) if lines else written)
+    return written
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     prepare_session(spark)
     return read_table(spark, root, name)

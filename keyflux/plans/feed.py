@@ -14,6 +14,8 @@ from keyflux.operators import messages as M
 from keyflux.operators import offsets as O
 from keyflux.operators import windows as W
 from keyflux.plans.common import DECODED_RECORDS_SQL, day_sql, messages, records
+from keyflux.sources.tables import read_written
+from keyflux.streaming.runner import new_run
 
 
 def parse_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -42,8 +44,16 @@ def filter_quantity(spark: SparkSession, root: str, threshold: int = 500) -> Dat
 
 
 def dedupe_records(spark: SparkSession, root: str) -> DataFrame:
-    """The landed records with replayed copies removed."""
-    return records(spark, root).select("topic", "src_partition", "src_offset", "ts", "ts_type", "key", "value")
+    """The landed records with replayed copies removed, written as a table."""
+    path = new_run(spark, "dedupe_records").output("records")
+    distinct = records(spark, root).select("topic", "src_partition", "src_offset", "ts", "ts_type", "key", "value")
+    distinct.write.parquet(path)
+    return read_written(spark, path, distinct.schema)
+
+
+def payload_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic, which lists of field names the payloads' objects have, how often and since when."""
+    return M.payload_field_profile(records(spark, root), dedupe=False)
 
 
 def retried_sends(spark: SparkSession, root: str) -> DataFrame:

@@ -69,8 +69,13 @@ def late_window_corrections(
 
 
 def quarantine_replay(spark: SparkSession, root: str) -> DataFrame:
-    """Replay job: quarantined records decoded again with names in any case and other fields ignored."""
-    return J.replay_quarantine(spark, feed.rejected_payloads(spark, root), new_run(spark, "quarantine_replay"))
+    """Replay job: quarantined records decoded again with names in any case and other fields ignored.
+
+    The quarantine is the table that an ingest of the landed records leaves.
+    """
+    ingest = new_run(spark, "quarantine_replay_ingest")
+    J.ingest_validated_messages(spark, root, ingest, glob=TOPIC_FILES)
+    return J.replay_quarantine(spark, J.read_ingested(spark, ingest, "quarantine"), new_run(spark, "quarantine_replay"))
 
 
 def totals_to_map(spark: SparkSession, root: str) -> DataFrame:

@@ -12,10 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflux.functions.payload import format_payload
 from keyflux.operators import sessions as S
 from keyflux.operators import totals as T
 from keyflux.operators import windows as W
-from keyflux.plans.common import DECODED_RECORDS_SQL, day_sql, messages, ts_from_ms_sql
+from keyflux.plans.common import DECODED_RECORDS_SQL, day_sql, messages, shown, ts_from_ms_sql
 from keyflux.session import materialize
 
 POSITIONED = ["topic", "src_partition", "src_offset", "pos", "id", "ts", "quantity"]
@@ -39,9 +40,11 @@ def cumulative_window_sum(spark: SparkSession, root: str, size_ms: int = 60_000)
 
 
 def closed_window_sums(spark: SparkSession, root: str, size_ms: int = 30_000, delay_ms: int = 0) -> DataFrame:
-    """Window sums of the windows the watermark has closed."""
-    return W.closed_window_sums(messages(spark, root), size_ms=size_ms, delay_ms=delay_ms).select(
-        "id", "window_start", "window_end", "total"
+    """Window sums of the windows the watermark has closed, also printed to the console as payloads."""
+    closed = W.closed_window_sums(messages(spark, root), size_ms=size_ms, delay_ms=delay_ms)
+    return shown(
+        closed.select("id", "window_start", "window_end", "total"),
+        lambda rows: rows.select(format_payload(F.col("id"), F.col("total")).alias("value")),
     )
 
 
@@ -51,13 +54,13 @@ def sum_on_idle(spark: SparkSession, root: str, gap_ms: int = 10_000) -> DataFra
 
 
 def count_on_idle(spark: SparkSession, root: str, gap_ms: int = 30_000) -> DataFrame:
-    """An id's lifetime message count each time it falls silent."""
-    return T.count_on_idle(messages(spark, root), gap_ms=gap_ms)
+    """An id's lifetime message count each time it falls silent, also printed to the console."""
+    return shown(T.count_on_idle(messages(spark, root), gap_ms=gap_ms))
 
 
 def capped_running_total(spark: SparkSession, root: str, gap_ms: int = 10_000, cap: int = 10) -> DataFrame:
-    """Running total whose carried sum is capped after a silence."""
-    return T.capped_running_total(messages(spark, root), gap_ms=gap_ms, cap=cap).select(*POSITIONED, "total")
+    """Running total whose carried sum is capped after a silence, also printed to the console."""
+    return shown(T.capped_running_total(messages(spark, root), gap_ms=gap_ms, cap=cap).select(*POSITIONED, "total"))
 
 
 def session_windows(spark: SparkSession, root: str, gap_ms: int = 5) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 from keyflux.operators import messages as M
 from keyflux.operators import offsets as O
 from keyflux.plans.commits import resume_group
-from keyflux.sources.tables import CONSUMER_OFFSETS, TOPIC_RECORDS
+from keyflux.sources.tables import CONSUMER_OFFSETS, TOPIC_RECORDS, read_table
 from keyflux.streaming.runner import new_run
 
 T0 = dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc)
@@ -65,3 +65,11 @@ def test_a_resumed_group_commits_what_it_read(spark):
     assert [(r.src_partition, r.committed_offset) for r in commits.collect()] == [(0, 22)]
     after = log.union(commits.select(log.columns))
     assert O.pending_records(landed, after, "g").count() == 0
+
+
+def test_reading_starts_at_the_committed_offsets(spark, data_dir):
+    log = spark.createDataFrame(COMMITS, CONSUMER_OFFSETS)
+    assert O.starting_offsets(log, "g") == {"t": {0: 15, 1: 3}} and O.starting_offsets(log, "other") == {}
+    landed = read_table(spark, f"{data_dir}/sf0.001", "topic_records")
+    plan = O.from_offsets(landed, {"stock-moves": {0: 700}})._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(src_offset," in plan.split("PushedFilters:")[1]
