@@ -1,11 +1,9 @@
-"""Keyed serving tables: one current value per key, last write wins.
+"""Serving maps, and outputs that are written by micro-batch.
 
-A streaming job writes each micro-batch's reduced rows (one per key) into its
-own `batch_id` partition of the table folder, replacing that partition if the
-micro-batch is delivered again. Readers take, per key, the row of the greatest
-batch id. Writes are therefore idempotent and never add a value twice, and a
-restart from the checkpoint leaves the same table. `compact_serving_table`
-rewrites the folder as one snapshot when the batch partitions pile up.
+A streaming job writes the rows of each micro-batch into their own `batch_id` partition of an
+output folder, replacing that partition if the micro-batch is delivered again. Writes are
+therefore idempotent and never add a row twice. Tables with one current row per key are in
+`keyflux.sources.keyed_table`.
 
 Snapshot maps exported from an external key-value store arrive as
 (map_name, entry_key, entry_value, written_at) rows and are read and merged
@@ -16,17 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-from keyflux.sources.tables import read_written
 
 BATCH_COLUMN = "batch_id"
 
 
 def write_serving_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows (one per key) as partition `batch_id`, replacing any earlier attempt."""
+    """Write one micro-batch's rows as partition `batch_id`, replacing any earlier attempt."""
     (
         df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
@@ -42,22 +37,6 @@ def latest_per_key(df: DataFrame, key: str, order: str, values: Sequence[str]) -
     return df.groupBy(key).agg(latest).select(key, *[F.col(f"_latest.{v}").alias(v) for v in values])
 
 
-def read_serving_table(
-    spark: SparkSession, path: str, key: str, values: Sequence[str], schema: StructType | None = None
-) -> DataFrame:
-    """The current table: each key's most recently written values.
-
-    With the `schema` of the written rows, a table that never got any has no rows.
-    """
-    rows = read_written(spark, path, StructType([*schema, StructField(BATCH_COLUMN, LongType())])) if schema else spark.read.parquet(path)
-    return latest_per_key(rows, key, BATCH_COLUMN, values)
-
-
-def compact_serving_table(spark: SparkSession, path: str, target: str, key: str, values: Sequence[str]) -> None:
-    """Write the current table to `target` as a single snapshot partition."""
-    write_serving_batch(read_serving_table(spark, path, key, values), target, 0)
-
-
 def map_lookup(snapshot: DataFrame, map_name: str = "totals", keys: Iterable[int] | None = None) -> DataFrame:
     """Entries of one map, optionally only for the given keys; the row count is the map's size."""
     entries = snapshot.where(F.col("map_name") == map_name)

@@ -18,7 +18,9 @@ from keyflux.operators import messages as M
 from keyflux.operators import serving as SV
 from keyflux.operators import windows as W
 from keyflux.plans import feed, keyed, markers
-from keyflux.plans.common import DECODED_RECORDS_SQL, messages, records, table, ts_from_ms_sql
+from keyflux.plans import common
+from keyflux.plans.common import DECODED_RECORDS_SQL, messages, records, ts_from_ms_sql
+from keyflux.sources.keyed_table import KeyedTable
 from keyflux.sources.topics import read_published, to_console, write_topic
 from keyflux.streaming import jobs as J
 from keyflux.streaming import totals as ST
@@ -80,32 +82,32 @@ def quarantine_replay(spark: SparkSession, root: str) -> DataFrame:
 
 def totals_to_map(spark: SparkSession, root: str) -> DataFrame:
     """Serving job: each id's latest running total, one row per id."""
-    return J.totals_to_map(spark, root, new_run(spark, "totals_to_map"), glob=TOPIC_FILES)
+    return ST.totals_to_map(spark, root, new_run(spark, "totals_to_map"), glob=TOPIC_FILES)
 
 
 def window_sums_to_map(spark: SparkSession, root: str, size_ms: int = 60_000) -> DataFrame:
     """Serving job: per id, the sum of its latest non-empty window, earlier windows overwritten."""
     run = new_run(spark, "window_sums_to_map")
-    path = run.output("table")
+    table = KeyedTable(spark, run.output("table"), "id int, window_start timestamp, total long", ["id"])
     tap = Observation("window_sums_to_map")
     msgs = M.observe_messages(messages(spark, root), tap)
     sums = W.tumbling_sum(msgs, size_ms=size_ms)
     latest = SV.latest_per_key(sums, "id", "window_start", ["window_start", "total"])
-    SV.write_serving_batch(latest, path, 0)
-    served = SV.read_serving_table(spark, path, "id", ["window_start", "total"])
+    table.upsert(latest, 0)
+    served = table.read()
     log.info("window_sums_to_map holds %d entries of %s", served.count(), tap.get)
     return served
 
 
 def map_lookup(spark: SparkSession, root: str, map_name: str = "totals", keys=None) -> DataFrame:
     """Entries of a serving-map snapshot, all or for the given keys."""
-    return SV.map_lookup(table(spark, root, "kv_snapshot"), map_name, keys)
+    return SV.map_lookup(common.table(spark, root, "kv_snapshot"), map_name, keys)
 
 
 def merge_totals_into_map(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the per-id totals of the landed feed into the snapshot's totals map, and write the result."""
     totals = messages(spark, root).groupBy("id").agg(F.sum(F.col("quantity").cast("long")).alias("total"))
-    entries = SV.map_lookup(table(spark, root, "kv_snapshot"), "totals")
+    entries = SV.map_lookup(common.table(spark, root, "kv_snapshot"), "totals")
     merged = SV.merge_into_map(entries, totals)
     run = new_run(spark, "merge_totals_into_map")
     merged.write.mode("overwrite").parquet(run.output("map"))

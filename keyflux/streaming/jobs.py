@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from keyflux.functions import payload as P
 from keyflux.operators import messages as M
 from keyflux.operators import serving as SV
+from keyflux.sources.keyed_table import KeyedTable
 from keyflux.sources.tables import read_written
 from keyflux.sources.topics import read_published, read_topic_stream, write_topic
 from keyflux.operators.sessions import PLAYBACK_END_EVENTS
@@ -189,53 +190,21 @@ def stream_window_sums_to_map(
 ) -> DataFrame:
     """Serving table of each id's latest window sum, updated every micro-batch.
 
-    Each micro-batch's updated windows are reduced to the latest window per id
-    and written under the batch id; readers take the greatest window start,
-    then the latest write, so a late update to an older window never replaces
-    a newer one.
+    A late update to an older window never replaces a newer one.
     """
     prepare_streaming(spark)
     msgs = stream_messages(records_with_control(spark, source, run, glob=glob, max_files_per_trigger=max_files), delay)
-    sums = _window_sums(msgs, size_ms)
-    table = run.output("table")
+    table = KeyedTable(spark, run.output("table"), "id int, window_start timestamp, total long", ["id"])
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        latest = SV.latest_per_key(batch, "id", "window_start", ["window_start", "total"])
-        SV.write_serving_batch(latest, table, batch_id)
+    def write(batch: DataFrame, number: int) -> None:
+        new = SV.latest_per_key(batch, "id", "window_start", ["window_start", "total"]).withColumn("is_new", F.lit(True))
+        before = table.read(before=number).join(new.select("id"), "id", "left_semi").withColumn("is_new", F.lit(False))
+        both = new.unionByName(before).withColumn("place", F.struct("window_start", "is_new"))
+        table.upsert(SV.latest_per_key(both, "id", "place", ["window_start", "total"]), number)
 
+    sums = _window_sums(msgs, size_ms)
     run_available(start_query(sums, run, "window_map", output_mode="update", foreach_batch=write, exact_lateness=True))
-    return read_window_map(spark, table)
-
-
-def read_window_map(spark: SparkSession, table: str) -> DataFrame:
-    schema = "id int, window_start timestamp, total bigint, batch_id bigint"
-    rows = read_written(spark, table, StructType.fromDDL(schema))
-    latest = F.max_by(F.struct("window_start", "total"), F.struct("window_start", SV.BATCH_COLUMN)).alias("_l")
-    return rows.groupBy("id").agg(latest).select("id", "_l.window_start", "_l.total")
-
-
-def totals_to_map(
-    spark: SparkSession, source: Source, run: StreamRun, glob: str | None = None, max_files: int | None = None
-) -> DataFrame:
-    """Serving table of each id's running total, one row per id, last write wins.
-
-    The streaming aggregate keeps each id's total in the state store and emits
-    the ids updated by each micro-batch; they are written under the batch id.
-    """
-    prepare_streaming(spark)
-    msgs = M.parse_messages(read_topic_stream(spark, source, glob=glob, max_files_per_trigger=max_files))
-    totals = msgs.groupBy("id").agg(F.sum(F.col("quantity").cast("long")).alias("total"))
-    table = run.output("table")
-    run_available(
-        start_query(
-            totals,
-            run,
-            "totals_map",
-            output_mode="update",
-            foreach_batch=lambda b, i: SV.write_serving_batch(b, table, i),
-        )
-    )
-    return SV.read_serving_table(spark, table, "id", ["total"], totals.schema)
+    return table.read()
 
 
 def publish_payloads(df: DataFrame, key: str, value: str) -> DataFrame:

@@ -96,11 +96,11 @@ def test_totals_map_is_idempotent_across_restarts(spark, scratch_dir):
     source = os.path.join(scratch_dir, "in")
     run = new_run(spark, "test_totals_map")
     land(source, 0, BATCHES[0])
-    J.totals_to_map(spark, source, run, max_files=1)
+    ST.totals_to_map(spark, source, run, max_files=1)
     land(source, 1, BATCHES[1])
     land(source, 2, BATCHES[2])
-    J.totals_to_map(spark, source, run, max_files=1)
-    got = J.totals_to_map(spark, source, run, max_files=1)
+    ST.totals_to_map(spark, source, run, max_files=1)
+    got = ST.totals_to_map(spark, source, run, max_files=1)
     expected = batch_messages(spark, BATCHES).groupBy("id").sum("quantity").collect()
     assert sorted((r.id, r.total) for r in got.collect()) == sorted((r[0], r[1]) for r in expected)
 
@@ -171,7 +171,7 @@ def test_a_table_in_part_files_is_read_like_one_file(spark, scratch_dir):
 def test_jobs_without_any_message_give_no_rows(spark, scratch_dir):
     source = os.path.join(scratch_dir, "in")
     land(source, 0, [("t", 0, 1, T0, 0, None, "not json")])  # made up for the test
-    for job in (J.ingest_validated_messages, J.totals_to_map, J.stream_window_sums_to_map, ST.stream_running_totals):
+    for job in (J.ingest_validated_messages, ST.totals_to_map, J.stream_window_sums_to_map, ST.stream_running_totals):
         assert job(spark, source, new_run(spark, "test_empty")).count() == 0
 
 
@@ -194,7 +194,7 @@ def test_a_job_with_an_interval_runs_until_stopped(spark, scratch_dir):
     source = os.path.join(scratch_dir, "in")
     land(source, 0, BATCHES[0])
     run, results = new_run(spark, "test_interval", every="0 seconds"), []
-    job = threading.Thread(target=lambda: results.append(J.totals_to_map(spark, source, run)))
+    job = threading.Thread(target=lambda: results.append(ST.totals_to_map(spark, source, run)))
     job.start()
 
     def query():
