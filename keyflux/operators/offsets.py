@@ -193,6 +193,47 @@ def commit_lag_timeline(offsets: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def group_wait_times(offsets: DataFrame, records: DataFrame) -> DataFrame:
+    """Per group, topic and UTC day of arrival: how long records waited until the group had read past them.
+
+    A group has read past a record at its earliest commit with a greater offset; resets change nothing.
+    Going down the offsets of a partition, that is the earliest commit so far. Quantiles are waits that
+    occur, taken from running counts over the distinct waits. `records` must hold one row per distinct
+    record.
+    """
+    landed = keyed_scan(records.select(*PARTITION, "src_offset", "ts"), PARTITION, ["src_offset"], maxes={"arrived": F.col("ts")})
+    readers = offsets.select("group_id", "topic").distinct()  # a row for each group and topic
+    waiting = landed.join(F.broadcast(readers), "topic").select(
+        *COMMIT_KEY, (-F.col("src_offset")).alias("down"), F.lit(0).alias("rank"), F.unix_millis("arrived").alias("arrived_ms"), F.lit(None).cast("long").alias("sooner")
+    )
+    commits = distinct_commits(offsets).select(
+        *COMMIT_KEY, (-F.col("committed_offset")).alias("down"), F.lit(1).alias("rank"), F.lit(None).cast("long"), -F.unix_millis("commit_ts")
+    )
+    passed = keyed_scan(waiting.union(commits), COMMIT_KEY, ["down", "rank"], maxes={"soonest": F.col("sooner")}).where("rank = 0")
+    key = ["group_id", "topic", "day"]
+    day = F.to_date(F.timestamp_millis("arrived_ms")).alias("day")
+    waits = passed.select("group_id", "topic", day, (-F.col("soonest") - F.col("arrived_ms")).alias("wait"))
+    counts = write_out(waits.groupBy(*key, "wait").agg(F.count("*").alias("n")))
+    ended = F.col("wait").isNotNull()
+    whole = counts.groupBy(*key).agg(
+        F.sum("n").alias("records"), F.coalesce(F.sum(F.when(~ended, F.col("n"))), F.lit(0)).alias("waiting"), F.max("wait").alias("wait_ms_max")
+    )
+    running = keyed_scan(counts.where(ended), key, ["wait"], sums={"up_to": F.col("n")}).join(whole.select(*key, "records", "waiting"), key)
+
+    def quantile(percent: int) -> Column:
+        enough = 100 * F.col("up_to") >= percent * (F.col("records") - F.col("waiting"))
+        return F.min(F.when(enough, F.col("wait"))).alias(f"wait_ms_p{percent}")
+
+    found = running.groupBy(*key).agg(quantile(50), quantile(99))
+    return whole.join(found, key, "left").select(*key[:2], "day", "records", "waiting", "wait_ms_p50", "wait_ms_p99", "wait_ms_max")
+
+
+def first_sends(records: DataFrame) -> DataFrame:
+    """Of records with the same topic, key, value and ts only the first, by partition and offset; null values go."""
+    first = F.min(F.struct("src_partition", "src_offset")).alias("first")
+    return records.where("value IS NOT NULL").groupBy("topic", "key", "value", "ts").agg(first).select("topic", "key", "value", "ts", "first.*")
+
+
 def offset_gaps(records: DataFrame) -> DataFrame:
     """Every maximal run of absent offsets between a partition's first and last offset.
 

@@ -190,3 +190,39 @@ def terminated_sessions(
         "events",
         F.when(F.col("_ended"), F.lit("end_event")).otherwise(F.lit("timeout")).alias("reason"),
     )
+
+
+# The state that an event puts a player in; others leave it as it is.
+PLAYER_STATES = {"Play": "playing", "Resume": "playing", "Pause": "paused", "Buffering": "buffering"}
+
+
+def playback_quality(
+    df: DataFrame, timeout_ms: int = 5_000, end_events: Sequence[str] = PLAYBACK_END_EVENTS, order: Sequence[str] = ("ts", "seq")
+) -> DataFrame:
+    """Per playback session, the milliseconds in each state and how often playing stalled.
+
+    Sessions are those of `terminated_sessions`. One starts in the state `unknown`, and the silence
+    after its last event counts for no state.
+    """
+    is_end = F.coalesce(F.col("event").isin(*end_events), F.lit(False))
+    numbered = number_gap_sessions(df, "device_id", timeout_ms, order, ends_session=is_end, keep_pieces=True)
+    state = F.coalesce(*[F.when(F.col("event") == e, name) for e, name in PLAYER_STATES.items()])
+    # The latest row that set a state; it counts if it lies in the same session.
+    setting = F.when(state.isNotNull(), F.struct("_session", *order, state.alias("state")))
+    scanned = keyed_scan(
+        numbered, ["device_id"], order, maxes={"_now": setting}, maxes_before={"_before": setting}, nxt={"_next": F.col(order[0])}
+    )
+
+    def known(name: str) -> Column:
+        return F.when(F.col(f"{name}._session") == F.col("_session"), F.col(f"{name}.state")).otherwise("unknown")
+
+    rows = scanned.select(
+        "*", known("_now").alias("_state"), known("_before").alias("_state_before"), F.when(~F.col("_ends"), _ms("_next") - _ms(order[0])).alias("_lasts")
+    )
+    times = [
+        F.coalesce(F.sum(F.when(F.col("_state") == name, F.col("_lasts"))), F.lit(0)).alias(f"{name}_ms")
+        for name in ("playing", "paused", "buffering", "unknown")
+    ]
+    stalls = F.count_if((F.col("_state") == "buffering") & (F.col("_state_before") != "buffering")).alias("stalls")
+    sessions = rows.groupBy("device_id", "_session", "_session_start").agg(F.max(F.when(is_end, F.col("event"))).alias("ended_by"), *times, stalls)
+    return sessions.withColumnRenamed("_session_start", "session_start").drop("_session")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyflux.operators import messages as M
 from keyflux.operators import offsets as O
-from keyflux.plans.common import DECODED_RECORDS_SQL, records, table
+from keyflux.plans.common import DECODED_RECORDS_SQL, day_sql, records, table
 from keyflux.sources.tables import read_written
 from keyflux.streaming.runner import StreamRun, new_run
 
@@ -33,6 +33,11 @@ def commit_lag_timeline(spark: SparkSession, root: str) -> DataFrame:
     return O.commit_lag_timeline(table(spark, root, "consumer_offsets"), records(spark, root))
 
 
+def group_wait_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per group, topic and day, how long records waited until they were read, and how many still wait."""
+    return O.group_wait_times(table(spark, root, "consumer_offsets"), records(spark, root))
+
+
 def partition_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per group and partition: latest commit, log end, and records still to read."""
     distinct = records(spark, root).select(*O.PARTITION, "src_offset")
@@ -126,3 +131,20 @@ SELECT o.group_id, o.topic, o.src_partition, o.commit_ts, o.committed_offset,
 FROM ordered o LEFT JOIN landed l
   ON l.topic = o.topic AND l.src_partition = o.src_partition AND l.arrived <= o.commit_ts
 GROUP BY o.group_id, o.topic, o.src_partition, o.commit_ts, o.committed_offset, o.previous_offset"""
+
+
+GROUP_WAIT_TIMES_SQL = "WITH " + DECODED_RECORDS_SQL + f"""
+, landed AS (
+  SELECT topic, src_partition, src_offset, max(ts) OVER (PARTITION BY topic, src_partition ORDER BY src_offset) AS arrived
+  FROM records
+), waits AS (
+  SELECT g.group_id, l.topic, {day_sql('l.arrived')} AS day,
+         (SELECT min(epoch_ms(c.commit_ts)) FROM consumer_offsets c
+          WHERE c.group_id = g.group_id AND c.topic = l.topic AND c.src_partition = l.src_partition
+            AND c.committed_offset > l.src_offset) - epoch_ms(l.arrived) AS wait
+  FROM landed l JOIN (SELECT DISTINCT group_id, topic FROM consumer_offsets) g ON g.topic = l.topic
+)
+SELECT group_id, topic, day, count(*) AS records, count(*) - count(wait) AS waiting,
+       percentile_disc(0.5) WITHIN GROUP (ORDER BY wait) AS wait_ms_p50,
+       percentile_disc(0.99) WITHIN GROUP (ORDER BY wait) AS wait_ms_p99, max(wait) AS wait_ms_max
+FROM waits GROUP BY group_id, topic, day"""

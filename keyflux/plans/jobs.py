@@ -152,6 +152,11 @@ def stream_arrival_window_sums(spark: SparkSession, root: str) -> DataFrame:
     return ST.stream_arrival_window_sums(spark, root, new_run(spark, "stream_arrival_window_sums"), glob=TOPIC_FILES)
 
 
+def stream_spike_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming alerts for ids whose 60-second sum closes far above their own recent level."""
+    return ST.stream_spike_alerts(spark, root, new_run(spark, "stream_spike_alerts"), glob=TOPIC_FILES)
+
+
 def stream_cumulative_window_sum(spark: SparkSession, root: str) -> DataFrame:
     """Streaming sums per id carried across 60-second windows, each appended once it has closed."""
     return ST.stream_cumulative_window_sum(spark, root, new_run(spark, "stream_cumulative_window_sum"), glob=TOPIC_FILES)
@@ -252,6 +257,14 @@ SELECT topic, src_partition, src_offset, pos,
        '[{"Id": "' || id || '","Quantity": "' || total || '"}]' AS value
 FROM totals"""
 
+STREAM_SPIKE_ALERTS_SQL = _W + keyed._window_sql(60_000) + f"""
+, judged AS (
+  SELECT *, list_sort(list(total) OVER (PARTITION BY id ORDER BY start_ms ROWS BETWEEN 9 PRECEDING AND 1 PRECEDING)) AS nine
+  FROM sums
+)
+SELECT id, {ts_from_ms_sql('start_ms')} AS window_start, {ts_from_ms_sql('start_ms + 60000')} AS window_end, total,
+       greatest(nine[5], 0) AS baseline
+FROM judged WHERE len(nine) = 9 AND total > 10 * greatest(nine[5], 0)"""
 STREAM_CUMULATIVE_WINDOW_SUM_SQL = keyed.CUMULATIVE_WINDOW_SUM_SQL
 STREAM_RUNNING_TOTALS_SQL = keyed.RUNNING_TOTAL_SQL
 STREAM_CAPPED_TOTALS_SQL = keyed.CAPPED_RUNNING_TOTAL_SQL

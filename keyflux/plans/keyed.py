@@ -16,7 +16,9 @@ from keyflux.functions.payload import format_payload
 from keyflux.operators import sessions as S
 from keyflux.operators import totals as T
 from keyflux.operators import windows as W
-from keyflux.plans.common import DECODED_RECORDS_SQL, day_sql, messages, shown, ts_from_ms_sql
+from keyflux.operators.messages import parse_messages
+from keyflux.operators.offsets import first_sends
+from keyflux.plans.common import DECODED_RECORDS_SQL, day_sql, messages, shown, table, ts_from_ms_sql
 from keyflux.session import materialize
 
 POSITIONED = ["topic", "src_partition", "src_offset", "pos", "id", "ts", "quantity"]
@@ -63,6 +65,15 @@ def capped_running_total(spark: SparkSession, root: str, gap_ms: int = 10_000, c
     return shown(T.capped_running_total(messages(spark, root), gap_ms=gap_ms, cap=cap).select(*POSITIONED, "total"))
 
 
+def count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Every depot count of an id against its previous count and the moves between, to find missing stock.
+
+    A message that was sent twice counts once.
+    """
+    sends = first_sends(table(spark, root, "topic_records").where(F.col("topic").isin("depot-counts", "stock-moves")))
+    return T.count_reconciliation(parse_messages(sends, dedupe=False))
+
+
 def session_windows(spark: SparkSession, root: str, gap_ms: int = 5) -> DataFrame:
     """Event-time sessions per id with count, sum and last quantity."""
     return S.session_windows(messages(spark, root), gap_ms=gap_ms)
@@ -231,3 +242,22 @@ EMIT_ON_CHANGE_SQL = "WITH updates AS (" + SESSION_UPDATES_SQL + """
 )
 SELECT id, emitted_at, kind, value, topic, src_partition, src_offset, pos
 FROM ordered WHERE value IS DISTINCT FROM coalesce(prev, 0)"""
+
+
+COUNT_RECONCILIATION_SQL = _W + """
+, sends AS (
+  SELECT topic, src_partition, src_offset FROM records WHERE value IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY topic, key, value, ts ORDER BY src_partition, src_offset) = 1
+), kept AS (
+  SELECT m.*, m.topic = 'depot-counts' AS is_count FROM messages m JOIN sends USING (topic, src_partition, src_offset)
+  WHERE m.topic IN ('depot-counts', 'stock-moves')
+), summed AS (
+  SELECT *, coalesce(sum(quantity) FILTER (NOT is_count) OVER w, 0) AS moved, count(*) FILTER (NOT is_count) OVER w AS moves
+  FROM kept WINDOW w AS (PARTITION BY id ORDER BY ts, topic, src_partition, src_offset, pos ROWS UNBOUNDED PRECEDING)
+), paired AS (
+  SELECT *, lag(quantity) OVER w AS previous, coalesce(lag(moved) OVER w, 0) AS moved_before, coalesce(lag(moves) OVER w, 0) AS moves_before
+  FROM summed WHERE is_count WINDOW w AS (PARTITION BY id ORDER BY ts, topic, src_partition, src_offset, pos)
+)
+SELECT src_partition, src_offset, pos, id, ts, quantity AS counted, previous AS previous_counted, moves - moves_before AS moves,
+       CAST(moved - moved_before AS BIGINT) AS moved, CAST(quantity - previous - (moved - moved_before) AS BIGINT) AS difference
+FROM paired"""

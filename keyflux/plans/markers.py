@@ -39,6 +39,11 @@ def terminated_sessions(spark: SparkSession, root: str, timeout_ms: int = 5_000)
     return S.terminated_sessions(playback_rows(spark, root), timeout_ms=timeout_ms)
 
 
+def playback_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per playback session, how long the device was playing, paused or buffering, to find poor connections."""
+    return S.playback_quality(playback_rows(spark, root))
+
+
 # Reference SQL (DuckDB) for the reports above, checked against them by the tests.
 _PAIRS_SQL = """
 WITH rows AS (SELECT DISTINCT ON (seq) seq, key, marker, ts FROM marker_events),
@@ -82,7 +87,7 @@ UNION ALL
 SELECT seq, key, marker, ts, 'ignored' FROM rows
 WHERE key IS NULL OR marker IS NULL OR marker NOT IN ('START', 'END')"""
 
-TERMINATED_SESSIONS_SQL = f"""
+_PLAYBACK_SQL = """
 WITH rows AS (SELECT DISTINCT ON (seq) seq, device_id, event, ts FROM playback_events),
 flagged AS (
   SELECT *, coalesce(event IN ('Playback.Aborted', 'Playback.Completed', 'Playback.Error',
@@ -95,7 +100,10 @@ flagged AS (
 ), sessioned AS (
   SELECT *, sum(starts) OVER (PARTITION BY device_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS session
   FROM stepped
-), sessions AS (
+)"""
+
+TERMINATED_SESSIONS_SQL = _PLAYBACK_SQL + f"""
+, sessions AS (
   SELECT device_id, session, min(ts) AS session_start, max(ts) AS last_ts, count(*) AS events,
          last(is_end ORDER BY ts, seq) AS ended
   FROM sessioned GROUP BY device_id, session
@@ -104,3 +112,26 @@ SELECT device_id, session_start,
        CASE WHEN ended THEN last_ts ELSE {ts_from_ms_sql('epoch_ms(last_ts) + 5000')} END AS session_end,
        events, CASE WHEN ended THEN 'end_event' ELSE 'timeout' END AS reason
 FROM sessions"""
+
+
+PLAYBACK_QUALITY_SQL = _PLAYBACK_SQL + """
+, placed AS (
+  SELECT *, CASE event WHEN 'Play' THEN 'playing' WHEN 'Resume' THEN 'playing' WHEN 'Pause' THEN 'paused'
+                       WHEN 'Buffering' THEN 'buffering' END AS sets,
+         epoch_ms(lead(ts) OVER (PARTITION BY device_id, session ORDER BY ts, seq)) - epoch_ms(ts) AS lasts
+  FROM sessioned
+), stated AS (
+  SELECT *, coalesce(last_value(sets IGNORE NULLS) OVER (PARTITION BY device_id, session ORDER BY ts, seq
+                                                        ROWS UNBOUNDED PRECEDING), 'unknown') AS state
+  FROM placed
+), changed AS (
+  SELECT *, state = 'buffering' AND lag(state, 1, 'unknown') OVER (PARTITION BY device_id, session ORDER BY ts, seq) <> 'buffering' AS stall
+  FROM stated
+)
+SELECT device_id, min(ts) AS session_start, max(event) FILTER (is_end) AS ended_by,
+       CAST(coalesce(sum(lasts) FILTER (state = 'playing'), 0) AS BIGINT) AS playing_ms,
+       CAST(coalesce(sum(lasts) FILTER (state = 'paused'), 0) AS BIGINT) AS paused_ms,
+       CAST(coalesce(sum(lasts) FILTER (state = 'buffering'), 0) AS BIGINT) AS buffering_ms,
+       CAST(coalesce(sum(lasts) FILTER (state = 'unknown'), 0) AS BIGINT) AS unknown_ms,
+       count(*) FILTER (stall) AS stalls
+FROM changed GROUP BY device_id, session"""
