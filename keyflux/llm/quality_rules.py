@@ -134,6 +134,10 @@ def keep_good(documents: DataFrame, text: str = "text", sample_rows: int = 2000)
     Null and empty texts have no words and are rejected. Repeated rows are judged alike.
     """
     column = documents[text]
-    rules = standard_rules(features(column, words(column)))
-    order = order_rules(documents.select(column), rules, sample_rows)
-    return documents.where(rejected_by(order).isNull())
+    order = order_rules(documents.select(column), standard_rules(features(column, words(column))), sample_rows)
+
+    def cascade(tokens: Column) -> Column:
+        rules = {rule.name: rule for rule in standard_rules(features(column, tokens))}
+        return rejected_by([rules[rule.name] for rule in order])
+
+    return documents.where(let(words(column), cascade).isNull())  # the words are split once for all rules
