@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,7 @@ from keyflux.llm.text import ascii_lower
 from keyflux.session import materialize
 
 UNSEEN = 2.3  # what each letter costs that no known word covers
+BUCKETS = 1 << 18  # words share a weight if their hashes agree, so that weights have a bounded size
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -90,12 +92,52 @@ def split_host(host: str, starts: Iterable[int], words: Iterable[str], counts: I
     return found
 
 
-def word_weights(blocked: Sequence[str], allowed: Sequence[str]) -> Mapping[str, float]:
-    """Naive Bayes weights: how much each word speaks for blocking, in log odds, add-one smoothed."""
-    counts = [Counter(w for name in names for w in name.split()) for names in (blocked, allowed)]
-    words = set().union(*counts)
-    share = [{w: (c[w] + 1) / (c.total() + len(words)) for w in words} for c in counts]
-    return {w: math.log(share[0][w] / share[1][w]) for w in words}
+class Weights(NamedTuple):
+    """A fitted classifier: log odds of blocking, before any word is seen and for each bucket of words."""
+
+    prior: float
+    words: np.ndarray
+
+    def score(self, words: Iterable[str]) -> float:
+        return self.prior + sum(float(self.words[bucket(word)]) for word in words)
+
+
+def bucket(word: str) -> int:
+    return zlib.crc32(word.encode()) % BUCKETS
+
+
+def weigh(counts: Iterable[tuple[int, int, int]], prior: float = 0.0) -> Weights:
+    """Naive Bayes weights, add-one smoothed, for the buckets' counts in blocked and in allowed addresses."""
+    found = np.zeros((2, BUCKETS))
+    for place, blocked, allowed in counts:
+        found[:, place] = blocked, allowed
+    seen = found.sum(axis=0) > 0
+    shares = (found + 1) / (found.sum(axis=1, keepdims=True) + max(1, seen.sum()))
+    return Weights(prior, np.where(seen, np.log(shares[0] / shares[1]), 0.0))
+
+
+def weigh_names(blocked: Sequence[str], allowed: Sequence[str]) -> Weights:
+    """Weights for names of sites, given as words."""
+    counts = [Counter(bucket(w) for name in names for w in name.split()) for names in (blocked, allowed)]
+    return weigh((place, counts[0][place], counts[1][place]) for place in counts[0] | counts[1])
+
+
+def fit(labelled: DataFrame, counts: DataFrame, url: str = "url", blocked: str = "blocked") -> Weights:
+    """Weights for a table of addresses and whether each is blocked, of any size.
+
+    Hosts are split by the word counts of `count_words`. All words of all addresses count; what the
+    driver gets is two numbers for each bucket. Rows without a label or an address are left out, and
+    repeated rows count as often as they occur.
+    """
+    host, path = host_and_path(labelled[url])
+    rows = labelled.select(host.alias("host"), path.alias("path"), labelled[blocked].cast("boolean").alias("blocked")).where("blocked IS NOT NULL AND host <> ''")
+    split = materialize(host_words(rows, counts))
+    own = F.regexp_extract_all(F.lower("path"), F.lit(r"\p{L}++"), F.lit(0))
+    words = rows.join(split, "host").select("blocked", F.explode(F.concat("words", own)).alias("word"))
+    place = (F.crc32(F.col("word").cast("binary")) % BUCKETS).cast("int").alias("place")
+    sides = [F.count_if("blocked"), F.count_if(~F.col("blocked"))]
+    n_blocked, n_allowed = rows.agg(*sides).first()
+    return weigh(words.groupBy(place).agg(*sides).collect(), math.log((n_blocked + 1) / (n_allowed + 1)))
 
 
 def count_words(texts: DataFrame, text: str) -> DataFrame:
@@ -138,26 +180,26 @@ def judge(
     rules: Sequence[Rule] = (),
     key: str = "page_id",
     url: str = "url",
-    blocked: Sequence[str] = BLOCKED,
-    allowed: Sequence[str] = ALLOWED,
+    weights: Weights | None = None,
 ) -> DataFrame:
     """Each page's `page_id`, `host`, `path`, fitting `rule`, host `words`, `score` and `verdict`.
 
     The longest fitting rule decides. Without one, a positive score (log odds of the words in host
-    and path) blocks. `counts` has the word counts of `count_words`; `blocked` and `allowed` are
-    names as words, from which the classifier is fitted here. Null addresses have an empty host and
+    and path) blocks. `counts` has the word counts of `count_words`, and `weights` those of `fit`.
+    Without weights, the listed names serve as an example. Null addresses have an empty host and
     path and are allowed. Repeated rows stay.
     """
     host, path = host_and_path(pages[url])
     rows = pages.select(pages[key].alias("page_id"), host.alias("host"), path.alias("path"))
-    weights = word_weights(blocked, allowed)
+    listed = () if weights else (*BLOCKED, *ALLOWED)
+    weights = weights or weigh_names(BLOCKED, ALLOWED)
 
     @F.pandas_udf("double")
     def score(words: pd.Series, path: pd.Series) -> pd.Series:
         tokens = ([*(() if w is None else w), *LETTERS.findall(p.lower())] for w, p in zip(words, path))
-        return pd.Series([sum(weights.get(t, 0.0) for t in found) for found in tokens], dtype=np.float64)
+        return pd.Series([weights.score(found) if found else 0.0 for found in tokens], dtype=np.float64)
 
-    split = materialize(host_words(rows, counts, [*blocked, *allowed]))  # each host is split once
+    split = materialize(host_words(rows, counts, listed))  # each host is split once
     judged = rows.join(split, "host", "left").select(
         "page_id", "host", "path", fitting_rule(F.col("host"), F.col("path"), rules).alias("found"), "words", score("words", "path").alias("score")
     )

@@ -1,6 +1,7 @@
 import itertools
 import math
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -61,3 +62,20 @@ def test_long_words_are_known_words(spark):
     word = "donaudampfschifffahrtsgesellschaft"
     pages = spark.createDataFrame([(1, f"http://die{word}.example/", f"<p>die {word}, die")], "page_id int, url string, html string")
     assert urls.judge(pages, urls.count_words(pages, "html")).first()["words"][:2] == ["die", word]
+
+
+def test_weights_of_labelled_addresses_equal_a_plain_count(spark):
+    # Made-up addresses and labels.
+    rows = [("http://casino-river.example/win/now", True), ("http://casino.example/win", True), ("http://river.example/map", False),
+            ("http://river.example/map", False), ("http://river.example/", None), (None, True)]
+    pages = spark.createDataFrame([("<p>casino river example win now map",)], "html string")
+    weights = urls.fit(spark.createDataFrame(rows, "url string, blocked boolean"), urls.count_words(pages, "html"))
+    words = [Counter("casino river example win now casino example win".split()), Counter("river example map river example map".split())]
+    known = set(words[0]) | set(words[1])
+    for word in known:
+        share = [(c[word] + 1) / (c.total() + len(known)) for c in words]
+        assert math.isclose(weights.words[urls.bucket(word)], math.log(share[0] / share[1]))
+    assert weights.prior == 0 and weights.score(["unheard"]) == 0
+    new = spark.createDataFrame([(1, "http://casinowin.example/"), (2, "http://rivermap.example/")], "page_id int, url string")
+    found = urls.judge(new, urls.count_words(pages, "html"), weights=weights)
+    assert {r["page_id"]: r["verdict"] for r in found.collect()} == {1: "block", 2: "allow"}
