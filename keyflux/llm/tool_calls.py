@@ -129,8 +129,9 @@ def link(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
     `call_0` again: each takes the next result, and all but the first have it as a problem. A call without an
     identifier gets one from its place. Rows without a conversation, and results without an identifier,
     belong nowhere and are left out. Returns `conversation`, `step`, `turn`, `place`, `call_id`, `problem`
-    (null if all is well, else joined by "; "), `message`: JSON with sorted keys and no blanks, and `more_results`:
-    what further results of the call hold. Arguments that are no JSON are null.
+    (null if all is well, else joined by "; "), `message`: JSON with sorted keys and no blanks, `more_results`:
+    what further results of the call hold. `arguments` keeps their text as it came: those that are no JSON are
+    null in the message, and numbers of 39 digits or more are rounded there, which is a problem too.
     """
     own = F.coalesce("call_id", F.concat_ws("-", F.lit("call"), "turn", "place"))
     made = calls.where("conversation IS NOT NULL").select("conversation", own.alias("call_id"), "turn", "place", "name", "arguments")
@@ -158,15 +159,18 @@ def link(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
     )
     reused = F.when(F.col("number") > 1, "reused identifier")
     several = F.when(F.size("more_results") > 0, "several results")
+    digits = F.regexp_extract_all("arguments", F.lit("[0-9]{39,}+"), F.lit(0))
+    rounded = F.when(F.exists(digits, lambda n: ~F.contains(F.to_json("parsed"), n)), "rounded number")
     rows = linked.select(
         "conversation",
         "step",
         "turn",
         "place",
         "call_id",
-        F.nullif(F.concat_ws("; ", found, reused, several), F.lit("")).alias("problem"),
+        F.nullif(F.concat_ws("; ", found, reused, several, rounded), F.lit("")).alias("problem"),
         F.to_json(message).alias("message"),
         "more_results",
+        "arguments",
     )
     # Sorting reads its input twice, first for a sample of the keys.
     return materialize(rows).orderBy("conversation", F.asc_nulls_last("step"), "turn", "place", "call_id", "message")

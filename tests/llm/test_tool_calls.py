@@ -75,3 +75,9 @@ def test_calls_that_share_an_identifier_are_all_kept(spark):
         (1, 3, 6, "r6", f"{again}; several results", ["more"]), (2, 0, 1, "rx", None, []), (2, 0, 1, "ry", again, []),
         (2, None, 0, "early", "result without a call", []), (2, None, 0, "too", "result without a call", []),
     ]
+
+
+def test_arguments_stay_as_they_came(spark):
+    long = '{"text":"a","limit":' + "7" * 41 + "}"
+    rows = run(spark, [(1, 0, 0, "a", "find", long), (1, 0, 1, "b", "find", '{"text":')], [(1, 1, "a", "x"), (1, 1, "b", "x")])
+    assert [(r["arguments"], r["problem"]) for r in rows] == [(long, "rounded number"), ('{"text":', "arguments are not an object")]
