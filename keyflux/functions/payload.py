@@ -29,8 +29,8 @@ OBJECT = "map<string,string>"
 OBJECT_ARRAY = f"array<{OBJECT}>"
 ANY_ARRAY = "array<string>"
 
-# An accepted integer text: optional JSON white space, optional sign, ASCII digits.
-INTEGER_TEXT = r"^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$"
+# An accepted integer text: an optional sign and ASCII digits, with ASCII white space around them.
+INTEGER_TEXT = r"^[ \t\n\x0B\f\r]*([+-]?[0-9]+)[ \t\n\x0B\f\r]*\z"
 
 # Rejection reasons, from the outermost problem inwards.
 NOT_OBJECT_ARRAY = "not_object_array"

@@ -45,7 +45,7 @@ def integer_field_sql(x: str) -> str:
         f"(CASE json_type({x}) "
         f"WHEN 'BIGINT' THEN TRY_CAST(CAST({x} AS BIGINT) AS INTEGER) "
         f"WHEN 'UBIGINT' THEN TRY_CAST(CAST({x} AS UBIGINT) AS INTEGER) "
-        f"WHEN 'VARCHAR' THEN TRY_CAST(regexp_extract({x} ->> '$', '^[ \\t\\n\\r]*([+-]?[0-9]+)[ \\t\\n\\r]*$', 1) AS INTEGER) "
+        f"WHEN 'VARCHAR' THEN TRY_CAST(regexp_extract({x} ->> '$', '^[ \\t\\n\\v\\f\\r]*([+-]?[0-9]+)[ \\t\\n\\v\\f\\r]*$', 1) AS INTEGER) "
         f"END)"
     )
 

@@ -47,6 +47,8 @@ CASES = [
     ('[{"Id":"１１１","Quantity":1}]', "bad_value"),
     ('[{"Id":"n/a","Quantity":1}]', "bad_value"),
     ('[{"Id":1,"Quantity":2},{"Id":"a","Quantity":3}]', "bad_value"),
+    ('[{"Id": "5\\f","Quantity": "\\u000b5\\n"}]', [(5, 5)]),
+    ('[{"Id": "5\\u2028","Quantity": "5"}]', "bad_value"),
 ]
 
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from keyflux.operators import messages as M
 from keyflux.sources.tables import TOPIC_RECORDS
 
-INT_TEXT = re.compile(r"^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$")
+INT_TEXT = re.compile(r"[ \t\n\v\f\r]*([+-]?[0-9]+)[ \t\n\v\f\r]*\Z")
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -67,7 +67,7 @@ numbers = st.one_of(
 )
 texts = st.one_of(
     numbers.map(lambda n: json.dumps(n)),
-    st.sampled_from(['" 12 "', '"+5"', '"１２"', '"n/a"', '""', '"1 2"', '"\\t7"']),
+    st.sampled_from(['" 12 "', '"+5"', '"１２"', '"n/a"', '""', '"1 2"', '"\\t7"', '"7\\f"', '"7\\u2028"', '"7\\u000b"']),
 )
 values = st.one_of(numbers, texts, st.sampled_from(["null", "true", "{}", "[1]"]))
 names = st.sampled_from(['"Id"', '"Quantity"', '"id"', '"x"'])
