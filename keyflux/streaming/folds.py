@@ -38,6 +38,7 @@ class MicroBatch(NamedTuple):
     """The messages of a micro-batch that are neither replays nor late, and what is known after it."""
 
     messages: DataFrame  # the message frame and `arrived`, when the job took it in
+    rejected: DataFrame  # new records whose payload is no list of messages, with the reason
     number: int
     watermark_ms: int | None  # no message below it can count any more; null before the first message
 
@@ -125,7 +126,7 @@ class Fold:
                     watermark = greatest - self.delay_ms
                     if before is not None:
                         on_time = self._on_time(messages, before - self.delay_ms, number)
-                step(MicroBatch(on_time, number, watermark))
+                step(MicroBatch(on_time, decoded.where("reason IS NOT NULL"), number, watermark))
                 self.seen.add(batch, number, note)
             finally:
                 messages.unpersist()

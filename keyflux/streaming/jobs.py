@@ -19,12 +19,14 @@ from pyspark.sql.types import StructType
 from keyflux.functions import payload as P
 from keyflux.operators import messages as M
 from keyflux.operators import serving as SV
+from keyflux.session import prepare_session
 from keyflux.sources.keyed_table import KeyedTable
 from keyflux.sources.tables import read_written
-from keyflux.sources.topics import read_published, read_topic_stream, write_topic
+from keyflux.sources.topics import read_published, write_topic
 from keyflux.operators.sessions import PLAYBACK_END_EVENTS
 from keyflux.streaming import stateful as ST
-from keyflux.streaming.messages import EVENT_TIME_SHIFT_MS, from_event_time, stream_messages, to_event_time
+from keyflux.streaming.folds import Fold, MicroBatch
+from keyflux.streaming.messages import EVENT_TIME_SHIFT_MS, from_event_time, stream_messages, with_event_time
 from keyflux.streaming.runner import (
     StreamRun,
     drain,
@@ -42,36 +44,29 @@ def _interval(ms: int) -> str:
     return f"{ms} milliseconds"
 
 
-def ingest_validated_messages(spark: SparkSession, source: Source, run: StreamRun, glob: str | None = None) -> DataFrame:
+def ingest_validated_messages(
+    spark: SparkSession, source: Source, run: StreamRun, glob: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Validate a topic into a messages table and a quarantine table, both partitioned by UTC date.
 
     Each micro-batch writes its rows into (date, batch_id) partitions with
     dynamic overwrite, so a redelivered micro-batch replaces its own earlier
-    attempt; the stateful deduplication in the checkpoint keeps a replayed
-    record from landing twice across micro-batches. Returns the messages table.
+    attempt. A replayed record lands once, however late its copy comes. Returns the messages table.
     """
-    prepare_streaming(spark)
-    records = read_topic_stream(spark, source, glob=glob).dropDuplicates(M.RECORD_KEY)
-    decoded = M.decode_records(records)
-    messages_path, quarantine_path = run.output("messages"), run.output("quarantine")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        msgs = M.explode_messages(batch).withColumn("date", F.to_date("ts"))
-        bad = batch.where(F.col("reason").isNotNull()).select(
-            *M.RECORD_KEY, "ts", "key", "value", "reason", F.to_date("ts").alias("date")
-        )
-        for rows, path in ((msgs, messages_path), (bad, quarantine_path)):
+    prepare_session(spark)
+
+    def write(batch: MicroBatch) -> None:
+        bad = batch.rejected.select(*M.RECORD_KEY, "ts", "key", "value", "reason")
+        for rows, table in ((batch.messages.drop("arrived"), "messages"), (bad, "quarantine")):
             (
-                rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+                rows.withColumns({"date": F.to_date("ts"), "batch_id": F.lit(batch.number).cast("long")})
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("date", "batch_id")
-                .parquet(path)
+                .parquet(run.output(table))
             )
-        batch.unpersist()
 
-    run_available(start_query(decoded, run, "ingest", foreach_batch=write))
+    Fold(spark, run, "ingest").process(source, write, glob=glob, max_files=max_files)
     return read_ingested(spark, run)
 
 
@@ -103,16 +98,30 @@ def relay_filtered(records: DataFrame, threshold: int = 500) -> DataFrame:
 
 
 def stream_filter_relay(
-    spark: SparkSession, source: Source, run: StreamRun, threshold: int = 500, glob: str | None = None
+    spark: SparkSession,
+    source: Source,
+    run: StreamRun,
+    threshold: int = 500,
+    glob: str | None = None,
+    max_files: int | None = None,
+    kafka: Mapping[str, str] | None = None,
+    topic: str | None = None,
 ) -> DataFrame:
-    """Relay a topic continuously: keep quantity above `threshold`, publish the re-encoded messages."""
-    prepare_streaming(spark)
-    relayed = relay_filtered(read_topic_stream(spark, source, glob=glob), threshold)
+    """Relay a topic continuously: keep quantity above `threshold`, publish the re-encoded messages.
+
+    With `kafka` (producer options) and `topic`, they are also sent to a broker.
+    """
+    prepare_session(spark)
     target = run.output("published")
-    run_available(
-        start_query(relayed, run, "relay", foreach_batch=lambda b, i: write_topic(b, target, batch_id=i))
-    )
-    return read_published(spark, target, relayed.schema).select(*M.MESSAGE_KEY, "value")
+
+    def relay(batch: MicroBatch) -> None:
+        payloads = M.format_messages(M.filter_quantity(batch.messages, threshold))
+        write_topic(payloads, target, batch_id=batch.number)
+        if kafka:
+            write_topic(payloads, topic, kafka=kafka)
+
+    Fold(spark, run, "relay").process(source, relay, glob=glob, max_files=max_files)
+    return read_published(spark, target, "topic string, src_partition int, src_offset long, pos int, value string")
 
 
 def _window_sums(messages: DataFrame, size_ms: int) -> DataFrame:
@@ -234,8 +243,7 @@ def _event_rows(
     spark: SparkSession, source: str, run: StreamRun, table: str, key: str, delay: str, glob: str | None, max_files: int | None
 ) -> DataFrame:
     rows = table_with_control(spark, source, run, table, glob=glob, max_files_per_trigger=max_files)
-    rows = rows.withColumn("event_time", to_event_time("ts")).withWatermark("event_time", delay)
-    rows = rows.dropDuplicatesWithinWatermark(["seq"]).where(F.col(key).isNotNull())
+    rows = with_event_time(rows, delay=delay).dropDuplicatesWithinWatermark(["seq"]).where(F.col(key).isNotNull())
     return rows.withColumn("ts_ms", F.unix_millis("ts"))
 
 

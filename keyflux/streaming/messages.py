@@ -3,7 +3,7 @@
 The watermark is defined on records that carry at least one message (and on
 end-of-input markers), so it follows the greatest message time of earlier
 micro-batches. Replayed copies are dropped by a deduplication whose state is
-bounded by the watermark; without a watermark it keeps every record key.
+bounded by the watermark.
 
 Spark's streaming watermark starts at the epoch, which would make every time
 before 1970 (such as unset producer times of -1 ms) late in the first
@@ -40,21 +40,17 @@ def with_event_time(df: DataFrame, ts: str = "ts", delay: str = "3 hours") -> Da
     return df.withColumn("event_time", to_event_time(ts)).withWatermark("event_time", delay)
 
 
-def stream_messages(records: DataFrame, delay: str | None = "3 hours") -> DataFrame:
+def stream_messages(records: DataFrame, delay: str = "3 hours") -> DataFrame:
     """Decode a stream of topic records into the message frame.
 
-    With `delay`, messages whose time is below the watermark (the greatest
+    Messages whose time is below the watermark (the greatest
     message time of earlier micro-batches minus `delay`) are dropped by the
     stateful operators downstream. Each micro-batch reports how many messages it had and their
     quantity sum.
     """
     decoded = M.decode_records(records)
     carrying = (F.col("reason").isNull() & (F.size("elements") > 0)) | (F.col("topic") == END_OF_INPUT_TOPIC)
-    kept = decoded.where(carrying).withColumn("event_time", to_event_time("ts"))
-    if delay:
-        kept = kept.withWatermark("event_time", delay)
-    else:
-        kept = kept.dropDuplicates(M.RECORD_KEY)
+    kept = with_event_time(decoded.where(carrying), delay=delay)
     rows = kept.select(*M.RECORD_KEY, "ts", "event_time", F.posexplode_outer("elements").alias("pos", "element"))
     typed = rows.select(
         *M.RECORD_KEY,
@@ -66,5 +62,5 @@ def stream_messages(records: DataFrame, delay: str | None = "3 hours") -> DataFr
     )
     # Deduplicated by message, so that the rows reported as late are messages. End-of-input
     # markers hold none; they must get as far as this to move the watermark.
-    distinct = typed.dropDuplicatesWithinWatermark(M.MESSAGE_KEY) if delay else typed
+    distinct = typed.dropDuplicatesWithinWatermark(M.MESSAGE_KEY)
     return M.observe_messages(distinct.where("pos IS NOT NULL"))

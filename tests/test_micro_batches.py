@@ -141,6 +141,18 @@ def test_arrival_windows_hold_every_message_once(spark, scratch_dir):
     assert totals == {r["id"]: r["sum(quantity)"] for r in messages(spark).groupBy("id").sum("quantity").collect()}
 
 
+def test_spikes_are_judged_by_the_windows_before(spark, scratch_dir):
+    got = run_in_parts(spark, scratch_dir, ST.stream_spike_alerts, RECORDS, TOPIC_RECORDS, factor=1, size_ms=1000, delay_ms=1000)
+    expected, windows = [], {}
+    for r in sorted(W.tumbling_sum(messages(spark), size_ms=1000).collect(), key=lambda r: r.window_start):
+        before = windows.setdefault(r.id, [])
+        baseline = max(0, sorted(before[-9:])[4]) if len(before) >= 9 else None
+        if baseline is not None and r.total > baseline:
+            expected.append((r.id, r.window_start, r.window_end, r.total, baseline))
+        before.append(r.total)
+    assert expected and sorted(map(tuple, got.collect())) == sorted(expected)
+
+
 def test_late_messages_are_listed_with_their_job(spark, scratch_dir):
     late = [("t", 0, 1000 + i, at_ms(i), 0, None, '[{"Id": 1, "Quantity": 1}]') for i in range(3)]
     for index, rows in enumerate([RECORDS[0], late, RECORDS[1]]):
