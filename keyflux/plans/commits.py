@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keyflux.operators import messages as M
 from keyflux.operators import offsets as O
+from keyflux.operators import repartition as R
 from keyflux.plans.common import DECODED_RECORDS_SQL, day_sql, records, table
 from keyflux.sources.tables import read_written
 from keyflux.streaming.runner import StreamRun, new_run
@@ -67,6 +68,23 @@ def resume_group(spark: SparkSession, landed: DataFrame, offsets: DataFrame, gro
     return read_written(spark, run.output("totals"), totals.schema)
 
 
+def repartition_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Every record in a topic of twice as many partitions, with each key in one of them.
+
+    The moved records are written first, and then where each group goes on reading.
+    """
+    return move_topics(spark, records(spark, root), table(spark, root, "consumer_offsets"), new_run(spark, "repartition"))
+
+
+def move_topics(spark: SparkSession, landed: DataFrame, offsets: DataFrame, run: StreamRun) -> DataFrame:
+    """Write the moved records to `run`'s `records`, and the groups' new positions to `positions`."""
+    moved = R.move_records(landed)
+    moved.write.parquet(run.output("records"))
+    written = read_written(spark, run.output("records"), moved.schema)
+    R.moved_positions(written, offsets).write.parquet(run.output("positions"))
+    return written
+
+
 # Reference SQL (DuckDB) for the reports above, checked against them by the tests.
 _COMMITS_SQL = """
 commits AS (
@@ -148,3 +166,41 @@ SELECT group_id, topic, day, count(*) AS records, count(*) - count(wait) AS wait
        percentile_disc(0.5) WITHIN GROUP (ORDER BY wait) AS wait_ms_p50,
        percentile_disc(0.99) WITHIN GROUP (ORDER BY wait) AS wait_ms_p99, max(wait) AS wait_ms_max
 FROM waits GROUP BY group_id, topic, day"""
+
+
+# Murmur2 in numbers below 2^32: 1540483477 is its factor and 2538058380 its seed.
+REPARTITION_TOPIC_SQL = """
+WITH records AS (
+  SELECT DISTINCT ON (topic, src_partition, src_offset) topic, src_partition, src_offset, ts, key, value FROM topic_records
+), octets AS (
+  SELECT DISTINCT key, list_transform(range(strlen(key)), lambda i: CAST('0x' || substr(hex(encode(key)), 2 * i + 1, 2) AS BIGINT)) AS b
+  FROM records WHERE key IS NOT NULL
+), words AS (
+  SELECT key, b, list_transform(range(len(b) // 4), lambda i:
+           (b[4*i+1] + 256 * b[4*i+2] + 65536 * b[4*i+3] + 16777216 * b[4*i+4]) * 1540483477 % 4294967296) AS w,
+         b[len(b) // 4 * 4 + 1 :] AS rest
+  FROM octets
+), body AS (
+  SELECT key, rest, list_reduce(
+           list_prepend(xor(2538058380, len(b)), list_transform(w, lambda k: xor(k, k >> 24) * 1540483477 % 4294967296)),
+           lambda h, k: xor(h * 1540483477 % 4294967296, k)) AS h
+  FROM words
+), ended AS (
+  SELECT key, CASE WHEN len(rest) = 0 THEN h ELSE
+           xor(h, rest[1] + 256 * coalesce(rest[2], 0) + 65536 * coalesce(rest[3], 0)) * 1540483477 % 4294967296 END AS h
+  FROM body
+), mixed AS (
+  SELECT key, xor(h, h >> 13) * 1540483477 % 4294967296 AS h FROM ended
+), hashes AS (
+  SELECT key, xor(h, h >> 15) % 2147483648 AS h FROM mixed
+), sizes AS (
+  SELECT topic, 2 * count(DISTINCT src_partition) AS n FROM records GROUP BY topic
+), placed AS (
+  SELECT r.*, CAST(coalesce(h.h, r.src_offset) % s.n AS INTEGER) AS new_partition,
+         max(ts) OVER (PARTITION BY r.topic, src_partition ORDER BY src_offset) AS arrived
+  FROM records r JOIN sizes s ON s.topic = r.topic LEFT JOIN hashes h ON h.key = r.key
+)
+SELECT topic, src_partition, src_offset, new_partition,
+       row_number() OVER (PARTITION BY topic, new_partition ORDER BY arrived NULLS FIRST, src_partition, src_offset) - 1 AS new_offset,
+       ts, key, value
+FROM placed"""
