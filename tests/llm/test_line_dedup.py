@@ -35,3 +35,16 @@ def test_counts_dropped_lines_and_takes_an_empty_table(spark):
     rows = line_dedup.drop_frequent_lines(docs, min_documents=3, dropped="gone").collect()
     assert {(r["text"], r["gone"]) for r in rows} == {("", 5002)}
     assert line_dedup.drop_frequent_lines(docs.limit(0)).count() == 0
+
+
+def test_later_crawls_go_on_with_the_counts(spark, scratch_dir):
+    folder = f"{scratch_dir}/it's counted"
+    crawls = [[(100 * c + i, f"Menu\nonly {c}\n{'Imprint' if i else c}") for i in range(3)] for c in range(6)]  # made-up lines
+    for number, rows in enumerate([*crawls, crawls[-1]]):
+        crawl = min(number, 5)  # the last one is repeated, as after a restart
+        docs = spark.createDataFrame(rows, "doc_id int, text string")
+        kept = line_dedup.drop_frequent_lines(docs, min_documents=7, batches=2, counts=folder, crawl=f"week {crawl}")
+        so_far = [row for c in crawls[: crawl + 1] for row in c]
+        assert sorted(map(tuple, kept.collect())) == [r for r in by_hand(so_far, 7) if r[0] >= 100 * crawl]
+    with pytest.raises(ValueError):
+        line_dedup.drop_frequent_lines(docs, min_documents=8, counts=folder, crawl="week 6")
