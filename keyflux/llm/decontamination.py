@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame
 
 from keyflux.session import materialize
 
-WORD = re.compile(r"\w+")
+# Scripts written without blanks: Thai to Khmer, kana, Han. Each of their characters is a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 BASE, MODULUS = 1_000_003, (1 << 61) - 1
 BLOCK_CHARS = 2_000_000  # text of benchmark items that a task holds at once
 
 
 def tokens(text: str | None) -> list[str]:
-    """Words in lower case, without punctuation."""
+    """Words in lower case, without punctuation; characters where a script has no blanks."""
     return WORD.findall((text or "").lower())
 
 
@@ -81,8 +83,8 @@ class Benchmark:
             for i in range(len(item) - min_words + 1):
                 self.seeds[tuple(item[i : i + min_words])].add(place)
 
-    def covered(self, text: str | None) -> Iterator[tuple[int, float]]:
-        """Items that share a seed with the text, and the share of their words under tiles."""
+    def covered(self, text: str | None) -> Iterator[tuple[int, float, int]]:
+        """Items that share a seed with the text, the share of their words under tiles, and the longest tile."""
         get, n = self.numbers.get, self.min_words
         words = [get(w, 0) for w in tokens(text)]
         places, run = defaultdict(set), 0
@@ -98,7 +100,8 @@ class Benchmark:
                 near += [words[i]] if i == last + 1 else [0, words[i]]
                 last = i
             key, item = self.items[place]
-            yield key, sum(length for _, _, length in tiles(item, near, n)) / len(item)
+            lengths = [length for _, _, length in tiles(item, near, n)]
+            yield key, sum(lengths) / len(item), max(lengths, default=0)
 
 
 def contaminated(
@@ -110,9 +113,13 @@ def contaminated(
     item_text: str = "text",
     min_words: int = 5,
     min_coverage: float = 0.6,
+    long_run: int = 13,
 ) -> DataFrame:
     """Columns `doc_id`, `item_id`, `coverage`: documents that hold most of an item's words in tiles.
 
+    A document that quotes `long_run` words of an item or more in one piece is found as well, however
+    long the item is. `coverage` is the share of the item's words that the document holds.
+
     Items with fewer than `min_words` words, and null or empty texts on either side, match
     nothing. Repeated documents give repeated rows. The documents are never shuffled: each
     task compares its own with all items. The items go out in blocks of `BLOCK_CHARS`
@@ -129,8 +136,8 @@ def contaminated(
                 hits = [
                     {"doc_id": batch.column(0)[i].as_py(), "item_id": item, "coverage": share}
                     for i, value in enumerate(batch.column(1))
-                    for item, share in held.covered(value.as_py())
-                    if share >= min_coverage
+                    for item, share, longest in held.covered(value.as_py())
+                    if share >= min_coverage or longest >= long_run
                 ]
                 if hits:
                     yield pa.RecordBatch.from_pylist(hits, pa.schema({"doc_id": "int64", "item_id": "int64", "coverage": "float64"}))

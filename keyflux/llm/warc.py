@@ -32,6 +32,11 @@ CHUNK, BUFFER = 1 << 13, 1 << 22
 RECORD = "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary"
 
 
+def address(path: str) -> str:
+    """A path as pyarrow takes it: Spark's names for S3 folders are its own."""
+    return re.sub(r"^s3[an]://", "s3://", path)
+
+
 def digest(payload: bytes) -> str:
     """SHA-1 in base 32, as WARC files give it."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -87,7 +92,7 @@ def write(
     records = rows.join(first, "digest", "left").select("page", "url", "payload", revisits.alias("response"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = fs.FileSystem.from_uri(address(folder))
         store.create_dir(root, recursive=True)
         name, size = f"{uuid4()}.warc.gz", 0
         with store.open_output_stream(f"{root}/{name}", compression=None) as out:
@@ -183,7 +188,7 @@ def read(files: DataFrame, range_bytes: int = 64 << 20) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, start in zip(*(c.to_pylist() for c in batch.columns)):
-                store, name = fs.FileSystem.from_uri(path)
+                store, name = fs.FileSystem.from_uri(address(path))
                 rows, size = [], 0
                 with BufferedReader(store.open_input_file(name), BUFFER) as file:
                     for record in records(file, start, start + range_bytes):

@@ -53,3 +53,16 @@ def test_many_blocks_give_the_same_rows(spark, monkeypatch):
     docs = items.withColumnRenamed("item_id", "doc_id")
     monkeypatch.setattr(dec, "BLOCK_CHARS", 50)
     assert sorted((r["doc_id"], r["item_id"]) for r in dec.contaminated(docs, items).collect()) == [(i, i) for i in range(5)]
+
+
+def test_finds_long_quotations_and_text_without_blanks(spark):
+    item = [f"w{i}" for i in range(100)]  # made-up words
+    chinese = "水在标准大气压下的沸点是一百摄氏度"
+    docs = [(1, " ".join(["x", *item[40:53], "y"])), (2, " ".join(["x", *item[40:52], "y", *item[:6]])), (3, f"有人说{chinese}，对吗"), (4, "水在河里，沸点很高")]
+    docs = spark.createDataFrame(docs, "doc_id int, text string")
+    items = spark.createDataFrame([(1, " ".join(item)), (2, chinese)], "item_id int, text string")
+    assert sorted(map(tuple, dec.contaminated(docs, items).collect())) == [(1, 1, 0.13), (3, 2, 1.0)]
+
+
+def test_words_of_spaced_scripts_stay_whole():
+    assert dec.tokens("L'Été 2024, naïve_x 한국어 тест カタ word水") == ["l", "été", "2024", "naïve_x", "한국어", "тест", "カ", "タ", "word", "水"]

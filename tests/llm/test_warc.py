@@ -47,3 +47,8 @@ def test_every_cut_reads_each_record_once():
     for step in (7, 100, 4096, len(data)):
         found = [r for at in range(0, len(data), step) for r in warc.records(io.BytesIO(data), at, min(at + step, len(data)))]
         assert [warc.parsed(r)["page_id"] for r in found] == [*range(20), *range(20)]
+
+
+def test_addresses_of_object_stores():
+    paths = ["s3a://bucket/s3a://x", "s3://bucket/x", "/data/s3a://x", "gs://bucket/x"]
+    assert [warc.address(p) for p in paths] == ["s3://bucket/s3a://x", *paths[1:]]
