@@ -95,3 +95,10 @@ def test_record_status_counts_messages(spark):
     assert status[1] == ("accepted", 2)
     assert status[10] == ("not_object_array", 0)
     assert len(status) == len(CASES)
+
+
+def test_a_payload_is_parsed_once_for_its_messages(spark, capsys):
+    rows = [("t", 0, 1, T0, 0, None, '[{"Id": 1, "Quantity": 2}]')]
+    M.parse_messages(spark.createDataFrame(rows, TOPIC_RECORDS), dedupe=False).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("from_json(ArrayType(MapType") == 1
