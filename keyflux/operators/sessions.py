@@ -9,7 +9,7 @@ task that holds part of it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,6 +100,37 @@ def session_windows(
     )
 
 
+STRETCH_ORDER = ["start_ts", *POSITION_COLUMNS]
+
+
+def as_stretches(messages: DataFrame) -> DataFrame:
+    """Each message as a stretch of time, which a session that is still open is too, with its latest message."""
+    return messages.select("id", F.col("ts").alias("start_ts"), F.col("ts").alias("last_ts"), *POSITION_COLUMNS, "quantity")
+
+
+def join_stretches(rows: DataFrame, gap_ms: int, sums: Mapping[str, Column] | None = None) -> DataFrame:
+    """Join an id's stretches into sessions wherever one starts at most `gap_ms` after all before it have ended.
+
+    Adds `session_start`, `ends`, true on a session's last row, and `latest`, which is there the
+    session's latest message. `sums` are running sums over the id.
+    """
+    latest = F.struct("last_ts", *POSITION_COLUMNS, "quantity")
+    near = keyed_scan(
+        rows,
+        ["id"],
+        STRETCH_ORDER,
+        sums=sums,
+        maxes={"latest": latest},
+        maxes_before={"_reached": F.col("last_ts")},
+        nxt={"_next_start": F.col("start_ts")},
+        keep_pieces=True,
+    )
+    starts = F.col("_reached").isNull() | (_ms("start_ts") - _ms("_reached") > F.lit(gap_ms))
+    found = keyed_scan(near, ["id"], STRETCH_ORDER, maxes={"session_start": F.when(starts, F.col("start_ts"))})
+    ends = F.col("_next_start").isNull() | (_ms("_next_start") - _ms("latest.last_ts") > F.lit(gap_ms))
+    return found.withColumn("ends", ends).drop("_reached", "_next_start")
+
+
 def session_updates(
     df: DataFrame,
     key: str = "id",

@@ -10,22 +10,23 @@ Kafka options. A run made with an interval goes on until its query is stopped.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyflux.functions import payload as P
 from keyflux.operators import messages as M
 from keyflux.operators import serving as SV
-from keyflux.session import prepare_session
+from keyflux.operators import sessions as S
+from keyflux.operators.keyed_scan import keyed_scan
+from keyflux.session import prepare_session, write_out
 from keyflux.sources.keyed_table import KeyedTable
 from keyflux.sources.tables import read_written
 from keyflux.sources.topics import read_published, write_topic
-from keyflux.operators.sessions import PLAYBACK_END_EVENTS
 from keyflux.streaming import stateful as ST
-from keyflux.streaming.folds import Fold, MicroBatch
+from keyflux.streaming.folds import Fold, MicroBatch, interval_ms
 from keyflux.streaming.messages import EVENT_TIME_SHIFT_MS, from_event_time, stream_messages, with_event_time
 from keyflux.streaming.runner import (
     StreamRun,
@@ -162,6 +163,14 @@ def stream_tumbling_sums(
     return read_written(spark, out, sums.schema)
 
 
+_OPEN_SESSION = "id int, start_ts timestamp, last_ts timestamp, topic string, src_partition int, src_offset long, pos int, quantity int"
+
+
+def _is_over(last: str, gap_ms: int, watermark_ms: int | None) -> Column:
+    """Whether no message can join a session any more."""
+    return F.coalesce(F.unix_millis(last) + gap_ms < F.lit(watermark_ms), F.lit(False))
+
+
 def stream_session_windows(
     spark: SparkSession,
     source: Source,
@@ -172,26 +181,33 @@ def stream_session_windows(
     flush: bool = True,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Event-time sessions per id, each appended once the watermark passes its end."""
-    prepare_streaming(spark)
-    msgs = stream_messages(records_with_control(spark, source, run, glob=glob, max_files_per_trigger=max_files), delay)
-    order = F.struct(*[F.col(c) for c in M.MESSAGE_ORDER])
-    sessions = msgs.groupBy("id", F.session_window("event_time", _interval(gap_ms)).alias("s")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.sum(F.col("quantity").cast("long")).alias("total"),
-        F.max_by("quantity", order).alias("last_quantity"),
-    )
-    rows = sessions.select(
-        "id",
-        from_event_time("s.start").alias("session_start"),
-        from_event_time("s.end").alias("session_end"),
-        "messages",
-        "total",
-        "last_quantity",
-    )
-    out = run.output("sessions")
-    drain(spark, run, start_query(rows, run, "sessions", path=out, exact_lateness=True), flush=flush)
-    return read_written(spark, out, rows.schema)
+    """Event-time sessions per id, each written once the watermark passes its end. Open ones are stored."""
+    prepare_session(spark)
+    fold = Fold(spark, run, "session_windows", interval_ms(spark, delay))
+    stored = fold.stored("open", f"{_OPEN_SESSION}, messages long, total long", "id", "start_ts")
+
+    def write(sessions: DataFrame, number: int) -> None:
+        end = F.timestamp_millis(F.unix_millis("last_ts") + gap_ms).alias("session_end")
+        rows = sessions.select("id", F.col("start_ts").alias("session_start"), end, "messages", "total", F.col("quantity").alias("last_quantity"))
+        fold.write(rows, "sessions", number)
+
+    def step(batch: MicroBatch) -> None:
+        new = S.as_stretches(batch.messages).withColumns({"messages": F.lit(1).cast("long"), "total": F.col("quantity").cast("long")})
+        sums = {"all_messages": F.col("messages"), "all_total": F.col("total")}
+        ends = S.join_stretches(new.unionByName(stored.read(before=batch.number)), gap_ms, sums).where("ends")
+        before = {f"before_{name}": F.col(name) for name in sums}
+        scanned = keyed_scan(ends, ["id"], S.STRETCH_ORDER, prev=before)
+        own = [(F.col(name) - F.coalesce(f"before_{name}", F.lit(0))).alias(name.removeprefix("all_")) for name in sums]
+        sessions = write_out(scanned.select("id", F.col("session_start").alias("start_ts"), "latest.*", *own))
+        over = _is_over("last_ts", gap_ms, batch.watermark_ms)
+        write(sessions.where(over), batch.number)
+        stored.upsert(sessions.where(~over), batch.number, whole=True)
+
+    def finish(number: int) -> None:
+        write(stored.read(before=number), number)
+
+    fold.process(source, step, finish if flush else None, glob, max_files)
+    return fold.output("sessions", "id int, session_start timestamp, session_end timestamp, messages long, total long, last_quantity int")
 
 
 def stream_window_sums_to_map(
@@ -223,16 +239,6 @@ def publish_payloads(df: DataFrame, key: str, value: str) -> DataFrame:
 
 # Keyed stateful stream jobs (transformWithStateInPandas).
 
-_MESSAGE_INPUT = ["topic", "src_partition", "src_offset", "pos", "id", "quantity"]
-
-
-def _stateful_messages(
-    spark: SparkSession, source: Source, run: StreamRun, glob: str | None, delay: str, max_files: int | None = None
-) -> DataFrame:
-    records = records_with_control(spark, source, run, glob=glob, max_files_per_trigger=max_files)
-    return stream_messages(records, delay).select(*_MESSAGE_INPUT, F.unix_millis("ts").alias("ts_ms"), "event_time")
-
-
 def _apply(df: DataFrame, key: str, processor, schema: str, time_mode: str) -> DataFrame:
     return df.groupBy(key).transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=schema, outputMode="Append", timeMode=time_mode
@@ -276,7 +282,7 @@ def stream_terminated_sessions(
     source: str,
     run: StreamRun,
     timeout_ms: int = 5_000,
-    end_events: tuple[str, ...] = PLAYBACK_END_EVENTS,
+    end_events: tuple[str, ...] = S.PLAYBACK_END_EVENTS,
     delay: str = "3 hours",
     glob: str | None = None,
     flush: bool = True,
@@ -300,7 +306,49 @@ def stream_terminated_sessions(
     )
 
 
-_UPDATE_COLUMNS = "topic string, src_partition int, src_offset long, pos int"
+# The session job and its changes: sessions that are still open are stored rows.
+
+_EMISSION = "kind string, emitted_at timestamp, value int, topic string, src_partition int, src_offset long, pos int"
+
+
+def _session_emissions(
+    fold: Fold,
+    emit: Callable[[DataFrame, int, int | None], None],
+    source: Source,
+    gap_ms: int,
+    lateness_ms: int,
+    glob: str | None,
+    max_files: int | None,
+    flush: bool,
+) -> None:
+    """Call `emit` with each micro-batch's emissions, its number and its watermark, which is null at the end of the input."""
+    stored = fold.stored("open", _OPEN_SESSION, "id", "start_ts")
+    columns = ["id", "session_start", "kind", "emitted_at", "value", *S.POSITION_COLUMNS]
+
+    def ended(sessions: DataFrame) -> DataFrame:
+        final_ms = F.unix_millis("last_ts") + gap_ms - 1
+        nowhere = [F.lit(None).cast(t).alias(c) for c, t in zip(S.POSITION_COLUMNS, ("string", "int", "long", "int"))]
+
+        def emission(kind: str, at_ms: Column, value: Column) -> Column:
+            return F.struct(F.lit(kind).alias("kind"), F.timestamp_millis(at_ms).alias("emitted_at"), value.alias("value"), *nowhere)
+
+        both = F.array(emission("final", final_ms, F.col("quantity")), emission("closed", final_ms + lateness_ms, F.lit(None).cast("int")))
+        return sessions.select("id", F.col("start_ts").alias("session_start"), F.inline(both))
+
+    def step(batch: MicroBatch) -> None:
+        new = S.as_stretches(batch.messages).withColumn("is_new", F.lit(True))
+        rows = new.unionByName(stored.read(before=batch.number).withColumn("is_new", F.lit(False)))
+        joined = write_out(S.join_stretches(rows, gap_ms))
+        updates = joined.where("is_new").withColumns({"kind": F.lit("update"), "emitted_at": F.col("start_ts"), "value": F.col("quantity")})
+        sessions = joined.where("ends").select("id", F.col("session_start").alias("start_ts"), "latest.*")
+        over = _is_over("last_ts", gap_ms, batch.watermark_ms)
+        emit(updates.select(columns).unionByName(ended(sessions.where(over))), batch.number, batch.watermark_ms)
+        stored.upsert(sessions.where(~over), batch.number, whole=True)
+
+    def finish(number: int) -> None:
+        emit(ended(stored.read(before=number)), number, None)
+
+    fold.process(source, step, finish if flush else None, glob, max_files)
 
 
 def stream_session_updates(
@@ -315,24 +363,14 @@ def stream_session_updates(
     flush: bool = True,
 ) -> DataFrame:
     """Session job: each message's value at once, then final and closed rows per session as event time passes."""
-    prepare_streaming(spark)
-    msgs = _stateful_messages(spark, source, run, glob, delay=delay, max_files=max_files)
-    processor = ST.SessionUpdates(gap_ms, lateness_ms, EVENT_TIME_SHIFT_MS)
-    schema = f"id int, session_start_ms long, kind string, emitted_ms long, value int, {_UPDATE_COLUMNS}"
-    out = _apply(msgs, "id", processor, schema, "EventTime")
-    path = run.output("updates")
-    drain(spark, run, start_query(out, run, "session_updates", path=path), flush=flush)
-    return read_written(spark, path, out.schema).select(
-        "id",
-        F.timestamp_millis("session_start_ms").alias("session_start"),
-        "kind",
-        F.timestamp_millis("emitted_ms").alias("emitted_at"),
-        "value",
-        "topic",
-        "src_partition",
-        "src_offset",
-        "pos",
-    )
+    prepare_session(spark)
+    fold = Fold(spark, run, "session_updates", interval_ms(spark, delay))
+
+    def emit(rows: DataFrame, number: int, watermark_ms: int | None) -> None:
+        fold.write(rows, "updates", number)
+
+    _session_emissions(fold, emit, source, gap_ms, lateness_ms, glob, max_files, flush)
+    return fold.output("updates", f"id int, session_start timestamp, {_EMISSION}")
 
 
 def stream_emit_on_change(
@@ -347,14 +385,26 @@ def stream_emit_on_change(
     max_files: int | None = None,
     flush: bool = True,
 ) -> DataFrame:
-    """The session job's update and final values, passed on only when they differ from the id's last emitted one."""
-    prepare_streaming(spark)
-    msgs = _stateful_messages(spark, source, run, glob, delay=delay, max_files=max_files)
-    processor = ST.SessionUpdates(gap_ms, lateness_ms, EVENT_TIME_SHIFT_MS, initial=initial, change_only=True)
-    schema = f"id int, emitted_ms long, kind string, value int, {_UPDATE_COLUMNS}"
-    out = _apply(msgs, "id", processor, schema, "EventTime")
-    path = run.output("changes")
-    drain(spark, run, start_query(out, run, "emit_on_change", path=path), flush=flush)
-    return read_written(spark, path, out.schema).select(
-        "id", F.timestamp_millis("emitted_ms").alias("emitted_at"), "kind", "value", "topic", "src_partition", "src_offset", "pos"
-    )
+    """The session job's update and final values, passed on only when they differ from the id's last emitted one.
+
+    Values wait in a table until no earlier one can come any more, and are then judged in the order of their times.
+    """
+    prepare_session(spark)
+    fold = Fold(spark, run, "emit_on_change", interval_ms(spark, delay))
+    waiting = fold.stored("waiting", f"id int, {_EMISSION}", "id", "emitted_at")
+    remembered = fold.stored("remembered", "id int, value int", "id")
+
+    def emit(rows: DataFrame, number: int, watermark_ms: int | None) -> None:
+        values = rows.where("kind != 'closed'").drop("session_start").unionByName(waiting.read(before=number))
+        # The next final value can come 1 ms before the watermark.
+        ready = F.lit(True) if watermark_ms is None else F.unix_millis("emitted_at") < watermark_ms - 1
+        # The remembered value has no time, so it comes first.
+        first = remembered.read(before=number).withColumn("kind", F.lit("update"))
+        changes = S.emit_on_change(values.where(ready).unionByName(first, allowMissingColumns=True), initial=initial)
+        written = fold.write(changes.where("emitted_at IS NOT NULL"), "changes", number)
+        place = F.struct("emitted_at", F.col("kind") == "final", *S.POSITION_COLUMNS)
+        remembered.upsert(written.groupBy("id").agg(F.max_by("value", place).alias("value")), number)
+        waiting.upsert(values.where(~ready), number, whole=True)
+
+    _session_emissions(fold, emit, source, gap_ms, lateness_ms, glob, max_files, flush)
+    return fold.output("changes", f"id int, {_EMISSION}").select("id", "emitted_at", "kind", "value", *S.POSITION_COLUMNS)

@@ -47,20 +47,11 @@ def _on_time(pdf: pd.DataFrame, timerValues, shift_ms: int) -> pd.DataFrame:
     return pdf[pdf["ts_ms"].to_numpy(dtype="int64") + shift_ms >= watermark]
 
 
-def _native_rows(df: pd.DataFrame) -> list[tuple]:
-    """Rows of `df` as tuples of plain Python values (None for missing), as the state store expects."""
-    columns = [df[c].astype(object).where(df[c].notna(), None).tolist() for c in df.columns]
-    return list(zip(*columns))
-
-
 def _clear_timers(handle: StatefulProcessorHandle) -> None:
     for timer in list(handle.listTimers()):
         handle.deleteTimer(timer)
 
 
-MESSAGE_BATCH_ORDER = ["ts_ms", "topic", "src_partition", "src_offset", "pos"]
-
-
 class MarkerPairing(StatefulProcessor):
     """Match END markers to the key's pending START within `timeout_ms`.
 
@@ -179,191 +170,3 @@ class TerminatedSessions(StatefulProcessor):
 
     def close(self) -> None:
         pass
-
-
-SESSION_STATE = (
-    "start_ms long, last_ms long, last_value int, last_topic string, last_partition int, last_offset long, last_pos int"
-)
-PENDING_STATE = (
-    "emitted_ms long, kind_rank int, topic string, src_partition int, src_offset long, pos int, value int, kind string"
-)
-
-
-class SessionUpdates(StatefulProcessor):
-    """Session job per id: an update per message at once, then final and closed rows per session.
-
-    Open sessions are kept as a list, so a late message that falls between
-    two open sessions merges them before either is final. A session's final
-    row (at session end - 1 ms, with the last message's value) and its closed
-    row (`lateness_ms` later, no value) are emitted once the watermark passes
-    the session's end.
-
-    With `initial` set, the processor instead passes on update and final
-    values only when they differ from the id's last emitted value. Rows are
-    then held until no earlier row can still arrive (the watermark has passed
-    them) and released in emission order: emitted time, updates before finals,
-    then position.
-    """
-
-    def __init__(self, gap_ms: int, lateness_ms: int, shift_ms: int, initial: int | None = None, change_only: bool = False):
-        self.gap_ms, self.lateness_ms, self.shift_ms = gap_ms, lateness_ms, shift_ms
-        self.initial, self.change_only = initial, change_only
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.sessions = handle.getListState("sessions", SESSION_STATE)
-        if self.change_only:
-            self.pending = handle.getListState("pending", PENDING_STATE)
-            self.remembered = handle.getValueState("remembered", "value int")
-
-    def _open(self) -> list[tuple]:
-        return list(self.sessions.get()) if self.sessions.exists() else []
-
-    def _merge(self, open_sessions: list[tuple], pdf: pd.DataFrame) -> tuple[list[tuple], np.ndarray]:
-        """Merge new messages into the open sessions; return the sessions and each message's session start.
-
-        Sessions and messages are intervals sorted by start; a new group begins
-        where an interval starts more than `gap_ms` after every earlier one ends.
-        """
-        cols = ["start", "last", "value", "topic", "part", "off", "pos", "ord_ts", "row"]
-        new = pd.DataFrame(
-            {"start": pdf["ts_ms"], "last": pdf["ts_ms"], "value": pdf["quantity"], "topic": pdf["topic"],
-             "part": pdf["src_partition"], "off": pdf["src_offset"], "pos": pdf["pos"], "ord_ts": pdf["ts_ms"],
-             "row": np.arange(len(pdf))}
-        )
-        frames = [new]
-        if open_sessions:
-            old = pd.DataFrame(open_sessions, columns=["start", "last", "value", "topic", "part", "off", "pos"])
-            old["ord_ts"] = old["last"]
-            old["row"] = -1
-            frames.insert(0, old[cols])
-        items = pd.concat(frames, ignore_index=True).sort_values(["start", "last"], kind="stable", ignore_index=True)
-        starts = items["start"].to_numpy(dtype="int64")
-        ends = np.maximum.accumulate(items["last"].to_numpy(dtype="int64"))
-        breaks = np.ones(len(items), dtype=bool)
-        breaks[1:] = starts[1:] > ends[:-1] + self.gap_ms
-        items["grp"] = np.cumsum(breaks) - 1
-        bounds = items.groupby("grp").agg(start=("start", "min"), last=("last", "max"))
-        latest = (
-            items.sort_values(["grp", "ord_ts", "topic", "part", "off", "pos"], kind="stable")
-            .groupby("grp")
-            .tail(1)
-            .set_index("grp")
-        )
-        sessions = [
-            (int(b.start), int(b.last), int(l.value), l.topic, int(l.part), int(l.off), int(l.pos))
-            for b, l in zip(bounds.itertuples(), latest.loc[bounds.index].itertuples())
-        ]
-        mine = items[items["row"] >= 0]
-        owner = np.zeros(len(pdf), dtype="int64")
-        owner[mine["row"].to_numpy()] = bounds["start"].to_numpy()[mine["grp"].to_numpy()]
-        return sessions, owner
-
-    def _schedule(self, sessions: list[tuple]) -> None:
-        """One timer per key, at the earliest open session's end."""
-        _clear_timers(self.handle)
-        if sessions:
-            first_end = min(s[1] for s in sessions)
-            self.handle.registerTimer(int(first_end + self.gap_ms + 1 + self.shift_ms))
-
-    def _watermark_ms(self, timerValues) -> int:
-        return timerValues.getCurrentWatermarkInMs() - self.shift_ms
-
-    def _emit(self, key, rows: pd.DataFrame, timerValues) -> Iterator[pd.DataFrame]:
-        """rows: session_start_ms, kind, emitted_ms, value, topic, src_partition, src_offset, pos."""
-        if not self.change_only:
-            if len(rows):
-                yield self._frame(key, rows)
-            return
-        kept = rows[rows["kind"].isin(["update", "final"])]
-        if len(kept):
-            held = pd.DataFrame(
-                {"emitted_ms": kept["emitted_ms"], "kind_rank": (kept["kind"] == "final").astype("int32"),
-                 "topic": kept["topic"], "src_partition": kept["src_partition"], "src_offset": kept["src_offset"],
-                 "pos": kept["pos"], "value": kept["value"], "kind": kept["kind"]}
-            )
-            self.pending.appendList(_native_rows(held))
-        yield from self._release(key, self._watermark_ms(timerValues))
-
-    def _release(self, key, watermark_ms: int) -> Iterator[pd.DataFrame]:
-        """Pass on held rows no earlier row can still precede, in emission order, when their value changed."""
-        if not self.pending.exists():
-            return
-        cols = ["emitted_ms", "kind_rank", "topic", "src_partition", "src_offset", "pos", "value", "kind"]
-        held = pd.DataFrame(list(self.pending.get()), columns=cols).astype(
-            {"emitted_ms": "int64", "kind_rank": "int32", "src_partition": "Int32", "src_offset": "Int64",
-             "pos": "Int32", "value": "Int32"}
-        )
-        bound = watermark_ms - 2
-        ready_mask = held["emitted_ms"] < bound
-        if not ready_mask.any():
-            return
-        ready = held[ready_mask].sort_values(
-            ["emitted_ms", "kind_rank", "topic", "src_partition", "src_offset", "pos"], kind="stable", na_position="last"
-        )
-        remembered = self.remembered.get()[0] if self.remembered.exists() else self.initial
-        values = ready["value"].astype("int64").to_numpy()
-        previous = np.concatenate([[remembered if remembered is not None else np.iinfo("int64").min], values[:-1]])
-        changed = values != previous
-        if remembered is None:
-            changed[0] = True
-        self.remembered.update((int(values[-1]),))
-        rest = held[~ready_mask]
-        self.pending.clear()
-        if len(rest):
-            self.pending.put(_native_rows(rest))
-        out = ready[changed]
-        if len(out):
-            frame = out[["emitted_ms", "kind", "value", "topic", "src_partition", "src_offset", "pos"]].copy()
-            frame.insert(0, "id", key[0])
-            yield frame.astype({"id": "int32", "emitted_ms": "int64", "value": "Int32", "src_partition": "Int32",
-                                "src_offset": "Int64", "pos": "Int32"})
-
-    def _frame(self, key, rows: pd.DataFrame) -> pd.DataFrame:
-        frame = rows.copy()
-        frame.insert(0, "id", key[0])
-        return frame.astype({"id": "int32", "session_start_ms": "int64", "emitted_ms": "int64", "value": "Int32",
-                             "src_partition": "Int32", "src_offset": "Int64", "pos": "Int32"})
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _on_time(_rows(rows, MESSAGE_BATCH_ORDER), timerValues, self.shift_ms)
-        if pdf.empty:
-            return
-        # Sessions that the watermark has passed end first: their values come before those of the new rows.
-        yield from self._close_passed(key, timerValues)
-        sessions, owner = self._merge(self._open(), pdf)
-        self.sessions.clear()
-        self.sessions.put(sessions)
-        self._schedule(sessions)
-        updates = pd.DataFrame(
-            {"session_start_ms": owner, "kind": "update", "emitted_ms": pdf["ts_ms"].to_numpy(dtype="int64"),
-             "value": pdf["quantity"], "topic": pdf["topic"], "src_partition": pdf["src_partition"],
-             "src_offset": pdf["src_offset"], "pos": pdf["pos"]}
-        )
-        yield from self._emit(key, updates, timerValues)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._close_passed(key, timerValues)
-
-    def _close_passed(self, key, timerValues) -> Iterator[pd.DataFrame]:
-        watermark = self._watermark_ms(timerValues)
-        done, still_open = [], []
-        for s in self._open():
-            (done if s[1] + self.gap_ms + 1 <= watermark else still_open).append(s)
-        rows = []
-        for s in done:
-            final_at = s[1] + self.gap_ms - 1
-            rows.append((s[0], "final", final_at, s[2], None, None, None, None))
-            rows.append((s[0], "closed", final_at + self.lateness_ms, None, None, None, None, None))
-        self.sessions.clear()
-        if still_open:
-            self.sessions.put(still_open)
-        self._schedule(still_open)
-        cols = ["session_start_ms", "kind", "emitted_ms", "value", "topic", "src_partition", "src_offset", "pos"]
-        frame = pd.DataFrame(rows, columns=cols).astype(
-            {"value": "Int32", "src_partition": "Int32", "src_offset": "Int64", "pos": "Int32"}
-        )
-        yield from self._emit(key, frame, timerValues)
-
-    def close(self) -> None:
-        pass
