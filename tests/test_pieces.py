@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from keyflux.operators import markers as MK
 from keyflux.operators import sessions as S
 from keyflux.operators import totals as TT
-from keyflux.operators.keyed_scan import PIECE, PIECE_ROWS_CONF, cut_hot_keys
+from keyflux.operators.keyed_scan import PIECE, PIECE_ROWS_CONF, cut_hot_keys, keyed_scan
 from keyflux.sources.tables import MARKER_EVENTS, PLAYBACK_EVENTS
 
 from .fixtures import at_ms, messages_df
@@ -82,3 +82,14 @@ def test_rows_with_null_keys_or_times_stay(spark, same):
     df = df.withColumn("id", F.when(F.col("id") > 0, F.col("id"))).withColumn("ts", F.when(F.col("src_offset") > 9, F.col("ts")))
     same(lambda: TT.running_total(df))
     assert TT.running_total(df).where("id IS NULL").agg(F.count("*"), F.max("total")).first() == (20, 20)
+
+
+def test_tasks_of_a_scan_grow_with_its_rows(spark):
+    rows = messages_df(spark, [(i, i, i % 40, 1) for i in range(400)])
+    spark.conf.set(PIECE_ROWS_CONF, "20")
+    try:
+        scanned = keyed_scan(rows, ["id"], ["ts", "src_offset"], sums={"total": F.col("quantity")})
+        assert scanned.rdd.getNumPartitions() == 40  # two for as many rows as a piece has
+        assert scanned.agg(F.sum("total")).first()[0] == 40 * 55
+    finally:
+        spark.conf.unset(PIECE_ROWS_CONF)
