@@ -93,6 +93,9 @@ MESSAGE_JOBS = {
     "capped totals": (ST.stream_capped_totals, {"gap_ms": 5}, lambda df: TT.capped_running_total(df, gap_ms=5)),
     "idle counts": (a_count, {}, lambda df: TT.count_on_idle(df, gap_ms=10)),
     "cumulative windows": (ST.stream_cumulative_window_sum, {"delay_ms": 1000}, W.cumulative_window_sum),
+    "closed windows": (
+        ST.stream_closed_window_sums, {"size_ms": 1000, "delay_ms": 1000}, lambda df: W.closed_window_sums(df, size_ms=1000, delay_ms=1000)
+    ),
     "latest windows": (J.stream_window_sums_to_map, {"delay": SHORT}, latest_windows),
     "session windows": (J.stream_session_windows, {"delay": SHORT}, S.session_windows),
     "session updates": (J.stream_session_updates, {"delay": SHORT}, S.session_updates),
