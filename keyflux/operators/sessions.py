@@ -112,23 +112,28 @@ def join_stretches(rows: DataFrame, gap_ms: int, sums: Mapping[str, Column] | No
     """Join an id's stretches into sessions wherever one starts at most `gap_ms` after all before it have ended.
 
     Adds `session_start`, `ends`, true on a session's last row, and `latest`, which is there the
-    session's latest message. `sums` are running sums over the id.
+    session's latest message and null elsewhere. `sums` are running sums over the id. `rows` must read written tables.
     """
-    latest = F.struct("last_ts", *POSITION_COLUMNS, "quantity")
+    own = F.struct("last_ts", *POSITION_COLUMNS, "quantity")
+    # A single message is later than all before it, unless an open session started earlier and reaches further.
+    longer = F.when(F.col("start_ts") < F.col("last_ts"), own)
     near = keyed_scan(
         rows,
         ["id"],
         STRETCH_ORDER,
         sums=sums,
-        maxes={"latest": latest},
+        maxes={"_longer": longer},
         maxes_before={"_reached": F.col("last_ts")},
         nxt={"_next_start": F.col("start_ts")},
         keep_pieces=True,
+        written=True,
     )
     starts = F.col("_reached").isNull() | (_ms("start_ts") - _ms("_reached") > F.lit(gap_ms))
     found = keyed_scan(near, ["id"], STRETCH_ORDER, maxes={"session_start": F.when(starts, F.col("start_ts"))})
-    ends = F.col("_next_start").isNull() | (_ms("_next_start") - _ms("latest.last_ts") > F.lit(gap_ms))
-    return found.withColumn("ends", ends).drop("_reached", "_next_start")
+    reached = F.greatest("last_ts", "_reached")
+    ends = F.col("_next_start").isNull() | (_ms("_next_start") - _ms(reached) > F.lit(gap_ms))
+    latest = F.when(F.col("ends"), F.greatest(own, F.col("_longer")))
+    return found.withColumn("ends", ends).withColumn("latest", latest).drop("_reached", "_next_start", "_longer")
 
 
 def session_updates(
