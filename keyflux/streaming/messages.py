@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflux.functions import payload as P
 from keyflux.operators import messages as M
 from keyflux.streaming.runner import END_OF_INPUT_TOPIC
 
@@ -57,8 +56,8 @@ def stream_messages(records: DataFrame, delay: str = "3 hours") -> DataFrame:
         F.col("pos").cast("int").alias("pos"),
         "ts",
         "event_time",
-        P.element_id(F.col("element")).alias("id"),
-        P.element_quantity(F.col("element")).alias("quantity"),
+        "element.id",
+        "element.quantity",
     )
     # Deduplicated by message, so that the rows reported as late are messages. End-of-input
     # markers hold none; they must get as far as this to move the watermark.

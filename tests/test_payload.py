@@ -102,3 +102,12 @@ def test_a_payload_is_parsed_once_for_its_messages(spark, capsys):
     M.parse_messages(spark.createDataFrame(rows, TOPIC_RECORDS), dedupe=False).explain()
     plan = capsys.readouterr().out
     assert plan.count("from_json(ArrayType(MapType") == 1
+
+
+def test_one_pattern_tells_most_accepted_payloads(spark):
+    long = "[" + ",".join(['{"Id": "1","Quantity": "2"}'] * 50_000) + "]"
+    rows = [(v, not isinstance(expected, str)) for v, expected in CASES] + [(long, True)]
+    found = spark.createDataFrame(rows, "value string, accepted boolean").withColumn("plain", F.col("value").rlike(P.PLAIN_PAYLOAD))
+    assert found.where("plain AND NOT accepted").count() == 0
+    plain = [r.value for r in found.where("plain").collect()]
+    assert {CASES[n][0] for n in (0, 1, 5, 6, 8)} | {long} == set(plain)
