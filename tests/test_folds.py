@@ -3,7 +3,10 @@
 from pyspark.sql import functions as F
 
 from keyflux.operators import sessions as S
-from keyflux.streaming.folds import SeenOffsets
+from keyflux.sources import files
+from keyflux.sources.tables import TOPIC_RECORDS
+from keyflux.streaming.folds import Fold, SeenOffsets
+from keyflux.streaming.runner import new_run
 
 from .fixtures import at_ms
 
@@ -37,3 +40,21 @@ def test_latest_message_is_kept_on_last_rows_only(spark):
     assert [r.latest and r.latest.quantity for r in joined] == [None, None, 2, 3]
     inside = S.join_stretches(spark.createDataFrame(rows[:2], schema), 5).where("ends").first()
     assert (inside.latest.quantity, inside.latest.last_ts) == (0, inside.latest.last_ts)
+
+
+def test_micro_batch_is_written_with_one_row_per_record(spark, scratch_dir, monkeypatch):
+    # Payloads made up for the test: three messages, and one that is rejected.
+    rows = [("t", 0, 0, at_ms(0), 0, None, '[{"Id":1,"Quantity":2},{"Id":1,"Quantity":3},{"Id":2,"Quantity":4}]'), ("t", 0, 1, at_ms(1), 0, None, "oops")]
+    spark.createDataFrame(rows, TOPIC_RECORDS).write.parquet(f"{scratch_dir}/in")
+    written, delete = [], files.delete
+
+    def count_first(session, path):
+        if "/taken/" in path:
+            written.append(session.read.parquet(path).count())
+        delete(session, path)
+
+    monkeypatch.setattr(files, "delete", count_first)
+    seen = []
+    step = lambda batch: seen.append((batch.messages.count(), batch.rejected.count()))
+    Fold(spark, new_run(spark, "records"), "records").process(f"{scratch_dir}/in", step)
+    assert (written, seen) == ([2], [(3, 1)])
