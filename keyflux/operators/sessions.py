@@ -112,8 +112,10 @@ def join_stretches(rows: DataFrame, gap_ms: int, sums: Mapping[str, Column] | No
     """Join an id's stretches into sessions wherever one starts at most `gap_ms` after all before it have ended.
 
     Adds `session_start`, `ends`, true on a session's last row, and `latest`, which is there the
-    session's latest message and null elsewhere. `sums` are running sums over the id. `rows` must read written tables.
+    session's latest message and null elsewhere. `sums` add up over the session, so its last row has the
+    whole sums. `rows` must read written tables.
     """
+    sums = dict(sums or {})
     own = F.struct("last_ts", *POSITION_COLUMNS, "quantity")
     # A single message is later than all before it, unless an open session started earlier and reaches further.
     longer = F.when(F.col("start_ts") < F.col("last_ts"), own)
@@ -129,11 +131,15 @@ def join_stretches(rows: DataFrame, gap_ms: int, sums: Mapping[str, Column] | No
         written=True,
     )
     starts = F.col("_reached").isNull() | (_ms("start_ts") - _ms("_reached") > F.lit(gap_ms))
-    found = keyed_scan(near, ["id"], STRETCH_ORDER, maxes={"session_start": F.when(starts, F.col("start_ts"))})
+    # The latest start so far is the greatest. With it comes what the id had summed up before the session.
+    before = [(F.col(name) - x).alias(name) for name, x in sums.items()]
+    session = F.when(starts, F.struct("start_ts", *before))
+    found = keyed_scan(near, ["id"], STRETCH_ORDER, maxes={"_session": session})
+    found = found.withColumns({"session_start": F.col("_session.start_ts"), **{n: F.col(n) - F.col(f"_session.{n}") for n in sums}})
     reached = F.greatest("last_ts", "_reached")
     ends = F.col("_next_start").isNull() | (_ms("_next_start") - _ms(reached) > F.lit(gap_ms))
     latest = F.when(F.col("ends"), F.greatest(own, F.col("_longer")))
-    return found.withColumn("ends", ends).withColumn("latest", latest).drop("_reached", "_next_start", "_longer")
+    return found.withColumn("ends", ends).withColumn("latest", latest).drop("_reached", "_next_start", "_longer", "_session")
 
 
 def session_updates(

@@ -20,7 +20,6 @@ from keyflux.functions import payload as P
 from keyflux.operators import messages as M
 from keyflux.operators import serving as SV
 from keyflux.operators import sessions as S
-from keyflux.operators.keyed_scan import keyed_scan
 from keyflux.session import prepare_session, write_out
 from keyflux.sources.keyed_table import KeyedTable
 from keyflux.sources.tables import read_written
@@ -193,12 +192,10 @@ def stream_session_windows(
 
     def step(batch: MicroBatch) -> None:
         new = S.as_stretches(batch.messages).withColumns({"messages": F.lit(1).cast("long"), "total": F.col("quantity").cast("long")})
-        sums = {"all_messages": F.col("messages"), "all_total": F.col("total")}
+        sums = {f"all_{name}": F.col(name) for name in ("messages", "total")}
         ends = S.join_stretches(new.unionByName(stored.read(before=batch.number)), gap_ms, sums).where("ends")
-        before = {f"before_{name}": F.col(name) for name in sums}
-        scanned = keyed_scan(ends, ["id"], S.STRETCH_ORDER, prev=before)
-        own = [(F.col(name) - F.coalesce(f"before_{name}", F.lit(0))).alias(name.removeprefix("all_")) for name in sums]
-        sessions = write_out(scanned.select("id", F.col("session_start").alias("start_ts"), "latest.*", *own))
+        own = [F.col(name).alias(name.removeprefix("all_")) for name in sums]
+        sessions = write_out(ends.select("id", F.col("session_start").alias("start_ts"), "latest.*", *own))
         over = _is_over("last_ts", gap_ms, batch.watermark_ms)
         write(sessions.where(over), batch.number)
         stored.upsert(sessions.where(~over), batch.number, whole=True)

@@ -42,6 +42,13 @@ def test_latest_message_is_kept_on_last_rows_only(spark):
     assert (inside.latest.quantity, inside.latest.last_ts) == (0, inside.latest.last_ts)
 
 
+def test_sums_of_stretches_start_anew_with_each_session(spark):
+    rows = [(1, at_ms(t), at_ms(t), "t", 0, n, 0, n + 1) for n, t in enumerate([0, 3, 90, 200, 204])]
+    schema = "id int, start_ts timestamp, last_ts timestamp, topic string, src_partition int, src_offset long, pos int, quantity int"
+    joined = S.join_stretches(spark.createDataFrame(rows, schema), 5, {"sum": F.col("quantity").cast("long")})
+    assert [r["sum"] for r in joined.where("ends").orderBy("start_ts").collect()] == [3, 3, 9]
+
+
 def test_micro_batch_is_written_with_one_row_per_record(spark, scratch_dir, monkeypatch):
     # Payloads made up for the test: three messages, and one that is rejected.
     rows = [("t", 0, 0, at_ms(0), 0, None, '[{"Id":1,"Quantity":2},{"Id":1,"Quantity":3},{"Id":2,"Quantity":4}]'), ("t", 0, 1, at_ms(1), 0, None, "oops")]
