@@ -156,6 +156,15 @@ def test_spikes_are_judged_by_the_windows_before(spark, scratch_dir):
     assert expected and sorted(map(tuple, got.collect())) == sorted(expected)
 
 
+def test_judging_a_window_looks_no_further_than_nine(spark):
+    windows = spark.createDataFrame([(1, i, i) for i in range(12)], "id int, start_ms long, total long")
+    judged = ST.with_nine_before(windows)
+    assert "unboundedfollowing" not in judged._jdf.queryExecution().toString().lower()
+    rows = judged.orderBy("start_ms").collect()
+    assert [r.nine for r in rows] == [list(range(max(0, i - 9), i)) for i in range(12)]
+    assert [r.start_ms for r in rows if r.is_recent] == list(range(3, 12))
+
+
 def test_late_messages_are_listed_with_their_job(spark, scratch_dir):
     late = [("t", 0, 1000 + i, at_ms(i), 0, None, '[{"Id": 1, "Quantity": 1}]') for i in range(3)]
     for index, rows in enumerate([RECORDS[0], late, RECORDS[1]]):
